@@ -83,6 +83,10 @@ class SnapshotStore:
         """Replace the partitions of the snapshot dates present in ``rows``."""
         _overwrite_partitions(rows.select(*SNAPSHOT_COLUMNS).repartition("snapshot_date"), self.path, "snapshot_date")
 
+    def dates(self) -> list[dt.date]:
+        """All snapshot dates held (one row per date reaches the driver)."""
+        return sorted(r[0] for r in self.read().select("snapshot_date").distinct().collect())
+
     def latest_before(self, as_of: dt.date) -> dt.date | None:
         """The newest snapshot date strictly before ``as_of`` (one scalar)."""
         row = self.read().where(F.col("snapshot_date") < F.lit(as_of)).agg(F.max("snapshot_date")).first()
