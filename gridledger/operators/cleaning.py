@@ -91,8 +91,7 @@ def interpolate_linear(series: DataFrame, key: str, value: str = "value", out: s
               .when(d0.isNull(), F.lit(None).cast("double"))
               .when(d1.isNull(), v0)
               .otherwise(line))
-    return (staged.withColumn(out, filled)
-            .withColumn("_fill", fill)
+    return (staged.withColumns({"_fill": fill, out: filled})
             .drop("_d0", "_v0", "_d1", "_v1"))
 
 

@@ -123,3 +123,102 @@ def clean_demand_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_with_flags(series: DataFrame, key: str) -> DataFrame:
     """Library entry: the clean series of any ``key, period, value`` table, lazily."""
     return clean_view(clean_series(series.select(key, "period", F.col("value").cast("double")), key), key)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names.
+
+
+def _cleaning_ctes(source: str, key: str) -> str:
+    """Calendar, z-scores, masking and fill of ``source`` (key, period, value) per ``key``."""
+    return f"""
+WITH src AS ({source}),
+bounds AS (SELECT {key}, min(period) AS lo, max(period) AS hi FROM src GROUP BY {key}),
+days AS (SELECT {key}, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS period FROM bounds),
+cal AS (
+    SELECT d.{key}, d.period, s.value, s.period IS NULL AS was_missing
+    FROM days d LEFT JOIN src s ON s.{key} = d.{key} AND s.period = d.period
+),
+scored AS (
+    SELECT *, (value - avg(value) OVER (PARTITION BY {key}))
+              / nullif(stddev_samp(value) OVER (PARTITION BY {key}), 0) AS z
+    FROM cal
+),
+masked AS (
+    SELECT {key}, period, was_missing, value AS original_value, coalesce(abs(z) > 4, false) AS is_outlier,
+           CASE WHEN coalesce(abs(z) > 4, false) THEN NULL ELSE value END AS v
+    FROM scored
+),
+neighbours AS (
+    SELECT *,
+        last_value(CASE WHEN v IS NOT NULL THEN period END IGNORE NULLS) OVER fwd AS d0,
+        last_value(v IGNORE NULLS) OVER fwd AS v0,
+        first_value(CASE WHEN v IS NOT NULL THEN period END IGNORE NULLS) OVER bwd AS d1,
+        first_value(v IGNORE NULLS) OVER bwd AS v1
+    FROM masked
+    WINDOW fwd AS (PARTITION BY {key} ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           bwd AS (PARTITION BY {key} ORDER BY period ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+cleaned AS (
+    SELECT {key}, period, was_missing, is_outlier, original_value,
+        CASE WHEN v IS NOT NULL THEN v
+             WHEN d0 IS NULL THEN NULL
+             WHEN d1 IS NULL THEN v0
+             ELSE v0 + (v1 - v0) * datediff('day', d0, period) / datediff('day', d0, d1) END AS value,
+        CASE WHEN v IS NOT NULL THEN NULL
+             WHEN d0 IS NULL THEN 'left_missing'
+             WHEN d1 IS NULL THEN 'carried_forward'
+             ELSE 'interpolated' END AS action
+    FROM neighbours
+)
+"""
+
+
+def _clean_sql(source: str, key: str) -> str:
+    return _cleaning_ctes(source, key) + f"SELECT {key}, period, value, was_missing, is_outlier FROM cleaned"
+
+
+def _log_sql(source: str, key: str) -> str:
+    return _cleaning_ctes(source, key) + f"""
+SELECT {key}, period, CASE WHEN was_missing THEN 'missing' ELSE 'outlier' END AS issue,
+       original_value, value AS clean_value, action
+FROM cleaned WHERE was_missing OR is_outlier
+"""
+
+
+_CURRENT_DEMAND = """
+SELECT respondent, period, arg_max(value, snapshot_date) AS value
+FROM (SELECT snapshot_date, period, respondent, sum(value) AS value
+      FROM raw_snapshots WHERE type = 'D' GROUP BY ALL)
+GROUP BY respondent, period
+"""
+
+CLEAN_RESPONDENT_SERIES_SQL = _clean_sql("SELECT respondent, period, value FROM respondent_series", "respondent")
+CLEAN_TIMEZONE_SERIES_SQL = _clean_sql("SELECT timezone, period, value FROM timezone_series", "timezone")
+CLEANING_LOG_SQL = _log_sql("SELECT respondent, period, value FROM respondent_series", "respondent")
+CLEAN_DEMAND_SQL = _clean_sql(_CURRENT_DEMAND, "respondent")
+CLEAN_DEMAND_LOG_SQL = _log_sql(_CURRENT_DEMAND, "respondent")
+
+COMPLETE_CALENDAR_SQL = _cleaning_ctes("SELECT respondent, period, value FROM respondent_series", "respondent") \
+    + "SELECT respondent, period, original_value AS value, was_missing FROM cleaned"
+
+SERIES_ZSCORES_SQL = """
+SELECT respondent, period, value,
+       (value - avg(value) OVER (PARTITION BY respondent))
+       / nullif(stddev_samp(value) OVER (PARTITION BY respondent), 0) AS z
+FROM respondent_series
+"""
+
+MASK_OUTLIERS_SQL = """
+WITH scored AS (
+    SELECT respondent, period, value,
+           coalesce(abs((value - avg(value) OVER (PARTITION BY respondent))
+                    / nullif(stddev_samp(value) OVER (PARTITION BY respondent), 0)) > 4, false) AS is_outlier
+    FROM respondent_series
+)
+SELECT respondent, period, CASE WHEN is_outlier THEN NULL ELSE value END AS value, is_outlier FROM scored
+"""
+
+INTERPOLATE_LINEAR_SQL = _cleaning_ctes(
+    "SELECT respondent, period, value FROM respondent_series", "respondent"
+).replace("coalesce(abs(z) > 4, false)", "false") + "SELECT respondent, period, value FROM cleaned"

@@ -218,3 +218,110 @@ def report_timezones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regional totals restricted to a chosen list of timezone labels."""
     filters = ReportFilters(STANDARD_WINDOW.start, STANDARD_WINDOW.end, timezones=EXAMPLE_TIMEZONES)
     return reports.totals_by_key(timezone_view(_timezones(spark, tables_dir), filters), "timezone")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names,
+# for the standard window.
+
+_IN_WINDOW = """
+WITH r AS (SELECT * FROM respondent_series WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31')
+"""
+
+_RANKED = _IN_WINDOW + """
+, tot AS (SELECT respondent, sum(value) AS total FROM r GROUP BY respondent)
+, top AS (SELECT respondent, total FROM tot ORDER BY total DESC, respondent ASC LIMIT 8)
+"""
+
+TOTAL_DEMAND_SQL = _IN_WINDOW + "SELECT coalesce(sum(value), 0.0) AS total FROM r"
+
+PEAK_DEMAND_SQL = _IN_WINDOW + "SELECT max(value) AS peak FROM r"
+
+AVG_DAILY_DEMAND_SQL = _IN_WINDOW + """
+SELECT avg(day_total) AS avg_daily FROM (SELECT period, sum(value) AS day_total FROM r GROUP BY period)
+"""
+
+PEAK_DATE_SQL = _IN_WINDOW + "SELECT min(period) AS peak_date FROM r WHERE value = (SELECT max(value) FROM r)"
+
+DEMAND_KPIS_SQL = _IN_WINDOW + """
+SELECT coalesce(sum(value), 0.0) AS total,
+       (SELECT avg(day_total) FROM (SELECT period, sum(value) AS day_total FROM r GROUP BY period)) AS avg_daily,
+       max(value) AS peak,
+       (SELECT min(period) FROM r WHERE value = (SELECT max(value) FROM r)) AS peak_date
+FROM r
+"""
+
+TOP_RESPONDENTS_SQL = _RANKED + """
+SELECT respondent, total, CAST(row_number() OVER (ORDER BY total DESC, respondent ASC) AS INTEGER) AS rank
+FROM top
+"""
+
+CONTRIBUTION_TOP_N_SQL = _RANKED + """
+SELECT period, respondent AS label, sum(value) AS value
+FROM r WHERE respondent IN (SELECT respondent FROM top) GROUP BY ALL
+UNION ALL
+SELECT period, 'Others' AS label,
+       coalesce(sum(value) FILTER (WHERE respondent NOT IN (SELECT respondent FROM top)), 0.0) AS value
+FROM r GROUP BY period
+"""
+
+MARKET_SHARE_SQL = _RANKED + """
+, rest AS (
+    SELECT 'Others' AS label, sum(total) AS total FROM tot
+    WHERE respondent NOT IN (SELECT respondent FROM top) HAVING sum(total) > 0
+)
+, shown AS (SELECT respondent AS label, total FROM top UNION ALL SELECT label, total FROM rest)
+SELECT label, total, 100.0 * total / sum(total) OVER () AS share FROM shown
+"""
+
+WEEKLY_TREND_SELECTED_SQL = _IN_WINDOW + """
+SELECT CAST(date_trunc('week', period) AS DATE) AS week, sum(value) AS value
+FROM r WHERE respondent IN ('JHGSC', 'GWMVS', 'DLTYI') GROUP BY 1
+"""
+
+TREND_DAILY_SQL = _IN_WINDOW + "SELECT period, sum(value) AS value FROM r GROUP BY period"
+
+TREND_WEEKLY_SQL = _IN_WINDOW + """
+SELECT CAST(date_trunc('week', period) AS DATE) AS week, sum(value) AS value FROM r GROUP BY 1
+"""
+
+TREND_MONTHLY_SQL = _IN_WINDOW + """
+SELECT CAST(date_trunc('month', period) AS DATE) AS month, sum(value) AS value FROM r GROUP BY 1
+"""
+
+TREND_YEARLY_SQL = _IN_WINDOW + """
+SELECT CAST(date_trunc('year', period) AS DATE) AS year, sum(value) AS value FROM r GROUP BY 1
+"""
+
+DATE_BOUNDS_SQL = "SELECT min(period) AS first_date, max(period) AS last_date FROM respondent_series"
+
+REPORT_MEMBERS_SQL = """
+SELECT DISTINCT 'timezone' AS kind, timezone AS member FROM timezone_series
+WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31'
+UNION ALL
+SELECT DISTINCT 'respondent' AS kind, respondent AS member FROM respondent_series
+WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31'
+"""
+
+REPORT_DATE_RANGE_SQL = """
+SELECT 'timezone' AS series, timezone AS key, period, value FROM timezone_series
+WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31'
+UNION ALL
+SELECT 'respondent' AS series, respondent AS key, period, value FROM respondent_series
+WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31'
+"""
+
+REPORT_RESPONDENTS_SQL = _IN_WINDOW + """
+SELECT respondent, period, value FROM r WHERE respondent IN ('JHGSC', 'GWMVS', 'DLTYI')
+"""
+
+DEMAND_BY_REGION_SQL = """
+SELECT timezone, sum(value) AS total FROM timezone_series
+WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31' GROUP BY timezone
+"""
+
+REPORT_TIMEZONES_SQL = """
+SELECT timezone, sum(value) AS total FROM timezone_series
+WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31' AND timezone IN ('Eastern', 'Pacific', 'Hawaii')
+GROUP BY timezone
+"""

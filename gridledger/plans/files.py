@@ -17,20 +17,24 @@ def export_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_all_series(spark, root)
 
 
-def read_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read a folder of per-key series files into one long table.
-
-    The folder is produced from the stored series first, since the stored
-    tables are Parquet; the read itself only looks at file locations and CSV
-    contents.
-    """
-    root = f"{new_run_dir(spark, 'series-files')}/series"
-    export_series(read_table(spark, tables_dir, "respondent_series"), root, "respondent")
-    export_series(read_table(spark, tables_dir, "timezone_series"), root, "timezone")
-    return read_all_series(spark, root)
-
-
 def harmonised_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both stored series in the report's one schema."""
     return harmonise(read_table(spark, tables_dir, "timezone_series"),
                      read_table(spark, tables_dir, "respondent_series"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names.
+
+EXPORT_SERIES_FILES_SQL = """
+SELECT 'respondent' AS series, respondent AS key, period, value FROM respondent_series
+UNION ALL
+SELECT 'timezone' AS series, timezone AS key, period, value FROM timezone_series
+"""
+
+HARMONISED_SERIES_SQL = """
+SELECT period AS "Date", value AS "Demand_MW", timezone AS "Region", CAST(NULL AS VARCHAR) AS "Company"
+FROM timezone_series
+UNION ALL
+SELECT period, value, CAST(NULL AS VARCHAR), respondent FROM respondent_series
+"""

@@ -166,3 +166,105 @@ def refresh_series_from_snapshots(warehouse: Warehouse, snapshots: DataFrame) ->
     """Upsert both series with the current totals of ``snapshots`` in one pass."""
     warehouse.upsert_totals(warehouse.stage(latest_totals_long(snapshots), "current-totals"))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names.
+
+PREVIOUS_SNAPSHOT_SQL = """
+SELECT * FROM raw_snapshots
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_snapshots WHERE snapshot_date < DATE '2025-11-03')
+"""
+
+CONFIRMED_DEMAND_SQL = "SELECT * FROM raw_snapshots WHERE type = 'D'"
+
+DETECT_REVISIONS_SQL = """
+SELECT n.snapshot_date AS revision_date, n.period, n.respondent, n.timezone, n.type,
+       o.value AS value_old, n.value AS value_new
+FROM raw_snapshots o JOIN raw_snapshots n
+  ON o.period = n.period AND o.respondent = n.respondent
+ AND o.timezone IS NOT DISTINCT FROM n.timezone AND o.type = n.type
+WHERE o.snapshot_date = DATE '2025-11-01' AND n.snapshot_date = DATE '2025-11-02' AND o.value <> n.value
+"""
+
+SNAPSHOT_PERIODS_SQL = """
+SELECT snapshot_date, period, count(*) AS lines, count(DISTINCT respondent) AS respondents,
+       count(*) FILTER (WHERE type = 'D') AS confirmed
+FROM raw_snapshots GROUP BY snapshot_date, period
+"""
+
+SNAPSHOT_TOTALS_BY_RESPONDENT_SQL = """
+SELECT snapshot_date, period, respondent, sum(value) AS value
+FROM raw_snapshots WHERE type = 'D' GROUP BY ALL
+"""
+
+SNAPSHOT_TOTALS_BY_TIMEZONE_SQL = """
+SELECT snapshot_date, period, timezone, sum(value) AS value
+FROM raw_snapshots WHERE type = 'D' AND timezone IS NOT NULL GROUP BY ALL
+"""
+
+# Every snapshot paired with the latest earlier one.
+REVISION_TRAIL_CTES = """
+WITH dates AS (SELECT DISTINCT snapshot_date FROM raw_snapshots),
+pairs AS (
+    SELECT snapshot_date AS revision_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+    FROM dates
+),
+trail AS (
+    SELECT p.revision_date, n.period, n.respondent, n.timezone, n.type,
+           o.value AS value_old, n.value AS value_new
+    FROM pairs p
+    JOIN raw_snapshots n ON n.snapshot_date = p.revision_date
+    JOIN raw_snapshots o ON o.snapshot_date = p.previous_date
+     AND o.period = n.period AND o.respondent = n.respondent
+     AND o.timezone IS NOT DISTINCT FROM n.timezone AND o.type = n.type
+    WHERE o.value <> n.value
+)
+"""
+
+REVISION_HISTORY_SQL = REVISION_TRAIL_CTES + "SELECT * FROM trail"
+
+REVISION_COUNTS_SQL = REVISION_TRAIL_CTES + """
+SELECT respondent, count(*) AS revisions, count(*) FILTER (WHERE type = 'D') AS confirmed_revisions,
+       sum(abs(value_new - value_old)) AS abs_change, max(revision_date) AS last_revision_date
+FROM trail GROUP BY respondent
+"""
+
+LATEST_RESPONDENT_DEMAND_SQL = """
+WITH per_snapshot AS (
+    SELECT snapshot_date, period, respondent, sum(value) AS value
+    FROM raw_snapshots WHERE type = 'D' GROUP BY ALL
+)
+SELECT respondent, period, arg_max(value, snapshot_date) AS value, max(snapshot_date) AS version
+FROM per_snapshot GROUP BY respondent, period
+"""
+
+LATEST_TIMEZONE_DEMAND_SQL = """
+WITH per_snapshot AS (
+    SELECT snapshot_date, period, timezone, sum(value) AS value
+    FROM raw_snapshots WHERE type = 'D' AND timezone IS NOT NULL GROUP BY ALL
+)
+SELECT timezone, period, arg_max(value, snapshot_date) AS value, max(snapshot_date) AS version
+FROM per_snapshot GROUP BY timezone, period
+"""
+
+WEEKLY_DEMAND_FROM_SNAPSHOTS_SQL = """
+WITH latest AS (""" + LATEST_RESPONDENT_DEMAND_SQL + """)
+SELECT CAST(date_trunc('week', period) AS DATE) AS week, sum(value) AS value FROM latest GROUP BY 1
+"""
+
+UPSERT_RESPONDENT_SERIES_SQL = """
+WITH latest AS (""" + LATEST_RESPONDENT_DEMAND_SQL + """)
+SELECT respondent, period, value FROM latest
+UNION ALL
+SELECT respondent, period, value FROM respondent_series s
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.respondent = s.respondent AND l.period = s.period)
+"""
+
+UPSERT_TIMEZONE_SERIES_SQL = """
+WITH latest AS (""" + LATEST_TIMEZONE_DEMAND_SQL + """)
+SELECT timezone, period, value FROM latest
+UNION ALL
+SELECT timezone, period, value FROM timezone_series s
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.timezone = s.timezone AND l.period = s.period)
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.plans.history import REVISION_HISTORY_SQL
+from gridledger.plans.ingest import PAYLOAD_CTES
 from gridledger.session import new_run_dir
 from gridledger.sources.tables import read_table
 from gridledger.sources.warehouse import Warehouse
@@ -43,3 +45,62 @@ def stream_daily_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
                                respondent_base=read_table(spark, tables_dir, "respondent_series"))
     stream_daily_runs(warehouse, tables_dir, f"{root}/_checkpoint", file_glob="api_payloads.parquet")
     return warehouse.series_long()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements stating the final state each stream reaches.
+
+INCREMENTAL_INGEST_SQL = """
+WITH per_snapshot AS (
+    SELECT 'timezone' AS series, timezone AS key, period, snapshot_date, sum(value) AS value
+    FROM raw_snapshots WHERE type = 'D' AND timezone IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'respondent' AS series, respondent AS key, period, snapshot_date, sum(value) AS value
+    FROM raw_snapshots WHERE type = 'D' GROUP BY ALL
+),
+totals AS (
+    SELECT series, key, period, arg_max(value, snapshot_date) AS value FROM per_snapshot GROUP BY ALL
+),
+stored AS (
+    SELECT 'timezone' AS series, timezone AS key, period, value FROM timezone_series
+    UNION ALL
+    SELECT 'respondent' AS series, respondent AS key, period, value FROM respondent_series
+)
+SELECT series, key, period, value FROM totals
+UNION ALL
+SELECT series, key, period, value FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM totals t WHERE t.series = s.series AND t.key = s.key AND t.period = s.period)
+"""
+
+STREAMING_REVISION_LOG_SQL = REVISION_HISTORY_SQL
+
+STREAM_DAILY_PAYLOADS_SQL = PAYLOAD_CTES + """
+, accepted_runs AS (
+    SELECT run_date FROM (
+        SELECT run_date, request_start, request_end, request_offset, bool_or(reason IS NULL) AS has_valid
+        FROM checked WHERE request_start < request_end GROUP BY ALL
+    ) GROUP BY run_date HAVING bool_and(has_valid)
+),
+run_rows AS (
+    SELECT * FROM typed
+    WHERE request_start < request_end AND run_date IN (SELECT run_date FROM accepted_runs)
+      AND value IS NOT NULL AND period BETWEEN run_date - INTERVAL 2 DAY AND run_date AND type = 'D'
+),
+per_run AS (
+    SELECT 'timezone' AS series, timezone AS key, period, run_date, sum(value) AS value
+    FROM run_rows WHERE timezone IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'respondent' AS series, respondent AS key, period, run_date, sum(value) AS value
+    FROM run_rows GROUP BY ALL
+),
+totals AS (SELECT series, key, period, arg_max(value, run_date) AS value FROM per_run GROUP BY ALL),
+stored AS (
+    SELECT 'timezone' AS series, timezone AS key, period, value FROM timezone_series
+    UNION ALL
+    SELECT 'respondent' AS series, respondent AS key, period, value FROM respondent_series
+)
+SELECT series, key, period, value FROM totals
+UNION ALL
+SELECT series, key, period, value FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM totals t WHERE t.series = s.series AND t.key = s.key AND t.period = s.period)
+"""
