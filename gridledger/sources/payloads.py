@@ -53,6 +53,19 @@ def _parsed(body: Column) -> Column:
     return F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"})
 
 
+def spread(landings: DataFrame) -> DataFrame:
+    """Give the JSON parse every core when the landings come in few, large splits.
+
+    A big landing table already scans as many splits and is left alone; a few
+    large files (one row group of long bodies each) are spread round-robin,
+    which moves the raw text once so that parsing runs on all cores.
+    """
+    cores = landings.sparkSession.sparkContext.defaultParallelism
+    if landings.rdd.getNumPartitions() >= cores:
+        return landings
+    return landings.repartition(cores)
+
+
 def parse_landings(landings: DataFrame) -> DataFrame:
     """Add ``records`` (the parsed ``response.data`` array) and ``reason``.
 
@@ -62,7 +75,7 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     fit the record layout (say ``"data": {}``) is told apart from broken text
     by a second, variant-based parse that only such rare bodies reach.
     """
-    parsed = landings.withColumn("_json", _parsed(F.col("body")))
+    parsed = spread(landings).withColumn("_json", _parsed(F.col("body")))
     unparsed = F.col("_json._unparsed").isNotNull()
     records = F.when(~unparsed, F.col("_json.response.data"))
     data_as_variants = F.try_variant_get(F.try_parse_json(F.col("body")), "$.response.data", "array<variant>")
@@ -86,7 +99,7 @@ def decode_records(landings: DataFrame) -> DataFrame:
     Bodies that are missing, broken or without a data array give no rows; so
     does an empty array.  Every landing counts, including repeated ones.
     """
-    parsed = landings.select("payload_id", _parsed(F.col("body")).alias("_json"))
+    parsed = spread(landings).select("payload_id", _parsed(F.col("body")).alias("_json"))
     records = F.when(F.col("_json._unparsed").isNull(), F.col("_json.response.data"))
     exploded = parsed.select("payload_id", F.explode(records).alias("r"))
     return exploded.select("payload_id", *[F.col("r")[src].alias(dst) for src, dst in RECORD_FIELDS])
@@ -95,14 +108,17 @@ def decode_records(landings: DataFrame) -> DataFrame:
 def latest_valid_landings(parsed: DataFrame) -> DataFrame:
     """Keep, for each page, its latest valid landing (landing time, then id).
 
-    The ``row_number() == 1`` filter is planned as a window group limit, which
-    Spark also applies before the shuffle, so repeated landings of a page are
-    trimmed map-side.
+    Valid landings rank first, so the ``row_number() == 1`` filter is planned
+    as a window group limit that Spark also applies before the shuffle:
+    repeated landings of a page are trimmed map-side.  Validity is tested
+    after the window on purpose - a filter on ``reason`` placed earlier would
+    be pushed below the parse and repeat the JSON work inside the predicate.
     """
-    newest_first = Window.partitionBy(*PAGE_KEY).orderBy(F.col("landed_at").desc(), F.col("payload_id").desc())
-    return (parsed.where(F.col("reason").isNull())
-            .withColumn("_rank", F.row_number().over(newest_first))
-            .where(F.col("_rank") == 1)
+    valid = F.col("reason").isNull()
+    best_first = Window.partitionBy(*PAGE_KEY).orderBy(valid.desc(), F.col("landed_at").desc(),
+                                                       F.col("payload_id").desc())
+    return (parsed.withColumn("_rank", F.row_number().over(best_first))
+            .where((F.col("_rank") == 1) & valid)
             .drop("_rank"))
 
 
