@@ -22,7 +22,11 @@ from gridledger.operators.observations import CONFIRMED_DEMAND
 from gridledger.schemas import OBSERVATION_KEY
 
 
-def _line_counts(rows: DataFrame) -> DataFrame:
+def line_counts(rows: DataFrame) -> DataFrame:
+    """Distinct (snapshot_date, key, value) lines with how often each occurs.
+
+    Counts combine: the counts of parts of a snapshot add up to the whole's.
+    """
     return (rows.select("snapshot_date", *OBSERVATION_KEY, "value")
             .groupBy("snapshot_date", *OBSERVATION_KEY, "value")
             .agg(F.count(F.lit(1)).alias("lines")))
@@ -49,7 +53,11 @@ def changed_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     observation key, ``value_old``, ``value_new`` and ``pairs`` (lines on the
     old side times lines on the new side).
     """
-    counts = _line_counts(snapshots)
+    return changed_pairs_of_counts(line_counts(snapshots), pairs)
+
+
+def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """:func:`changed_pairs` from already counted lines (``line_counts`` layout)."""
     new = (counts.join(F.broadcast(pairs), counts["snapshot_date"] == pairs["revision_date"])
            .select("revision_date", "previous_date", *OBSERVATION_KEY,
                    F.col("value").alias("value_new"), F.col("lines").alias("lines_new")))

@@ -70,19 +70,31 @@ def run_totals(observations: DataFrame, version: str | None = None) -> DataFrame
             .agg(*aggs))
 
 
-def latest_totals_long(snapshots: DataFrame) -> DataFrame:
-    """:func:`latest_totals` for both kinds at once: ``series, key, period, value, version``."""
+def snapshot_totals_long(snapshots: DataFrame) -> DataFrame:
+    """Confirmed-demand totals of both kinds per snapshot: ``series, key, period, snapshot_date, value``.
+
+    Sums combine: totals of parts of a snapshot add up to the snapshot's total.
+    """
     confirmed = confirmed_demand(snapshots)
     kinds = F.array(*[F.struct(F.lit(kind).alias("series"), F.col(kind).alias("key")) for kind in SERIES_KEYS])
-    per_snapshot = (confirmed.select("snapshot_date", "period", "value", F.inline(kinds))
-                    .where(F.col("key").isNotNull())
-                    .groupBy("series", "key", "period", "snapshot_date")
-                    .agg(F.sum("value").alias("value")))
+    return (confirmed.select("snapshot_date", "period", "value", F.inline(kinds))
+            .where(F.col("key").isNotNull())
+            .groupBy("series", "key", "period", "snapshot_date")
+            .agg(F.sum("value").alias("value")))
+
+
+def latest_of(per_snapshot: DataFrame) -> DataFrame:
+    """Per (series, key, period): the total of the latest snapshot, with its date as ``version``."""
     return (per_snapshot.groupBy("series", "key", "period")
             .agg(F.max_by("value", "snapshot_date").alias("value"),
                  F.max("snapshot_date").alias("version")))
 
 
+def latest_totals_long(snapshots: DataFrame) -> DataFrame:
+    """:func:`latest_totals` for both kinds at once: ``series, key, period, value, version``."""
+    return latest_of(snapshot_totals_long(snapshots))
+
+
 def to_long(timezone_rows: DataFrame, respondent_rows: DataFrame) -> DataFrame:
     """Stack a timezone table and a respondent table as ``series, key, period, value``."""
     tz = timezone_rows.select(F.lit("timezone").alias("series"), F.col("timezone").alias("key"), "period", "value")

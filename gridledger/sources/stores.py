@@ -11,7 +11,6 @@ adopting an existing table costs nothing until a partition is touched.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 from functools import reduce
 
@@ -22,27 +21,16 @@ from pyspark.sql import types as T
 
 from gridledger.operators.merge import merge_versions
 from gridledger.schemas import RAW_SNAPSHOTS, REVISIONS, SNAPSHOT_COLUMNS
+from gridledger.sources.listing import date_partitions
 
 
 def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
     try:
-        frame = spark.read.schema(schema).parquet(path)
-        if not frame.inputFiles():
-            return None
-        return frame
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
-def _partition_values(frame: DataFrame | None, column: str) -> list[dt.date]:
-    """Dates of the ``column=`` partitions a folder holds, from its file listing."""
-    if frame is None:
-        return []
-    pattern = re.compile(rf"/{column}=(\d{{4}}-\d{{2}}-\d{{2}})/")
-    found = {pattern.search(path) for path in frame.inputFiles()}
-    return sorted({dt.date.fromisoformat(m.group(1)) for m in found if m})
-
-
 def _overwrite_partitions(frame: DataFrame, path: str, column: str) -> None:
     (frame.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -64,15 +52,15 @@ class SnapshotStore:
         return _read_or_none(self.spark, self.schema, self.path)
 
     def written_dates(self) -> list[dt.date]:
-        return _partition_values(self._own(), "snapshot_date")
+        return date_partitions(self.spark, self.path, "snapshot_date")
 
     def read(self) -> DataFrame:
-        own = self._own()
+        written = self.written_dates()
+        own = self._own() if written else None
         parts = []
         if own is not None:
             parts.append(own.select(*SNAPSHOT_COLUMNS))
         if self.base is not None:
-            written = self.written_dates()
             base = self.base if not written else self.base.where(~F.col("snapshot_date").isin(written))
             parts.append(base)
         if not parts:
@@ -164,11 +152,11 @@ class SeriesStore:
         return _read_or_none(self.spark, self.schema, self.path)
 
     def written_months(self) -> list[dt.date]:
-        return _partition_values(self._own(), "month")
+        return date_partitions(self.spark, self.path, "month")
 
     def _rows(self, months: list[dt.date] | None) -> DataFrame:
-        own = self._own()
-        written = _partition_values(own, "month")
+        written = self.written_months()
+        own = self._own() if written else None
         parts = []
         if own is not None:
             parts.append(own if months is None else own.where(F.col("month").isin(months)))

@@ -1,22 +1,25 @@
 """Idempotent landing of micro-batches.
 
-A streaming job's ``foreachBatch`` first appends its batch to a landing
-table partitioned by a date column and by ``batch_id``.  If the batch is
-replayed after a failure it overwrites exactly its own partitions, so the
-landing table holds every landed row once.  Later steps recompute from the
-landing table, never from the batch alone: a snapshot that arrives in pieces
-is always aggregated whole.
+A streaming job's ``foreachBatch`` first stores what it derived from its
+batch (raw rows or combinable pre-aggregates) in a landing table partitioned
+by ``batch_id`` and a date column.  Each batch writes only its own
+``batch_id=N`` folder with a plain overwrite: a batch replayed after a
+failure replaces exactly its earlier output, so every batch is held once,
+and the commit is one job commit rather than one move per date.  Later
+steps recompute from the landing table, never from the batch
+alone: a snapshot that arrives in pieces is always aggregated whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridledger.sources.listing import date_partitions, glob_names
+
 
 class LandingTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_column: str):
@@ -26,25 +29,24 @@ class LandingTable:
         self.schema = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
     def land(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
-        """Store the batch; returns the distinct dates it touched (a short list)."""
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rows.select(*self.schema.fieldNames())
+        """Store the batch; returns the dates it touched, read from the written folders."""
+        (batch.select(*[f.name for f in self.schema.fields if f.name != "batch_id"])
          .repartition(self.date_column)
          .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.date_column, "batch_id")
-         .parquet(self.path))
-        return sorted(r[0] for r in batch.select(self.date_column).distinct().collect() if r[0] is not None)
+         .partitionBy(self.date_column)
+         .parquet(f"{self.path}/batch_id={batch_id}"))
+        return self._dates(batch_id)
+
+    def _dates(self, batch_id: int | None = None) -> list[dt.date]:
+        """Landed dates, from the partition folder names."""
+        batch = "*" if batch_id is None else str(batch_id)
+        return date_partitions(self.spark, self.path, self.date_column, prefix=f"batch_id={batch}")
 
     def read(self) -> DataFrame:
-        try:
-            frame = self.spark.read.schema(self.schema).parquet(self.path)
-            if frame.inputFiles():
-                return frame.drop("batch_id")
-        except AnalysisException:
-            pass
+        if glob_names(self.spark, f"{self.path}/batch_id=*"):
+            return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")
         return self.spark.createDataFrame([], self.schema).drop("batch_id")
 
     def dates(self) -> list[dt.date]:
-        """All landed dates, one small aggregate."""
-        return sorted(r[0] for r in self.read().select(self.date_column).distinct().collect())
+        """All landed dates."""
+        return self._dates()

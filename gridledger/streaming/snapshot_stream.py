@@ -5,6 +5,11 @@ land, in any order and in any split: the total of the newest snapshot
 holding a pair wins, because every upserted row carries its snapshot date as
 version and an older version never replaces a newer one.
 
+Neither stream copies the landed lines.  Each micro-batch stores only what
+it needs later, already combined: partial per-snapshot totals, or per-value
+line counts.  Both add up across batches, so a snapshot that arrives in
+several files is still aggregated whole.
+
 ``revision_log_stream`` keeps every snapshot's revision log (against the
 latest earlier snapshot) current.  When an older snapshot lands after a
 newer one, the newer one's log is recomputed against it.  Each computation
@@ -20,18 +25,39 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridledger.operators.revisions import revisions_between
-from gridledger.operators.totals import latest_totals_long
-from gridledger.schemas import RAW_SNAPSHOTS, REVISIONS, SNAPSHOT_COLUMNS
+from gridledger.operators.revisions import changed_pairs_of_counts, expand_pairs, line_counts
+from gridledger.operators.totals import latest_of, snapshot_totals_long
+from gridledger.schemas import OBSERVATION_KEY, RAW_SNAPSHOTS, REVISIONS
+from gridledger.sources.listing import glob_names
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import LandingTable
 
 
+# What each micro-batch lands: partial confirmed-demand totals per snapshot, and
+# per-value line counts.  Both combine across batches by summing.
+PARTIAL_TOTALS = T.StructType([
+    T.StructField("series", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("period", T.DateType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+LINE_COUNTS = T.StructType([
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("period", T.DateType()),
+    T.StructField("respondent", T.StringType()),
+    T.StructField("timezone", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("lines", T.LongType()),
+])
+
+
 def file_stream(spark: SparkSession, schema, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` (optionally only names matching ``file_glob``)."""
@@ -63,15 +89,15 @@ def incremental_ingest(warehouse: Warehouse, source: str, checkpoint: str, file_
                        max_files_per_trigger: int | None = None) -> None:
     """Process all snapshot files landed in folder ``source`` since the last run."""
     spark = warehouse.spark
-    landed = LandingTable(spark, f"{warehouse.root}/landed_snapshots", RAW_SNAPSHOTS, "snapshot_date")
+    landed = LandingTable(spark, f"{warehouse.root}/landed_totals", PARTIAL_TOTALS, "snapshot_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = landed.land(batch.select(*SNAPSHOT_COLUMNS), batch_id)
+        changed = landed.land(snapshot_totals_long(batch), batch_id)
         if not changed:
             return
-        rows = landed.read().where(F.col("snapshot_date").isin(changed))
-        totals = latest_totals_long(rows)
-        warehouse.upsert_totals(warehouse.stage(totals, f"stream-totals-{batch_id}"))
+        parts = landed.read().where(F.col("snapshot_date").isin(changed))
+        whole = parts.groupBy("series", "key", "period", "snapshot_date").agg(F.sum("value").alias("value"))
+        warehouse.upsert_totals(warehouse.stage(latest_of(whole), f"stream-totals-{batch_id}"))
 
     run_available(snapshot_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
 
@@ -94,7 +120,7 @@ def neighbour_pairs(spark: SparkSession, dates: list[dt.date], changed: list[dt.
 class StreamedRevisionLog:
     """Revision logs recomputed per micro-batch, with the latest computation winning.
 
-    Rows go under ``revision_date=d/batch_id=b``, and every computation -
+    Rows go under ``batch_id=b/revision_date=d``, and every computation -
     including one that finds no revisions - is recorded in a small index of
     ``(revision_date, against, batch_id)``.  Landed dates only grow, so the
     newest computation of a date always used its current previous snapshot;
@@ -104,7 +130,7 @@ class StreamedRevisionLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.rows_schema = T.StructType(REVISIONS.fields + [T.StructField("batch_id", T.LongType())])
+        self.rows_schema = T.StructType([T.StructField("batch_id", T.LongType())] + REVISIONS.fields)
         self.index_schema = T.StructType([
             T.StructField("revision_date", T.DateType()),
             T.StructField("against", T.DateType()),
@@ -112,26 +138,21 @@ class StreamedRevisionLog:
         ])
 
     def write(self, rows: DataFrame, pairs: DataFrame, batch_id: int) -> None:
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        (rows.select(*REVISIONS.fieldNames(), tag)
+        """Store one batch's computations under its own ``batch_id=N`` folders (replay-safe)."""
+        (rows.select(*REVISIONS.fieldNames())
          .repartition("revision_date")
          .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("revision_date", "batch_id")
-         .parquet(f"{self.path}/rows"))
-        (pairs.select("revision_date", F.col("previous_date").alias("against"), tag)
+         .partitionBy("revision_date")
+         .parquet(f"{self.path}/rows/batch_id={batch_id}"))
+        (pairs.select("revision_date", F.col("previous_date").alias("against"))
          .coalesce(1)
          .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
-         .parquet(f"{self.path}/index"))
+         .parquet(f"{self.path}/index/batch_id={batch_id}"))
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            frame = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-            return frame if frame.inputFiles() else None
-        except AnalysisException:
+        if not glob_names(self.spark, f"{self.path}/{name}/batch_id=*"):
             return None
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
     def current(self) -> DataFrame:
         """The current log of every revision date."""
@@ -147,19 +168,21 @@ class StreamedRevisionLog:
 def revision_log_stream(spark: SparkSession, source: str, root: str, checkpoint: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamedRevisionLog:
     """Keep per-snapshot revision logs current as snapshot files land in folder ``source``."""
-    landed = LandingTable(spark, f"{root}/landed_snapshots", RAW_SNAPSHOTS, "snapshot_date")
+    landed = LandingTable(spark, f"{root}/landed_lines", LINE_COUNTS, "snapshot_date")
     log = StreamedRevisionLog(spark, f"{root}/revisions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = landed.land(batch.select(*SNAPSHOT_COLUMNS), batch_id)
+        changed = landed.land(line_counts(batch), batch_id)
         if not changed:
             return
         pairs = neighbour_pairs(spark, landed.dates(), changed)
         if pairs is None:
             return
         needed = sorted({d for row in pairs.collect() for d in row})
-        rows = landed.read().where(F.col("snapshot_date").isin(needed))
-        log.write(revisions_between(rows, pairs), pairs, batch_id)
+        parts = landed.read().where(F.col("snapshot_date").isin(needed))
+        counts = (parts.groupBy("snapshot_date", *OBSERVATION_KEY, "value")
+                  .agg(F.sum("lines").alias("lines")))
+        log.write(expand_pairs(changed_pairs_of_counts(counts, pairs)), pairs, batch_id)
 
     run_available(snapshot_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
     return log
