@@ -1,9 +1,9 @@
 """Cleaning of daily series: calendar completion, 4-sigma masking, linear fill.
 
 All steps work on every series at once, keyed by a column (``respondent`` or
-``timezone``).  :func:`clean_series` hash-partitions the input by key once;
-the calendar join and every window after it reuse that partitioning, so the
-whole chain costs a single shuffle.  Each key holds at most one row per day
+``timezone``).  Every step is a window partitioned by the key, so the input
+is hash-partitioned by key once and the calendar completion, scores and
+fills all reuse that partitioning: the whole chain costs a single shuffle.  Each key holds at most one row per day
 of its own span, which bounds the largest partition by the calendar, not by
 the data volume.
 
@@ -36,13 +36,20 @@ LEFT_MISSING = "left_missing"
 def complete_calendar(series: DataFrame, key: str) -> DataFrame:
     """Add a NULL-valued row for every absent day inside each key's own span.
 
+    No join: each stored day looks at the next stored day of its key
+    (``lead`` over the key's window) and emits the missing days in between,
+    so the key's span is covered from its first to its last stored day.
     Returns ``key, period, value, was_missing``.
     """
-    present = series.select(key, "period", "value", F.lit(True).alias("_present"))
-    bounds = present.groupBy(key).agg(F.min("period").alias("_first"), F.max("period").alias("_last"))
-    days = bounds.select(key, F.explode(F.sequence("_first", "_last")).alias("period"))
-    return (days.join(present, [key, "period"], "left")
-            .select(key, "period", "value", F.col("_present").isNull().alias("was_missing")))
+    by_day = Window.partitionBy(key).orderBy("period")
+    with_next = series.select(key, "period", "value", F.lead("period").over(by_day).alias("_next"))
+    stored = F.array(F.struct(F.col("period").alias("period"), F.col("value").cast("double").alias("value"),
+                              F.lit(False).alias("was_missing")))
+    gap_days = F.sequence(F.date_add("period", 1), F.date_sub("_next", 1))
+    gap = F.transform(gap_days, lambda day: F.struct(day.alias("period"), F.lit(None).cast("double").alias("value"),
+                                                     F.lit(True).alias("was_missing")))
+    rows = F.when(F.datediff("_next", "period") > 1, F.concat(stored, gap)).otherwise(stored)
+    return with_next.select(key, F.inline(rows))
 
 
 def zscore(value: Column, key: str) -> Column:
@@ -101,8 +108,8 @@ def clean_series(series: DataFrame, key: str, threshold: float = OUTLIER_THRESHO
     ``original_value`` is the stored value before masking (NULL for added
     days); ``_fill`` is the fill action for rows whose value was NULL.
     """
-    by_key = series.select(key, "period", "value").repartition(key)
-    completed = complete_calendar(by_key, key).withColumn("original_value", F.col("value"))
+    completed = complete_calendar(series.select(key, "period", "value"), key)
+    completed = completed.withColumn("original_value", F.col("value"))
     masked = mask_outliers(completed, key, threshold)
     return interpolate_linear(masked, key)
 

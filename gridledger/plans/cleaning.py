@@ -88,7 +88,7 @@ def mask_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interpolate_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each operator's missing days filled on the line between the nearest known days."""
-    completed = add_missing_days(_respondents(spark, tables_dir).repartition("respondent"), "respondent")
+    completed = add_missing_days(_respondents(spark, tables_dir), "respondent")
     return fill_linear(completed, "respondent").select("respondent", "period", "value")
 
 
