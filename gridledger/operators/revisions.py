@@ -94,3 +94,17 @@ def revision_counts(changed: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("type") == CONFIRMED_DEMAND, weight).otherwise(F.lit(0))).alias("confirmed_revisions"),
                  F.sum(F.abs(F.col("value_new") - F.col("value_old")) * weight).alias("abs_change"),
                  F.max("revision_date").alias("last_revision_date")))
+
+
+def revision_lags(changed: DataFrame) -> DataFrame:
+    """How far back revisions reach: per lag in days (revision date minus period),
+    the number of revisions, how many were confirmed demand, and their total
+    absolute change.  Weighted by multiplicity on the compact changed pairs.
+    """
+    weight = F.col("pairs")
+    return (changed.withColumn("lag_days", F.datediff("revision_date", "period"))
+            .groupBy("lag_days")
+            .agg(F.sum(weight).alias("revisions"),
+                 F.sum(F.when(F.col("type") == CONFIRMED_DEMAND, weight).otherwise(F.lit(0))).alias(
+                     "confirmed_revisions"),
+                 F.sum(F.abs(F.col("value_new") - F.col("value_old")) * weight).alias("abs_change")))

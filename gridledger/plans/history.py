@@ -18,6 +18,7 @@ from gridledger.operators.observations import CONFIRMED_DEMAND, confirmed_demand
 from gridledger.operators.revisions import (
     changed_pairs,
     revision_counts as count_revisions,
+    revision_lags as lag_profile,
     revisions_between,
     snapshot_pairs,
 )
@@ -122,6 +123,12 @@ def revision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_revisions(changed_pairs(snapshots, snapshot_pairs(snapshots.select("snapshot_date"))))
 
 
+def revision_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after a period its published values still get revised."""
+    snapshots = _snapshots(spark, tables_dir)
+    return lag_profile(changed_pairs(snapshots, snapshot_pairs(snapshots.select("snapshot_date"))))
+
+
 def latest_respondent_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current daily confirmed demand per operator, with the winning snapshot as version."""
     return latest_totals(_snapshots(spark, tables_dir), "respondent").select("respondent", "period", "value",
@@ -230,6 +237,12 @@ SELECT respondent, count(*) AS revisions, count(*) FILTER (WHERE type = 'D') AS
 FROM trail GROUP BY respondent
 """
 
+REVISION_LAGS_SQL = REVISION_TRAIL_CTES + """
+SELECT CAST(datediff('day', period, revision_date) AS INTEGER) AS lag_days, count(*) AS revisions,
+       count(*) FILTER (WHERE type = 'D') AS confirmed_revisions, sum(abs(value_new - value_old)) AS abs_change
+FROM trail GROUP BY 1
+"""
+
 LATEST_RESPONDENT_DEMAND_SQL = """
 WITH per_snapshot AS (
     SELECT snapshot_date, period, respondent, sum(value) AS value
