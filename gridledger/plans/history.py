@@ -156,6 +156,7 @@ def _upsert_from_snapshots(spark: SparkSession, tables_dir: str, kind: str) -> D
     totals = latest_totals(_snapshots(spark, tables_dir), kind)
     store = warehouse.series(kind)
     store.upsert(warehouse.stage(totals, f"{kind}-totals"))
+    warehouse.clear_staging()
     return store.read().select(kind, "period", "value")
 
 
@@ -172,6 +173,7 @@ def upsert_timezone_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_series_from_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Upsert both series with the current totals of ``snapshots`` in one pass."""
     warehouse.upsert_totals(warehouse.stage(latest_totals_long(snapshots), "current-totals"))
+    warehouse.clear_staging()
 
 
 

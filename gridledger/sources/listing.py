@@ -1,4 +1,4 @@
-"""Partition values of a Parquet folder, from one glob of its folder names.
+"""File-system bookkeeping: partition values from one glob, removal of own staging.
 
 Reading the partition folders (``column=value``) through the Hadoop file
 system takes one listing call and runs no Spark job, which matters for the
@@ -31,3 +31,10 @@ def date_partitions(spark: SparkSession, folder: str, column: str, prefix: str =
     base = f"{folder.rstrip('/')}/{prefix}" if prefix else folder.rstrip("/")
     names = glob_names(spark, f"{base}/{column}=*")
     return sorted({dt.date.fromisoformat(m.group(1)) for m in map(pattern.search, names) if m})
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder the caller created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from gridledger.operators.merge import merge_versions
 from gridledger.schemas import RAW_SNAPSHOTS, REVISIONS, SNAPSHOT_COLUMNS
-from gridledger.sources.listing import date_partitions
+from gridledger.sources.listing import date_partitions, remove_own_folder
 
 
 def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
@@ -186,4 +186,5 @@ class SeriesStore:
          .write.partitionBy("month").parquet(staged_path))
         staged = self.spark.read.schema(self.schema).parquet(staged_path)
         _overwrite_partitions(staged.select(*self.schema.fieldNames()), self.path, "month")
+        remove_own_folder(self.spark, staged_path)
         return months

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.sources.listing import remove_own_folder
 from gridledger.sources.stores import RevisionLog, SeriesStore, SnapshotStore
 
 
@@ -26,6 +27,7 @@ class Warehouse:
     revisions: RevisionLog
     timezone_series: SeriesStore
     respondent_series: SeriesStore
+    staged: list[str] = field(default_factory=list)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, snapshot_base: DataFrame | None = None,
@@ -58,8 +60,14 @@ class Warehouse:
         """
         path = self.staging_path(name)
         frame.write.parquet(path)
+        self.staged.append(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def clear_staging(self) -> None:
+        """Remove the intermediate tables this run staged; call once nothing reads them."""
+        while self.staged:
+            remove_own_folder(self.spark, self.staged.pop())
+
     def upsert_totals(self, totals: DataFrame) -> None:
         """Upsert long-form totals (``series, key, period, value, version``) into both series."""
         for kind in ("timezone", "respondent"):

@@ -63,6 +63,7 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
          .partitionBy("batch_id").parquet(quarantine_path))
         accepted = sorted(r[0] for r in status.where(F.col("pages_without_valid_landing") == 0).collect())
         if not accepted:
+            warehouse.clear_staging()
             return
         chosen = latest_valid_landings(parsed.where(F.col("run_date").isin(accepted)))
         typed = typed_records(chosen, keep=["run_date", "landed_at"])
@@ -79,6 +80,7 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
 
         fresh = warehouse.snapshots.read().where(F.col("snapshot_date").isin(accepted))
         warehouse.upsert_totals(warehouse.stage(latest_totals_long(fresh), f"run-totals-{batch_id}"))
+        warehouse.clear_staging()
 
     run_available(daily_page_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
     return log

@@ -98,6 +98,7 @@ def incremental_ingest(warehouse: Warehouse, source: str, checkpoint: str, file_
         parts = landed.read().where(F.col("snapshot_date").isin(changed))
         whole = parts.groupBy("series", "key", "period", "snapshot_date").agg(F.sum("value").alias("value"))
         warehouse.upsert_totals(warehouse.stage(latest_of(whole), f"stream-totals-{batch_id}"))
+        warehouse.clear_staging()
 
     run_available(snapshot_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
 
