@@ -64,8 +64,8 @@ def revision_trail(snapshots: DataFrame) -> DataFrame:
 
 
 def write_revision_trail(snapshots: DataFrame, log: RevisionLog) -> DataFrame:
-    """Write the whole trail partitioned by ``revision_date`` and return it as stored."""
-    log.write(revision_trail(snapshots))
+    """Rebuild the whole trail partitioned by ``revision_date`` and return it as stored."""
+    log.rebuild(revision_trail(snapshots))
     return log.read()
 
 

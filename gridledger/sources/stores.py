@@ -32,6 +32,8 @@ def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataF
 
 
 def _overwrite_partitions(frame: DataFrame, path: str, column: str) -> None:
+    """Dynamic partition overwrite.  Callers ``rebalance`` by the partition column first, so
+    adaptive execution splits a hot partition value across tasks instead of one task per value."""
     (frame.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(column)
@@ -69,7 +71,8 @@ class SnapshotStore:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions of the snapshot dates present in ``rows``."""
-        _overwrite_partitions(rows.select(*SNAPSHOT_COLUMNS).repartition("snapshot_date"), self.path, "snapshot_date")
+        _overwrite_partitions(rows.select(*SNAPSHOT_COLUMNS).hint("rebalance", "snapshot_date"), self.path,
+                              "snapshot_date")
 
     def dates(self) -> list[dt.date]:
         """All snapshot dates held (one row per date reaches the driver)."""
@@ -98,9 +101,15 @@ class RevisionLog:
         self.path = path
 
     def write(self, rows: DataFrame) -> None:
-        _overwrite_partitions(rows.select(*REVISIONS.fieldNames()).repartition("revision_date"), self.path,
+        """Replace the days present in ``rows``; other days stay."""
+        _overwrite_partitions(rows.select(*REVISIONS.fieldNames()).hint("rebalance", "revision_date"), self.path,
                               "revision_date")
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace the whole log with ``rows`` (one job commit, no per-day moves)."""
+        (rows.select(*REVISIONS.fieldNames()).hint("rebalance", "revision_date")
+         .write.mode("overwrite").partitionBy("revision_date").parquet(self.path))
+
     def read(self) -> DataFrame:
         own = _read_or_none(self.spark, self.schema, self.path)
         if own is None:

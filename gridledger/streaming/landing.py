@@ -31,7 +31,7 @@ class LandingTable:
     def land(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
         """Store the batch; returns the dates it touched, read from the written folders."""
         (batch.select(*[f.name for f in self.schema.fields if f.name != "batch_id"])
-         .repartition(self.date_column)
+         .hint("rebalance", self.date_column)
          .write.mode("overwrite")
          .partitionBy(self.date_column)
          .parquet(f"{self.path}/batch_id={batch_id}"))

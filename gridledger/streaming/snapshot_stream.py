@@ -141,7 +141,7 @@ class StreamedRevisionLog:
     def write(self, rows: DataFrame, pairs: DataFrame, batch_id: int) -> None:
         """Store one batch's computations under its own ``batch_id=N`` folders (replay-safe)."""
         (rows.select(*REVISIONS.fieldNames())
-         .repartition("revision_date")
+         .hint("rebalance", "revision_date")
          .write.mode("overwrite")
          .partitionBy("revision_date")
          .parquet(f"{self.path}/rows/batch_id={batch_id}"))
