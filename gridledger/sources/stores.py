@@ -122,12 +122,11 @@ def _month(column: str = "period") -> Column:
 
 
 def _months_predicate(months: list[dt.date]) -> Column:
-    """Period ranges of whole months, which Parquet can prune on."""
-    ranges = []
-    for first in months:
-        following = dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
-        ranges.append((F.col("period") >= F.lit(first)) & (F.col("period") < F.lit(following)))
-    return reduce(lambda a, b: a | b, ranges)
+    """Rows of the given months: one period range Parquet can prune on, then the exact months."""
+    first, last = min(months), max(months)
+    after_last = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
+    in_range = (F.col("period") >= F.lit(first)) & (F.col("period") < F.lit(after_last))
+    return in_range & _month().isin(months)
 
 
 class SeriesStore:
