@@ -125,7 +125,7 @@ def cleaned_with_flags(series: DataFrame, key: str) -> DataFrame:
     return clean_view(clean_series(series.select(key, "period", F.col("value").cast("double")), key), key)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables registered as views under their own names.
 
 

@@ -220,7 +220,7 @@ def report_timezones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.totals_by_key(timezone_view(_timezones(spark, tables_dir), filters), "timezone")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables registered as views under their own names,
 # for the standard window.
 

@@ -23,7 +23,7 @@ def harmonised_series(spark: SparkSession, tables_dir: str) -> DataFrame:
                      read_table(spark, tables_dir, "respondent_series"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables registered as views under their own names.
 
 EXPORT_SERIES_FILES_SQL = """

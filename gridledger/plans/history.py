@@ -177,7 +177,7 @@ def refresh_series_from_snapshots(warehouse: Warehouse, snapshots: DataFrame) ->
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables registered as views under their own names.
 
 PREVIOUS_SNAPSHOT_SQL = """

@@ -47,7 +47,7 @@ def stream_daily_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.series_long()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements stating the final state each stream reaches.
 
 INCREMENTAL_INGEST_SQL = """

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force equivalents."""
+"""Queries without result SQL, checked against brute-force equivalents."""
 
 import os
 
