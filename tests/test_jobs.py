@@ -149,6 +149,7 @@ def test_payload_stream_quarantines_until_a_page_lands_validly(spark, data_root,
     daily = table.filter(pc.less(table["request_start"], table["request_end"]))
     run = daily.filter(pc.equal(daily["run_date"], D(2026, 1, 2)))
     os.makedirs(landing)
+    # Made-up broken re-landings of every page of the run, landing before the good ones.
     broken = run.set_column(run.schema.get_field_index("body"), "body",
                             pa.array(['{"resp'] * run.num_rows))
     broken = broken.set_column(0, "payload_id", pc.add(run["payload_id"], 10 ** 6))
