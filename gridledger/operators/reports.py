@@ -89,6 +89,16 @@ def contribution(series: DataFrame, key: str, n: int = TOP_N, others: str = OTHE
             .groupBy("period", "label").agg(F.sum("value").alias("value")))
 
 
+def contribution_wide(series: DataFrame, key: str, n: int = TOP_N, others: str = OTHERS) -> DataFrame:
+    """:func:`contribution` as a date-by-label matrix, labels in rank order then ``others``.
+
+    Only the n top names reach the driver, to fix the pivot's columns.
+    """
+    names = [row[0] for row in top_keys(series, key, n).orderBy("rank").select(key).collect()]
+    long = contribution(series, key, n, others)
+    return long.groupBy("period").pivot("label", names + [others]).agg(F.first("value")).orderBy("period")
+
+
 def market_share(series: DataFrame, key: str, n: int = TOP_N, others: str = OTHERS) -> DataFrame:
     """Top-n totals plus the remainder (only when above 0), as shares of their sum.
 

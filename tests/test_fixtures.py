@@ -199,6 +199,13 @@ def test_contribution_and_share(spark):
     assert share["C01"] == 25.0 and share["Others"] == 5.0
 
 
+def test_contribution_matrix(spark):
+    wide = reports.contribution_wide(_contribution_rows(spark), "respondent")
+    assert wide.columns == ["period"] + [f"C{i:02d}" for i in range(1, 9)] + ["Others"]
+    day2 = wide.orderBy("period").collect()[1]
+    assert (day2.C01, day2.C02, day2.Others) == (50.0, None, 0.0)
+
+
 def test_rank_ties_break_by_name(spark):
     top = reports.top_keys(_contribution_rows(spark, c09=30), "respondent").collect()
     assert [r.respondent for r in top][-1] == "C08"
