@@ -97,10 +97,16 @@ def decode_records(landings: DataFrame) -> DataFrame:
     """One row per record of every landing, fields as text, nothing validated.
 
     Bodies that are missing, broken or without a data array give no rows; so
-    does an empty array.  Every landing counts, including repeated ones.
+    does an empty array.  Every landing counts, including repeated ones.  A
+    body that is JSON but whose elements do not fit the record layout (an
+    element that is not an object, say) is read through a variant parse,
+    which only such bodies reach, so it still gives one row per element.
     """
-    parsed = spread(landings).select("payload_id", _parsed(F.col("body")).alias("_json"))
-    records = F.when(F.col("_json._unparsed").isNull(), F.col("_json.response.data"))
+    parsed = spread(landings).select("payload_id", "body", _parsed(F.col("body")).alias("_json"))
+    as_variants = F.try_variant_get(F.try_parse_json(F.col("body")), "$.response.data", "array<variant>")
+    loose = F.transform(as_variants, lambda v: F.struct(
+        *[F.try_variant_get(v, f"$['{src}']", "string").alias(src) for src, _ in RECORD_FIELDS]))
+    records = F.when(F.col("_json._unparsed").isNull(), F.col("_json.response.data")).otherwise(loose)
     exploded = parsed.select("payload_id", F.explode(records).alias("r"))
     return exploded.select("payload_id", *[F.col("r")[src].alias(dst) for src, dst in RECORD_FIELDS])
 

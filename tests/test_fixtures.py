@@ -116,6 +116,14 @@ def test_text_fields_keep_their_text(spark):
     assert decoded[0].period == "2025-1-1"
 
 
+def test_decoding_keeps_elements_that_are_not_records(spark):
+    bodies = ['{"response": {"data": [1, {"period": "2025-12-31", "respondent-name": "A-1", "value": 7}]}}',
+              '{"response": {"data": {}}}', '{"resp']
+    rows = decode_records(_payloads(spark, bodies)).orderBy("payload_id").collect()
+    assert len(rows) == 2
+    assert sorted((r.period, r.respondent_name, r.value) for r in rows if r.period) == [("2025-12-31", "A-1", "7")]
+
+
 def test_landing_reasons(spark):
     bodies = [None, '{"response": {"data": [', '{"error": "busy", "code": 429}', '{"response": {"data": {}}}',
               _body([1], period="2025-02-30"), _body([1], period="N/A"), '{"response": {"data": []}}', _body([1])]
