@@ -74,14 +74,29 @@ class SnapshotStore:
         _overwrite_partitions(rows.select(*SNAPSHOT_COLUMNS).hint("rebalance", "snapshot_date"), self.path,
                               "snapshot_date")
 
+    def _base_dates(self, before: dt.date | None = None) -> DataFrame | None:
+        if self.base is None:
+            return None
+        base = self.base.select("snapshot_date")
+        return base if before is None else base.where(F.col("snapshot_date") < F.lit(before))
+
     def dates(self) -> list[dt.date]:
-        """All snapshot dates held (one row per date reaches the driver)."""
-        return sorted(r[0] for r in self.read().select("snapshot_date").distinct().collect())
+        """All snapshot dates held: own ones from the folder names, adopted ones by one aggregate."""
+        found = set(self.written_dates())
+        base = self._base_dates()
+        if base is not None:
+            found.update(r[0] for r in base.distinct().collect())
+        return sorted(found)
 
     def latest_before(self, as_of: dt.date) -> dt.date | None:
         """The newest snapshot date strictly before ``as_of`` (one scalar)."""
-        row = self.read().where(F.col("snapshot_date") < F.lit(as_of)).agg(F.max("snapshot_date")).first()
-        return row[0] if row else None
+        candidates = [d for d in self.written_dates() if d < as_of]
+        base = self._base_dates(before=as_of)
+        if base is not None:
+            row = base.agg(F.max("snapshot_date")).first()
+            if row and row[0] is not None:
+                candidates.append(row[0])
+        return max(candidates) if candidates else None
 
     def snapshot(self, snapshot_date: dt.date) -> DataFrame:
         return self.read().where(F.col("snapshot_date") == F.lit(snapshot_date))
