@@ -1,8 +1,9 @@
 """The daily ingest as a restartable stream over landed daily-run pages.
 
 Pages of a run can land late, twice, or fail and land again.  Each
-micro-batch lands its pages, then re-evaluates every run it touched from all
-of that run's landings so far:
+micro-batch parses its landings once and lands them parsed (validity reason
+and records, without the body text), then re-evaluates every run it touched
+from all of that run's landings so far, without parsing anything again:
 
 * a run with a page that has no valid landing yet is quarantined and
   contributes nothing (it is re-evaluated when more of its pages land);
@@ -23,11 +24,23 @@ from pyspark.sql import types as T
 from gridledger.operators.revisions import revisions_between
 from gridledger.operators.totals import latest_totals_long
 from gridledger.schemas import API_PAYLOADS, SNAPSHOT_COLUMNS
-from gridledger.sources.payloads import latest_valid_landings, page_status, parse_landings, typed_records
+from gridledger.sources.payloads import (
+    RECORD_SCHEMA,
+    latest_valid_landings,
+    page_status,
+    parse_landings,
+    typed_records,
+)
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import LandingTable
 from gridledger.streaming.snapshot_stream import StreamedRevisionLog, file_stream, neighbour_pairs, run_available
 
+# What each micro-batch lands: every landing parsed once, without its body.
+PARSED_LANDINGS = T.StructType(
+    [f for f in API_PAYLOADS.fields if f.name != "body"]
+    + [T.StructField("records", T.ArrayType(RECORD_SCHEMA)), T.StructField("reason", T.StringType())]
+)
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()),
     T.StructField("pages_without_valid_landing", T.LongType()),
@@ -46,16 +59,15 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
                       max_files_per_trigger: int | None = None) -> StreamedRevisionLog:
     """Run the daily ingest over every page landed in folder ``source`` since the last run."""
     spark = warehouse.spark
-    landed = LandingTable(spark, f"{warehouse.root}/landed_payloads", API_PAYLOADS, "run_date")
+    landed = LandingTable(spark, f"{warehouse.root}/landed_pages", PARSED_LANDINGS, "run_date")
     log = StreamedRevisionLog(spark, f"{warehouse.root}/stream_revisions")
     quarantine_path = f"{warehouse.root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        runs = landed.land(batch, batch_id)
+        runs = landed.land(parse_landings(batch).drop("body"), batch_id)
         if not runs:
             return
-        parsed = warehouse.stage(
-            parse_landings(landed.read().where(F.col("run_date").isin(runs))).drop("body"), f"runs-{batch_id}")
+        parsed = landed.read().where(F.col("run_date").isin(runs))
         status = (page_status(parsed).groupBy("run_date")
                   .agg(F.count_if(~F.col("has_valid_landing")).alias("pages_without_valid_landing")))
         (status.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
@@ -63,7 +75,6 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
          .partitionBy("batch_id").parquet(quarantine_path))
         accepted = sorted(r[0] for r in status.where(F.col("pages_without_valid_landing") == 0).collect())
         if not accepted:
-            warehouse.clear_staging()
             return
         chosen = latest_valid_landings(parsed.where(F.col("run_date").isin(accepted)))
         typed = typed_records(chosen, keep=["run_date", "landed_at"])
