@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.calendar import bucket_start
@@ -78,6 +78,41 @@ def per_period_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def landing_lags(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot date: first and last landing time, lines, days from its date to its last
+    landing (UTC), and whether it first landed after a newer snapshot had already landed.
+
+    The ordered window runs over one row per snapshot date, so it stays small.
+    """
+    per_date = snapshots.groupBy("snapshot_date").agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    newer = Window.orderBy(F.col("snapshot_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    earliest_newer = F.min("first_landed_at").over(newer)
+    return per_date.select(
+        "snapshot_date", "first_landed_at", "last_landed_at", "lines",
+        F.datediff(F.to_date("last_landed_at"), F.col("snapshot_date")).alias("lag_days"),
+        F.coalesce(F.col("first_landed_at") > earliest_newer, F.lit(False)).alias("landed_after_newer"),
+    )
+
+
+def activity_spans(series: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per operator: the span of its stored series and of its confirmed snapshot lines.
+
+    Two small aggregates (one row per operator each) joined on the operator.
+    """
+    stored = series.groupBy("respondent").agg(F.min("period").alias("stored_first"),
+                                              F.max("period").alias("stored_last"))
+    seen = confirmed_demand(snapshots).groupBy("respondent").agg(
+        F.min("period").alias("snapshot_first"),
+        F.max("period").alias("snapshot_last"),
+        F.max("snapshot_date").alias("last_snapshot_date"),
+    )
+    return stored.join(seen, "respondent", "full_outer")
+
+
 # ---------------------------------------------------------------- named queries
 
 def previous_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.date = EXAMPLE_COMPARE_AS_OF) -> DataFrame:
@@ -129,6 +164,16 @@ def revision_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag_profile(changed_pairs(snapshots, snapshot_pairs(snapshots.select("snapshot_date"))))
 
 
+def snapshot_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each stored snapshot landed relative to its date, and which landed out of order."""
+    return landing_lags(_snapshots(spark, tables_dir))
+
+
+def respondent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each operator starts and stops reporting, in the stored series and in the snapshots."""
+    return activity_spans(read_table(spark, tables_dir, "respondent_series"), _snapshots(spark, tables_dir))
+
+
 def latest_respondent_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current daily confirmed demand per operator, with the winning snapshot as version."""
     return latest_totals(_snapshots(spark, tables_dir), "respondent").select("respondent", "period", "value",
@@ -245,6 +290,33 @@ SELECT CAST(datediff('day', period, revision_date) AS INTEGER) AS lag_days, coun
 FROM trail GROUP BY 1
 """
 
+SNAPSHOT_LANDING_LAG_SQL = """
+WITH per_date AS (
+    SELECT snapshot_date, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at, count(*) AS lines
+    FROM raw_snapshots GROUP BY snapshot_date
+)
+SELECT snapshot_date, first_landed_at, last_landed_at, lines,
+       CAST(datediff('day', snapshot_date, CAST(last_landed_at AS DATE)) AS INTEGER) AS lag_days,
+       coalesce(first_landed_at > min(first_landed_at) OVER (ORDER BY snapshot_date DESC
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS landed_after_newer
+FROM per_date
+"""
+
+RESPONDENT_ACTIVITY_SQL = """
+WITH stored AS (
+    SELECT respondent, min(period) AS stored_first, max(period) AS stored_last
+    FROM respondent_series GROUP BY respondent
+),
+seen AS (
+    SELECT respondent, min(period) AS snapshot_first, max(period) AS snapshot_last,
+           max(snapshot_date) AS last_snapshot_date
+    FROM raw_snapshots WHERE type = 'D' GROUP BY respondent
+)
+SELECT coalesce(stored.respondent, seen.respondent) AS respondent, stored_first, stored_last,
+       snapshot_first, snapshot_last, last_snapshot_date
+FROM stored FULL OUTER JOIN seen ON stored.respondent = seen.respondent
+"""
+
 LATEST_RESPONDENT_DEMAND_SQL = """
 WITH per_snapshot AS (
     SELECT snapshot_date, period, respondent, sum(value) AS value
