@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.calendar import bucket_start
@@ -78,6 +78,11 @@ def per_period_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
 def landing_lags(snapshots: DataFrame) -> DataFrame:
     """Per snapshot date: first and last landing time, lines, days from its date to its last
     landing (UTC), and whether it first landed after a newer snapshot had already landed.
@@ -93,7 +98,7 @@ def landing_lags(snapshots: DataFrame) -> DataFrame:
     earliest_newer = F.min("first_landed_at").over(newer)
     return per_date.select(
         "snapshot_date", "first_landed_at", "last_landed_at", "lines",
-        F.datediff(F.to_date("last_landed_at"), F.col("snapshot_date")).alias("lag_days"),
+        F.datediff(utc_day(F.col("last_landed_at")), F.col("snapshot_date")).alias("lag_days"),
         F.coalesce(F.col("first_landed_at") > earliest_newer, F.lit(False)).alias("landed_after_newer"),
     )
 
