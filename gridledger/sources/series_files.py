@@ -29,11 +29,12 @@ def export_series(rows: DataFrame, root: str, kind: str) -> None:
 
     All rows of a key go to one task, sorted by period, so each key folder
     holds one ordered file.  A key's rows are bounded by its calendar span.
+    The target folder must not exist yet; nothing already there is replaced.
     """
     (rows.select(kind, "period", "value")
      .repartition(kind)
      .sortWithinPartitions(kind, "period")
-     .write.mode("overwrite")
+     .write.mode("errorifexists")
      .partitionBy(kind)
      .option("header", True)
      .option("dateFormat", "yyyy-MM-dd")
