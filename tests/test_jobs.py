@@ -183,3 +183,17 @@ def test_series_files_round_trip_keeps_exact_keys(spark, scratch):
         assert len(files) == 1
         lines = open(f"{scratch}/respondent/{folder}/{files[0]}").read().splitlines()
         assert lines[0] == "period,value" and lines[1:] == sorted(lines[1:])
+
+
+def test_reader_accepts_flat_files_and_plain_folders(spark, scratch):
+    # Made-up per-key files in the two layouts other tools write: flat <key>.csv and <key>/<file>.csv.
+    os.makedirs(f"{scratch}/timezone")
+    with open(f"{scratch}/timezone/New York.csv", "w") as handle:
+        handle.write("period,value\n2026-01-01,1.5\n2026-01-02,2\n")
+    os.makedirs(f"{scratch}/respondent/Zürich Süd")
+    with open(f"{scratch}/respondent/Zürich Süd/part-0.csv", "w") as handle:
+        handle.write("period,value\n2026-01-03,7\n")
+    rows = sorted(tuple(r) for r in read_all_series(spark, scratch).collect())
+    assert rows == [("respondent", "Zürich Süd", D(2026, 1, 3), 7.0),
+                    ("timezone", "New York", D(2026, 1, 1), 1.5),
+                    ("timezone", "New York", D(2026, 1, 2), 2.0)]
