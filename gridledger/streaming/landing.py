@@ -21,6 +21,8 @@ from gridledger.sources.listing import date_partitions, glob_names
 
 
 class LandingTable:
+    """Micro-batch outputs under ``path/batch_id=N/<date_column>=D/``, read back as one table."""
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_column: str):
         self.spark = spark
         self.path = path

@@ -61,3 +61,11 @@ def test_report_filters_follow_their_scope(spark, data_root):
     empty = dashboard.ReportFilters(dashboard.STANDARD_WINDOW.start, dashboard.STANDARD_WINDOW.end, respondents=())
     k = {r.label: r.value for r in dashboard.demand_report(spark, tables, empty).where("view = 'kpis'").collect()}
     assert k["total"] == 0.0 and k["peak"] is None
+
+
+def test_top_n_plus_others_equals_each_days_total(spark, data_root):
+    tables = _tables(data_root)
+    per_day = (dashboard.contribution_top_n(spark, tables).groupBy("period").agg(F.sum("value").alias("value")))
+    assert compare(per_day.toPandas(), dashboard.trend_daily(spark, tables).toPandas()) is None
+    share = dashboard.market_share(spark, tables).agg(F.sum("share")).first()[0]
+    assert abs(share - 100.0) < 1e-9
