@@ -1 +1 @@
-"""functions"""
+"""Column expressions: strict dates, lenient numbers and calendar buckets."""

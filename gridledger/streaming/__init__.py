@@ -1 +1 @@
-"""streaming"""
+"""Restartable Structured Streaming jobs over landing folders."""
