@@ -51,3 +51,13 @@ class LandingTable:
     def dates(self) -> list[dt.date]:
         """All landed dates."""
         return self._dates()
+
+    def split_dates(self, dates: list[dt.date]) -> bool:
+        """Whether any of ``dates`` landed in more than one batch (so its parts need combining)."""
+        wanted = set(dates)
+        counts: dict[dt.date, int] = {}
+        for name in glob_names(self.spark, f"{self.path}/batch_id=*/{self.date_column}=*"):
+            day = dt.date.fromisoformat(name.rstrip("/").rsplit("=", 1)[1])
+            if day in wanted:
+                counts[day] = counts.get(day, 0) + 1
+        return any(n > 1 for n in counts.values())

@@ -96,7 +96,9 @@ def incremental_ingest(warehouse: Warehouse, source: str, checkpoint: str, file_
         if not changed:
             return
         parts = landed.read().where(F.col("snapshot_date").isin(changed))
-        whole = parts.groupBy("series", "key", "period", "snapshot_date").agg(F.sum("value").alias("value"))
+        whole = parts
+        if landed.split_dates(changed):
+            whole = parts.groupBy("series", "key", "period", "snapshot_date").agg(F.sum("value").alias("value"))
         warehouse.upsert_totals(warehouse.stage(latest_of(whole), f"stream-totals-{batch_id}"))
         warehouse.clear_staging()
 
@@ -180,9 +182,10 @@ def revision_log_stream(spark: SparkSession, source: str, root: str, checkpoint:
         if pairs is None:
             return
         needed = sorted({d for row in pairs.collect() for d in row})
-        parts = landed.read().where(F.col("snapshot_date").isin(needed))
-        counts = (parts.groupBy("snapshot_date", *OBSERVATION_KEY, "value")
-                  .agg(F.sum("lines").alias("lines")))
+        counts = landed.read().where(F.col("snapshot_date").isin(needed))
+        if landed.split_dates(needed):
+            counts = (counts.groupBy("snapshot_date", *OBSERVATION_KEY, "value")
+                      .agg(F.sum("lines").alias("lines")))
         log.write(expand_pairs(changed_pairs_of_counts(counts, pairs)), pairs, batch_id)
 
     run_available(snapshot_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
