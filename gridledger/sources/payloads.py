@@ -111,7 +111,7 @@ def decode_records(landings: DataFrame) -> DataFrame:
     return exploded.select("payload_id", *[F.col("r")[src].alias(dst) for src, dst in RECORD_FIELDS])
 
 
-def latest_valid_landings(parsed: DataFrame) -> DataFrame:
+def latest_valid_landings(parsed: DataFrame, materialized: bool = False) -> DataFrame:
     """Keep, for each page, its latest valid landing (landing time, then id).
 
     Valid landings rank first, so the ``row_number() == 1`` filter is planned
@@ -119,10 +119,22 @@ def latest_valid_landings(parsed: DataFrame) -> DataFrame:
     repeated landings of a page are trimmed map-side.  Validity is tested
     after the window on purpose - a filter on ``reason`` placed earlier would
     be pushed below the parse and repeat the JSON work inside the predicate.
+
+    With ``materialized`` (the parsed landings were written and read back),
+    the winners are chosen from the narrow landing columns alone and the
+    records are kept by a semi-join on ``payload_id``: the records never
+    shuffle, and adaptive execution broadcasts the winner list, which holds
+    one row per page.
     """
     valid = F.col("reason").isNull()
     best_first = Window.partitionBy(*PAGE_KEY).orderBy(valid.desc(), F.col("landed_at").desc(),
                                                        F.col("payload_id").desc())
+    if materialized:
+        winners = (parsed.select(*PAGE_KEY, "landed_at", "payload_id", "reason")
+                   .withColumn("_rank", F.row_number().over(best_first))
+                   .where((F.col("_rank") == 1) & valid)
+                   .select("payload_id"))
+        return parsed.join(winners, "payload_id", "left_semi")
     return (parsed.withColumn("_rank", F.row_number().over(best_first))
             .where((F.col("_rank") == 1) & valid)
             .drop("_rank"))

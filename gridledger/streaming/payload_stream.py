@@ -76,7 +76,7 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
         accepted = sorted(r[0] for r in status.where(F.col("pages_without_valid_landing") == 0).collect())
         if not accepted:
             return
-        chosen = latest_valid_landings(parsed.where(F.col("run_date").isin(accepted)))
+        chosen = latest_valid_landings(parsed.where(F.col("run_date").isin(accepted)), materialized=True)
         typed = typed_records(chosen, keep=["run_date", "landed_at"])
         rows = (typed.where(F.col("period").between(F.date_sub("run_date", 2), F.col("run_date")))
                 .withColumn("snapshot_date", F.col("run_date"))
