@@ -66,7 +66,9 @@ def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
                         F.col("value").alias("value_old"), F.col("lines").alias("lines_old"))
     condition = [new["previous_date"] == old["previous_date"]]
     condition += [new[c].eqNullSafe(old[f"{c}_old"]) for c in OBSERVATION_KEY]
-    joined = new.join(old, condition, "inner").where(F.col("value_old") != F.col("value_new"))
+    # Both sides grow with the snapshots, so neither may be broadcast on a size estimate:
+    # a sort-merge join, whose skewed partitions adaptive execution splits.
+    joined = new.join(old.hint("merge"), condition, "inner").where(F.col("value_old") != F.col("value_new"))
     return joined.select("revision_date", *[new[c] for c in OBSERVATION_KEY], "value_old", "value_new",
                          (F.col("lines_old") * F.col("lines_new")).alias("pairs"))
 

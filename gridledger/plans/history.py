@@ -151,6 +151,11 @@ def snapshot_totals_by_timezone(spark: SparkSession, tables_dir: str) -> DataFra
     return snapshot_totals(_snapshots(spark, tables_dir), "timezone")
 
 
+def revision_history_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revision trail of the stored snapshots, lazily (nothing written)."""
+    return revision_trail(_snapshots(spark, tables_dir))
+
+
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit trail of all revisions, written partitioned by revision date."""
     log = RevisionLog(spark, f"{new_run_dir(spark, 'revision-history')}/revisions")

@@ -54,3 +54,10 @@ def test_cleaning_chain_shuffles_once(spark, data_root):
 def test_top_n_is_a_bounded_sort(spark, data_root):
     text = _formatted(dashboard.top_respondents(spark, os.path.join(data_root, "sf0.001")))
     assert "TakeOrderedAndProject" in text
+
+
+def test_revision_join_never_broadcasts_snapshot_lines(spark, data_root):
+    text = _formatted(history.revision_history_frame(spark, os.path.join(data_root, "sf0.001")))
+    assert "SortMergeJoin" in text
+    broadcasts = [line for line in text.splitlines() if line.startswith("Arguments: HashedRelationBroadcastMode")]
+    assert len(broadcasts) == 1, broadcasts
