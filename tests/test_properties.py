@@ -1,4 +1,4 @@
-"""Cleaning of many random series at once against a brute-force Python cleaner.
+"""Randomized checks against brute-force Python versions: cleaning and versioned upserts.
 
 The series are made up for the test: random spans, gaps, level shifts and spikes.
 """
@@ -76,3 +76,30 @@ def test_cleaning_matches_brute_force(spark, seed):
             assert g_value is None, key
         else:
             assert g_value is not None and math.isclose(g_value, value, rel_tol=1e-9, abs_tol=1e-9), key
+
+
+def test_upserts_in_any_order_end_in_the_newest_versions(spark, tmp_path):
+    from gridledger.sources.warehouse import Warehouse
+
+    rng = random.Random(7)
+    schema = "respondent string, period date, value double, version date"
+    batches = []
+    for b in range(6):
+        version = dt.date(2026, 1, 1) + dt.timedelta(days=b)
+        rows = [(f"K{rng.randrange(5)}", dt.date(2025, rng.choice([11, 12]), rng.randrange(1, 29)),
+                 float(rng.randrange(1000)), version) for _ in range(30)]
+        unique = {(k, p): (k, p, v, ver) for k, p, v, ver in rows}
+        batches.append(list(unique.values()))
+    expected = {}
+    for batch in batches:
+        for key, period, value, version in batch:
+            if (key, period) not in expected or expected[(key, period)][1] <= version:
+                expected[(key, period)] = (value, version)
+
+    order = list(range(len(batches)))
+    rng.shuffle(order)
+    store = Warehouse.open(spark, str(tmp_path)).respondent_series
+    for index in order:
+        store.upsert(spark.createDataFrame(batches[index], schema))
+    got = {(r.respondent, r.period): (r.value, r.version) for r in store.read().collect()}
+    assert got == expected
