@@ -43,10 +43,25 @@ class LandingTable:
         batch = "*" if batch_id is None else str(batch_id)
         return date_partitions(self.spark, self.path, self.date_column, prefix=f"batch_id={batch}")
 
-    def read(self) -> DataFrame:
-        if glob_names(self.spark, f"{self.path}/batch_id=*"):
-            return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")
-        return self.spark.createDataFrame([], self.schema).drop("batch_id")
+    def read(self, dates: list[dt.date] | None = None) -> DataFrame:
+        """Landed rows, optionally only of ``dates``.
+
+        With ``dates``, only the folders of those dates are read - found by one
+        glob - so a batch's work does not grow with the stream's history.
+        """
+        empty = self.spark.createDataFrame([], self.schema).drop("batch_id")
+        if dates is None:
+            if glob_names(self.spark, f"{self.path}/batch_id=*"):
+                return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")
+            return empty
+        if not dates:
+            return empty
+        wanted = ",".join(day.isoformat() for day in sorted(set(dates)))
+        folders = glob_names(self.spark, f"{self.path}/batch_id=*/{self.date_column}={{{wanted}}}")
+        if not folders:
+            return empty
+        return (self.spark.read.schema(self.schema).option("basePath", self.path)
+                .parquet(*folders).drop("batch_id"))
 
     def dates(self) -> list[dt.date]:
         """All landed dates."""
@@ -54,10 +69,9 @@ class LandingTable:
 
     def split_dates(self, dates: list[dt.date]) -> bool:
         """Whether any of ``dates`` landed in more than one batch (so its parts need combining)."""
-        wanted = set(dates)
-        counts: dict[dt.date, int] = {}
-        for name in glob_names(self.spark, f"{self.path}/batch_id=*/{self.date_column}=*"):
-            day = dt.date.fromisoformat(name.rstrip("/").rsplit("=", 1)[1])
-            if day in wanted:
-                counts[day] = counts.get(day, 0) + 1
-        return any(n > 1 for n in counts.values())
+        if not dates:
+            return False
+        wanted = ",".join(day.isoformat() for day in sorted(set(dates)))
+        folders = glob_names(self.spark, f"{self.path}/batch_id=*/{self.date_column}={{{wanted}}}")
+        days = [name.rstrip("/").rsplit("=", 1)[1] for name in folders]
+        return len(days) != len(set(days))

@@ -67,7 +67,7 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
         runs = landed.land(parse_landings(batch).drop("body"), batch_id)
         if not runs:
             return
-        parsed = landed.read().where(F.col("run_date").isin(runs))
+        parsed = landed.read(runs)
         status = (page_status(parsed).groupBy("run_date")
                   .agg(F.count_if(~F.col("has_valid_landing")).alias("pages_without_valid_landing")))
         (status.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)

@@ -95,7 +95,7 @@ def incremental_ingest(warehouse: Warehouse, source: str, checkpoint: str, file_
         changed = landed.land(snapshot_totals_long(batch), batch_id)
         if not changed:
             return
-        parts = landed.read().where(F.col("snapshot_date").isin(changed))
+        parts = landed.read(changed)
         whole = parts
         if landed.split_dates(changed):
             whole = parts.groupBy("series", "key", "period", "snapshot_date").agg(F.sum("value").alias("value"))
@@ -182,7 +182,7 @@ def revision_log_stream(spark: SparkSession, source: str, root: str, checkpoint:
         if pairs is None:
             return
         needed = sorted({d for row in pairs.collect() for d in row})
-        counts = landed.read().where(F.col("snapshot_date").isin(needed))
+        counts = landed.read(needed)
         if landed.split_dates(needed):
             counts = (counts.groupBy("snapshot_date", *OBSERVATION_KEY, "value")
                       .agg(F.sum("lines").alias("lines")))
