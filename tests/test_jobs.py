@@ -197,3 +197,25 @@ def test_reader_accepts_flat_files_and_plain_folders(spark, scratch):
     assert rows == [("respondent", "Zürich Süd", D(2026, 1, 3), 7.0),
                     ("timezone", "New York", D(2026, 1, 1), 1.5),
                     ("timezone", "New York", D(2026, 1, 2), 2.0)]
+
+
+def test_streams_combine_a_snapshot_split_over_batches(spark, data_root, scratch):
+    tables = _tables(data_root)
+    table = pq.read_table(table_path(tables, "raw_snapshots"))
+    days = pa.array(SNAPSHOT_DAYS[:3])
+    chosen = table.filter(pc.is_in(table["snapshot_date"], value_set=days))
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    # Every snapshot arrives in two files, split by row position, landing in separate batches.
+    half = chosen.num_rows // 2
+    pq.write_table(chosen.slice(0, half), os.path.join(landing, "part-a.parquet"))
+    warehouse = Warehouse.open(spark, f"{scratch}/wh")
+    incremental_ingest(warehouse, landing, f"{scratch}/wh/_checkpoint")
+    revision_log_stream(spark, landing, f"{scratch}/logs", f"{scratch}/logs/_checkpoint")
+    pq.write_table(chosen.slice(half), os.path.join(landing, "part-b.parquet"))
+    incremental_ingest(warehouse, landing, f"{scratch}/wh/_checkpoint")
+    log = revision_log_stream(spark, landing, f"{scratch}/logs", f"{scratch}/logs/_checkpoint")
+
+    snaps = read_table(spark, tables, "raw_snapshots").where(F.col("snapshot_date").isin(SNAPSHOT_DAYS[:3]))
+    _same(warehouse.series_long(), latest_totals_long(snaps).select("series", "key", "period", "value"))
+    _same(log.current(), revision_trail(snaps))
