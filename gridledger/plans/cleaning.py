@@ -9,7 +9,6 @@ record per missing day or outlier with the action taken.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridledger.operators.cleaning import (
@@ -120,11 +119,6 @@ def clean_demand_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_and_save(_current_respondent_totals(spark, tables_dir), "respondent", folder)[1]
 
 
-def cleaned_with_flags(series: DataFrame, key: str) -> DataFrame:
-    """Library entry: the clean series of any ``key, period, value`` table, lazily."""
-    return clean_view(clean_series(series.select(key, "period", F.col("value").cast("double")), key), key)
-
-
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables registered as views under their own names.
 

@@ -219,3 +219,19 @@ def test_streams_combine_a_snapshot_split_over_batches(spark, data_root, scratch
     snaps = read_table(spark, tables, "raw_snapshots").where(F.col("snapshot_date").isin(SNAPSHOT_DAYS[:3]))
     _same(warehouse.series_long(), latest_totals_long(snaps).select("series", "key", "period", "value"))
     _same(log.current(), revision_trail(snaps))
+
+
+def test_stream_equals_one_batch_refresh(spark, data_root, scratch):
+    from gridledger.plans.history import refresh_series_from_snapshots
+
+    tables = _tables(data_root)
+    src = table_path(tables, "raw_snapshots")
+    landing = f"{scratch}/landing"
+    for i, day in enumerate(SNAPSHOT_DAYS):
+        _land(src, landing, "snapshot_date", [day], f"s{i}")
+    streamed = _warehouse(spark, f"{scratch}/streamed", tables, snapshots=False)
+    incremental_ingest(streamed, landing, f"{scratch}/streamed/_checkpoint", max_files_per_trigger=2)
+    batch = _warehouse(spark, f"{scratch}/batch", tables, snapshots=False)
+    snaps = read_table(spark, tables, "raw_snapshots").where(F.col("snapshot_date").isin(SNAPSHOT_DAYS))
+    refresh_series_from_snapshots(batch, snaps)
+    _same(streamed.series_long(), batch.series_long())
