@@ -61,3 +61,10 @@ def test_revision_join_never_broadcasts_snapshot_lines(spark, data_root):
     assert "SortMergeJoin" in text
     broadcasts = [line for line in text.splitlines() if line.startswith("Arguments: HashedRelationBroadcastMode")]
     assert len(broadcasts) == 1, broadcasts
+
+
+@pytest.mark.parametrize("query", [ingest.typed_observations, ingest.payload_rejects, ingest.backfill_totals])
+def test_validity_filters_stay_above_the_parse(spark, data_root, query):
+    text = _formatted(query(spark, os.path.join(data_root, "sf0.001")))
+    conditions = [line for line in text.splitlines() if line.startswith("Condition")]
+    assert not any("from_json" in line or "parse_json" in line.lower() for line in conditions), conditions
