@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,12 +70,19 @@ class Warehouse:
             remove_own_folder(self.spark, self.staged.pop())
 
     def upsert_totals(self, totals: DataFrame) -> None:
-        """Upsert long-form totals (``series, key, period, value, version``) into both series."""
-        for kind in ("timezone", "respondent"):
+        """Upsert long-form totals (``series, key, period, value, version``) into both series.
+
+        The two upserts touch different tables, so their jobs are submitted
+        together and share the executors instead of running one after the other.
+        """
+        def upsert(kind: str) -> None:
             batch = totals.where(F.col("series") == kind).select(F.col("key").alias(kind), "period", "value",
                                                                   "version")
             self.series(kind).upsert(batch)
 
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(upsert, ("timezone", "respondent")))
+
     def series_long(self) -> DataFrame:
         """Both series as ``series, key, period, value``."""
         tz = self.timezone_series.read().select(F.lit("timezone").alias("series"), F.col("timezone").alias("key"),
