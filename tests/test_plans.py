@@ -1,6 +1,7 @@
 """Physical-plan checks: JVM-only expressions, pushed filters, shuffle counts."""
 
 import os
+import re
 
 import pytest
 
@@ -68,3 +69,22 @@ def test_validity_filters_stay_above_the_parse(spark, data_root, query):
     text = _formatted(query(spark, os.path.join(data_root, "sf0.001")))
     conditions = [line for line in text.splitlines() if line.startswith("Condition")]
     assert not any("from_json" in line or "parse_json" in line.lower() for line in conditions), conditions
+
+
+def test_staged_landings_keep_records_without_a_shuffle(spark, data_root, tmp_path):
+    from gridledger.plans.ingest import history_landings, stage_parsed
+    from gridledger.sources.payloads import latest_valid_landings
+    from gridledger.sources.warehouse import Warehouse
+    import datetime as dt
+
+    warehouse = Warehouse.open(spark, str(tmp_path))
+    payloads = read_table(spark, os.path.join(data_root, "sf0.001"), "api_payloads")
+    parsed = stage_parsed(warehouse, history_landings(payloads, dt.date(2025, 4, 1), dt.date(2025, 7, 3)))
+    chosen = latest_valid_landings(parsed, materialized=True)
+    chosen.write.format("noop").mode("overwrite").save()
+    text = _formatted(chosen)
+    assert "LeftSemi" in text
+    sections = re.split(r"\n(?=\(\d+\) )", text)
+    exchanges = [sec for sec in sections if re.match(r"\(\d+\) (Shuffle|Broadcast)?Exchange", sec)]
+    assert exchanges
+    assert not any("records" in sec for sec in exchanges), exchanges
