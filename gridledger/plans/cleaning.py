@@ -22,6 +22,7 @@ from gridledger.operators.cleaning import (
 )
 from gridledger.operators.totals import latest_totals
 from gridledger.session import new_run_dir
+from gridledger.sources.listing import remove_own_folder
 from gridledger.sources.tables import read_table
 
 
@@ -42,7 +43,7 @@ def write_clean_outputs(cleaned: DataFrame, key: str, folder: str) -> tuple[Data
     series_path, log_path = f"{folder}/clean_series", f"{folder}/cleaning_log"
     clean_view(cleaned, key).write.parquet(series_path)
     series = spark.read.parquet(series_path)
-    log_rows(cleaned, key).write.json(log_path, dateFormat="yyyy-MM-dd")
+    log_rows(cleaned, key).write.json(log_path, dateFormat="yyyy-MM-dd", ignoreNullFields=False)
     log = spark.read.schema(log_schema(key)).option("dateFormat", "yyyy-MM-dd").json(log_path)
     return series, log
 
@@ -56,7 +57,9 @@ def clean_and_save(cleaned_input: DataFrame, key: str, folder: str) -> tuple[Dat
     spark = cleaned_input.sparkSession
     stage = f"{folder}/_cleaned"
     clean_series(cleaned_input, key).write.parquet(stage)
-    return write_clean_outputs(spark.read.parquet(stage), key, folder)
+    outputs = write_clean_outputs(spark.read.parquet(stage), key, folder)
+    remove_own_folder(spark, stage)
+    return outputs
 
 
 def _respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
