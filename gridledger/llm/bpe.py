@@ -51,7 +51,7 @@ class PairVerdicts(dict):
 class WordBpe:
     """A tokenizer file of the byte-level BPE kind whose words end with a suffix."""
 
-    def __init__(self, definition: bytes, remembered: int = 600_000):
+    def __init__(self, definition: bytes, remembered: int = 500_000):
         spec = json.loads(definition)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
@@ -67,8 +67,14 @@ class WordBpe:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.verdicts = PairVerdicts(self)
         self.known: dict[bytes, bytes] = {}
+        self.forget()
         self.remembered = remembered
 
+    def forget(self) -> None:
+        """Empty the stores of known chunks and words, but for the special tokens."""
+        self.known.clear()
+        self.words = {token: np.array([number], np.int32).tobytes() for token, number in self.special.items()}
+
     def symbols(self, token: str) -> list[str]:
         """The single-letter symbols of a token; the word end belongs to the last letter."""
         if token.endswith(self.suffix) and token != self.suffix:
@@ -78,6 +84,20 @@ class WordBpe:
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Merge the best-ranked pair, the leftmost first, until no pair can be merged."""
+        if len(symbols) > 50:
+            return self.merge_long(symbols)
+        parts, none = list(symbols), len(self.ranks)
+        while len(parts) > 1:
+            ranks = [self.ranks.get(pair, none) for pair in zip(parts, parts[1:])]
+            best = min(ranks)
+            if best == none:
+                break
+            at = ranks.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def merge_long(self, symbols: list[str]) -> list[str]:
+        """The same with a queue of pairs, whose time does not grow with the square of the length."""
         parts: list[str | None] = list(symbols)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         queue = [(self.ranks[pair], at, *pair) for at, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
@@ -128,30 +148,32 @@ class WordBpe:
             encoded[failed] = [self.ids[token] for token in merged]
         return encoded
 
+    def split(self, chunk: bytes) -> list[str]:
+        """Words (in lower case) and special tokens of a chunk free of ASCII white space."""
+        if chunk.isalpha():
+            return [chunk.decode().lower()]
+        found = []
+        for part in self.specials.split(chunk.decode()) if b"<|" in chunk else [chunk.decode()]:
+            if part in self.special:
+                found.append(part)
+            else:
+                found += self.pieces.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        return found
+
     def learn(self, chunks: list[bytes]) -> None:
         """Encode chunks free of ASCII white space and remember their ids."""
-        words: list[str] = []
-        plans: list[list[int]] = []  # per chunk: a word's place, or a special token's id as -1 - id
-        for chunk in chunks:
-            plan = []
-            for part in self.specials.split(chunk.decode()):
-                if part in self.special:
-                    plan.append(-1 - self.special[part])
-                    continue
-                text = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for piece in self.pieces.findall(text):
-                    plan.append(len(words))
-                    words.append(piece.encode().decode("latin-1").translate(self.letters))
-            plans.append(plan)
-        encoded = self.encode_words(words)
-        for chunk, plan in zip(chunks, plans):
-            ids = [token for step in plan for token in (encoded[step] if step >= 0 else [-1 - step])]
-            self.known[chunk] = np.array(ids, np.int32).tobytes()
+        parts = [self.split(chunk) for chunk in chunks]
+        new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.words]
+        spelled = [word.encode().decode("latin-1").translate(self.letters) for word in new]
+        for word, ids in zip(new, self.encode_words(spelled)):
+            self.words[word] = np.array(ids, np.int32).tobytes()
+        for chunk, words in zip(chunks, parts):
+            self.known[chunk] = b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: bytes) -> np.ndarray:
         chunks = text.split()
         if len(self.known) > self.remembered:
-            self.known.clear()
+            self.forget()
         self.learn([chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known])
         return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
 

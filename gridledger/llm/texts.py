@@ -9,10 +9,12 @@ import tempfile
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import gridledger
+from gridledger.session import shared_dir
 from gridledger.sources.tables import read_table
 
 # A-Z in lower case, every other byte as it is.
@@ -84,3 +86,23 @@ def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
         total *= MULTIPLIER
         total += hashes[start:start + count]
     return mix(total)
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """The frame's rows, kept in the shared checkpoint folder, so that a lost executor costs no earlier step."""
+    shared_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def with_range(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """Number contiguous ranges of ``key`` with about equally many rows, as many as there are shuffle partitions.
+
+    Nulls fall into the first range.  Only the key column is read to find the limits.
+    """
+    ranges = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [k / ranges for k in range(1, ranges)]
+    limits = sorted(set(frame.select(F.col(key).cast("double").alias("key")).approxQuantile("key", shares, 0.1 / ranges) if shares else []))
+    least = frame.withColumn(name, F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
+    split = Bucketizer(splits=[float("-inf"), *limits, float("inf")], inputCol=name, outputCol=f"{name}_range")
+    return (split.transform(least) if limits else least.withColumn(f"{name}_range", F.lit(0))).withColumn(
+        name, F.col(f"{name}_range").cast("int")).drop(f"{name}_range")
