@@ -96,9 +96,9 @@ def count_words(texts: DataFrame, passages: Passages) -> np.ndarray:
     return total
 
 
-def find_passages(texts: DataFrame, passages: Passages) -> DataFrame:
-    """``texts`` with ``found``: the word count, the spans of words hit (start, end) and the items they belong to."""
-    shared = texts.sparkSession.sparkContext.broadcast(passages)
+def passage_search(spark: SparkSession, passages: Passages) -> object:
+    """A function from a text column to its word count, the spans of words hit (start, end) and the items they belong to."""
+    shared = spark.sparkContext.broadcast(passages)
 
     @arrow_udf("n_words long, starts array<long>, ends array<long>, items array<string>")
     def search(column: pa.Array) -> pa.Array:
@@ -111,7 +111,7 @@ def find_passages(texts: DataFrame, passages: Passages) -> DataFrame:
             found.append({"n_words": len(words), "starts": spans[:, 0].tolist(), "ends": spans[:, 1].tolist(), "items": items})
         return pa.array(found, SEARCHED)
 
-    return texts.withColumn("found", search(F.col("text")))
+    return search
 
 
 SEARCHED = pa.struct([("n_words", pa.int64()), ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
@@ -137,7 +137,7 @@ def benchmark_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
     parts = []
     for passages in item_slices(items):
         passages.order_by(count_words(texts, passages))
-        parts.append(find_passages(texts.select("doc_id", "text"), passages).drop("text"))
+        parts.append(texts.select("doc_id", passage_search(texts.sparkSession, passages)(F.col("text")).alias("found")))
     if len(parts) == 1:
         return parts[0]
     union = parts[0]
@@ -148,6 +148,15 @@ def benchmark_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
     return merged.select("doc_id", F.struct("n_words", "starts", "ends", F.array_sort(F.array_distinct("items")).alias("items")).alias("found"))
 
 
+def without_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``texts``, with all their columns, that hold no passage of any item."""
+    clean = texts
+    for passages in item_slices(items):
+        passages.order_by(count_words(texts, passages))
+        clean = clean.filter(F.size(passage_search(texts.sparkSession, passages)(F.col("text"))["starts"]) == 0)
+    return clean
+
+
 @arrow_udf(LongType())
 def covered(starts: pa.Array, ends: pa.Array) -> pa.Array:
     """The number of words inside any span."""
