@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point, optional
 # exponent.  Rejects "NaN", "n/a", "", "12,345" and suffixed forms like "123d",
-# which a bare cast to double would accept or turn into NaN.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# which a bare cast to double would accept or turn into NaN.  ``\z`` is the very
+# end of the text, where ``$`` would also match before a final line break.
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar day written as four-digit year, two-digit month, two-digit day.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def plain_number(text: Column) -> Column:

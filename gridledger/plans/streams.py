@@ -12,27 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.plans.history import REVISION_HISTORY_SQL
 from gridledger.plans.ingest import PAYLOAD_CTES
 from gridledger.session import new_run_dir
-from gridledger.sources.tables import read_table
+from gridledger.sources.listing import glob_names
+from gridledger.sources.tables import read_table, table_path
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.payload_stream import stream_daily_runs
 from gridledger.streaming.snapshot_stream import incremental_ingest as ingest_snapshot_files
 from gridledger.streaming.snapshot_stream import revision_log_stream
 
 
+def landed_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern to stream a stored table from: its own folder, or the one file it is."""
+    path = table_path(tables_dir, name)
+    return (path, None) if glob_names(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both series after streaming every landed snapshot file into them."""
     root = new_run_dir(spark, "incremental-ingest")
     warehouse = Warehouse.open(spark, root,
                                timezone_base=read_table(spark, tables_dir, "timezone_series"),
                                respondent_base=read_table(spark, tables_dir, "respondent_series"))
-    ingest_snapshot_files(warehouse, tables_dir, f"{root}/_checkpoint", file_glob="raw_snapshots.parquet")
+    source, pattern = landed_files(spark, tables_dir, "raw_snapshots")
+    ingest_snapshot_files(warehouse, source, f"{root}/_checkpoint", file_glob=pattern)
     return warehouse.series_long()
 
 
 def streaming_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every snapshot's current revision log after streaming all landed snapshot files."""
     root = new_run_dir(spark, "revision-stream")
-    log = revision_log_stream(spark, tables_dir, root, f"{root}/_checkpoint", file_glob="raw_snapshots.parquet")
+    source, pattern = landed_files(spark, tables_dir, "raw_snapshots")
+    log = revision_log_stream(spark, source, root, f"{root}/_checkpoint", file_glob=pattern)
     return log.current()
 
 
@@ -43,7 +52,8 @@ def stream_daily_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
                                snapshot_base=read_table(spark, tables_dir, "raw_snapshots"),
                                timezone_base=read_table(spark, tables_dir, "timezone_series"),
                                respondent_base=read_table(spark, tables_dir, "respondent_series"))
-    stream_daily_runs(warehouse, tables_dir, f"{root}/_checkpoint", file_glob="api_payloads.parquet")
+    source, pattern = landed_files(spark, tables_dir, "api_payloads")
+    stream_daily_runs(warehouse, source, f"{root}/_checkpoint", file_glob=pattern)
     return warehouse.series_long()
 
 

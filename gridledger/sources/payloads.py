@@ -39,7 +39,6 @@ BODY_SCHEMA = T.StructType([
     T.StructField("response", T.StructType([
         T.StructField("data", T.ArrayType(RECORD_SCHEMA)),
     ])),
-    T.StructField("_unparsed", T.StringType()),
 ])
 
 # Why a landing cannot be used, in the order the checks apply.
@@ -49,21 +48,22 @@ NO_DATA = "no_data"
 BAD_PERIOD = "bad_period"
 
 
-def _parsed(body: Column) -> Column:
-    return F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"})
+def _parsed(body: Column, layout: T.DataType) -> Column:
+    """The one document a body holds, in the given layout; NULL if it does not fit or is no JSON.
 
+    Parsing the body as the only element of an array rejects text after the document, a second
+    document and an empty body, which the parser lets pass at the end of a plain document.
+    """
+    wrapped = T.StructType([T.StructField("documents", T.ArrayType(layout)), T.StructField("_unparsed", T.StringType())])
+    found = F.from_json(F.concat(F.lit('{"documents":['), body, F.lit("]}")), wrapped, {
+        "columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(found["_unparsed"].isNull() & (F.size(found["documents"]) == 1), found["documents"][0])
 
-def spread(landings: DataFrame) -> DataFrame:
-    """Give the JSON parse every core when the landings come in few, large splits.
 
-    A big landing table already scans as many splits and is left alone; a few
-    large files (one row group of long bodies each) are spread round-robin,
-    which moves the raw text once so that parsing runs on all cores.
-    """
-    cores = landings.sparkSession.sparkContext.defaultParallelism
-    if landings.rdd.getNumPartitions() >= cores:
-        return landings
-    return landings.repartition(cores)
+def _any_data(body: Column) -> Column:
+    """The array at ``response.data`` of JSON in any layout, else NULL."""
+    data = F.try_variant_get(F.try_parse_json(body), "$.response.data", "array<variant>")
+    return F.when(_parsed(body, T.StringType()).isNotNull(), data)
 
 
 def parse_landings(landings: DataFrame) -> DataFrame:
@@ -73,16 +73,15 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     no body, not JSON, no array at ``response.data``, or a record whose period
     is missing or not a real YYYY-MM-DD day.  A body that is JSON but does not
     fit the record layout (say ``"data": {}``) is told apart from broken text
-    by a second, variant-based parse that only such rare bodies reach.
+    by a second parse that only such rare bodies reach.
     """
-    parsed = spread(landings).withColumn("_json", _parsed(F.col("body")))
-    unparsed = F.col("_json._unparsed").isNotNull()
-    records = F.when(~unparsed, F.col("_json.response.data"))
-    data_as_variants = F.try_variant_get(F.try_parse_json(F.col("body")), "$.response.data", "array<variant>")
+    parsed = landings.withColumn("_json", _parsed(F.col("body"), BODY_SCHEMA))
+    unparsed = F.col("_json").isNull()
+    records = F.col("_json.response.data")
     reason = (
         F.when(F.col("body").isNull(), F.lit(NO_BODY))
-        .when(unparsed & F.try_parse_json(F.col("body")).isNull(), F.lit(INVALID_JSON))
-        .when(unparsed & data_as_variants.isNull(), F.lit(NO_DATA))
+        .when(unparsed & _parsed(F.col("body"), T.StringType()).isNull(), F.lit(INVALID_JSON))
+        .when(unparsed & _any_data(F.col("body")).isNull(), F.lit(NO_DATA))
         .when(unparsed, F.lit(BAD_PERIOD))
         .when(records.isNull(), F.lit(NO_DATA))
         .when(F.exists(records, lambda r: ~is_strict_date(r["period"])), F.lit(BAD_PERIOD))
@@ -102,11 +101,10 @@ def decode_records(landings: DataFrame) -> DataFrame:
     element that is not an object, say) is read through a variant parse,
     which only such bodies reach, so it still gives one row per element.
     """
-    parsed = spread(landings).select("payload_id", "body", _parsed(F.col("body")).alias("_json"))
-    as_variants = F.try_variant_get(F.try_parse_json(F.col("body")), "$.response.data", "array<variant>")
-    loose = F.transform(as_variants, lambda v: F.struct(
+    parsed = landings.select("payload_id", "body", _parsed(F.col("body"), BODY_SCHEMA).alias("_json"))
+    loose = F.transform(_any_data(F.col("body")), lambda v: F.struct(
         *[F.try_variant_get(v, f"$['{src}']", "string").alias(src) for src, _ in RECORD_FIELDS]))
-    records = F.when(F.col("_json._unparsed").isNull(), F.col("_json.response.data")).otherwise(loose)
+    records = F.when(F.col("_json").isNotNull(), F.col("_json.response.data")).otherwise(loose)
     exploded = parsed.select("payload_id", F.explode(records).alias("r"))
     return exploded.select("payload_id", *[F.col("r")[src].alias(dst) for src, dst in RECORD_FIELDS])
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridledger.sources.listing import glob_names
+
 FILE_SCHEMA = T.StructType([
     T.StructField("period", T.DateType()),
     T.StructField("value", T.DoubleType()),
@@ -54,7 +56,9 @@ def read_series(spark: SparkSession, root: str, kind: str) -> DataFrame:
            .option("recursiveFileLookup", True)
            .option("pathGlobFilter", "*.csv")
            .csv(f"{root.rstrip('/')}/{kind}"))
-    location = F.regexp_extract(F.col("_metadata.file_path"), rf"/{kind}/(.+)$", 1)
+    # Folders above the root may be named like the kind, too.
+    above = sum(folder.split("/").count(kind) for folder in glob_names(spark, root.rstrip("/"))[:1])
+    location = F.regexp_extract(F.col("_metadata.file_path"), rf"^(?:.*?/{kind}(?=/)){{{above + 1}}}/(.+)$", 1)
     first = F.split(location, "/").getItem(0)
     name = F.when(location.contains("/"), first).otherwise(F.regexp_replace(first, r"\.csv$", ""))
     name = _percent_decode(name)

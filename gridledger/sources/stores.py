@@ -69,10 +69,15 @@ class SnapshotStore:
             return self.spark.createDataFrame([], self.schema)
         return reduce(DataFrame.unionByName, parts)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions of the snapshot dates present in ``rows``."""
+    def write(self, rows: DataFrame, days: list[dt.date]) -> None:
+        """Replace the snapshots of ``days`` by their ``rows``; a day without rows becomes an empty snapshot."""
         _overwrite_partitions(rows.select(*SNAPSHOT_COLUMNS).hint("rebalance", "snapshot_date"), self.path,
                               "snapshot_date")
+        filled = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
+        columns = [name for name in SNAPSHOT_COLUMNS if name != "snapshot_date"]
+        for day in sorted(set(days) - filled):
+            empty = self.spark.createDataFrame([], self.schema).select(*columns)
+            empty.write.mode("overwrite").parquet(f"{self.path}/snapshot_date={day.isoformat()}")
 
     def _base_dates(self, before: dt.date | None = None) -> DataFrame | None:
         if self.base is None:

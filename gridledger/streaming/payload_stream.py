@@ -81,7 +81,7 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
         rows = (typed.where(F.col("period").between(F.date_sub("run_date", 2), F.col("run_date")))
                 .withColumn("snapshot_date", F.col("run_date"))
                 .select(*SNAPSHOT_COLUMNS))
-        warehouse.snapshots.write(rows)
+        warehouse.snapshots.write(rows, accepted)
 
         pairs = neighbour_pairs(spark, warehouse.snapshots.dates(), accepted)
         if pairs is not None:
