@@ -45,6 +45,21 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()]
 
 
+def word_and_stop(chunk: bytes) -> tuple[bytes, ...]:
+    """An ASCII word apart from the full stop or comma behind it; any other chunk as it is."""
+    return (chunk[:-1], chunk[-1:]) if chunk[-1:] in (b".", b",") and chunk[:-1].isalpha() else (chunk,)
+
+
+def planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones, and so on, which compresses small numbers well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 def fold(key: str | object, folds: int):
     """The fold of a row: crc32 of its id as text, modulo ``folds`` (null ids fall into fold 0)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))

@@ -12,6 +12,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from gridledger.llm.bpe import tokenizer_path
-from gridledger.llm.texts import as_bytes, documents, with_range
+from gridledger.llm.texts import as_bytes, documents, with_range, word_and_stop
 from gridledger.llm.training import fit_in_task, labelled_sample
 from gridledger.session import new_run_dir
 
@@ -49,12 +50,16 @@ class ChunkIds:
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian 32-bit integers, closed by the end id."""
-        chunks = text.split()
+        # The tokenizer lowers capitals itself; only its special tokens tell them apart.
+        chunks = (text if b"<|" in text else text.lower()).split()
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known]
+        unknown = {chunk: word_and_stop(chunk) for chunk in dict.fromkeys(chunks) if chunk not in self.known}
+        new = [word for word in dict.fromkeys(chain.from_iterable(unknown.values())) if word not in self.known]
         for chunk, found in zip(new, self.tokenizer.encode_batch_fast([chunk.decode() for chunk in new], add_special_tokens=False)):
             self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        for chunk, parts in unknown.items():
+            self.known[chunk] = b"".join(map(self.known.__getitem__, parts))
         return b"".join([*map(self.known.__getitem__, chunks), END.to_bytes(4, "little")])
 
 
