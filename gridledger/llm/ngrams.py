@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm.passages import chunks
-from gridledger.llm.texts import WORDS, documents, fold, mix, settled
+from gridledger.llm.texts import WORDS, documents, fold, from_planes, mix, planes, settled
 from gridledger.session import new_run_dir
 
 VOCABULARY = 65_000
@@ -77,8 +77,8 @@ def deal_events(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, bucke
             some = order[edges[number]:edges[number + 1]]
             yield pa.RecordBatch.from_pydict({
                 "bucket": pa.array([number], pa.int32()), "docs": pa.array([ids.tobytes()], pa.binary()),
-                "keys": pa.array([np.diff(keys[some], prepend=np.uint64(0)).tobytes()], pa.binary()),
-                "owners": pa.array([owners[some].tobytes()], pa.binary())})
+                "keys": pa.array([planes(np.diff(keys[some], prepend=np.uint64(0)))], pa.binary()),
+                "owners": pa.array([planes(owners[some])], pa.binary())})
 
 
 def events(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
@@ -87,8 +87,8 @@ def events(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarr
     for batch in batches:
         for row in batch.to_pylist():
             number = row["bucket"]
-            keys.append(np.cumsum(np.frombuffer(row["keys"], np.uint64), dtype=np.uint64))
-            docs.append(np.frombuffer(row["docs"], np.int64)[np.frombuffer(row["owners"], np.int32)])
+            keys.append(np.cumsum(from_planes(row["keys"], np.uint64), dtype=np.uint64))
+            docs.append(np.frombuffer(row["docs"], np.int64)[from_planes(row["owners"], np.int32)])
     if not keys:
         return None
     docs = np.concatenate(docs)
