@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from gridledger.llm.texts import as_bytes, documents
+from gridledger.llm.texts import as_bytes, documents, word_and_stop
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -150,8 +150,9 @@ class WordBpe:
 
     def split(self, chunk: bytes) -> list[str]:
         """Words (in lower case) and special tokens of a chunk free of ASCII white space."""
-        if chunk.isalpha():
-            return [chunk.decode().lower()]
+        parts = word_and_stop(chunk)
+        if parts[0].isalpha():
+            return [part.decode().lower() for part in parts]
         found = []
         for part in self.specials.split(chunk.decode()) if b"<|" in chunk else [chunk.decode()]:
             if part in self.special:
@@ -171,7 +172,8 @@ class WordBpe:
             self.known[chunk] = b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: bytes) -> np.ndarray:
-        chunks = text.split()
+        # Words are spelled in small letters anyway; only special tokens tell capitals apart.
+        chunks = (text if b"<|" in text else text.lower()).split()
         if len(self.known) > self.remembered:
             self.forget()
         self.learn([chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known])
