@@ -27,7 +27,7 @@ from gridledger.session import new_run_dir
 
 VOCABULARY = 65_000
 DISCOUNTED = 5
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 16_000_000
 RARE = np.uint64(1 << 63)
 SHIFT = np.uint64(20)
 MASK = np.uint64((1 << 20) - 1)
@@ -203,8 +203,11 @@ def sums(found: dict[int, np.ndarray]) -> pa.RecordBatch:
         "total": pa.array(np.concatenate([found[kind][at] for kind, at in places.items()]), pa.float64())})
 
 
-def score_events(batches: Iterator[pa.RecordBatch], model: Backoff) -> Iterator[pa.RecordBatch]:
-    """Sums per document of one bucket's events: tokens, known tokens, and both log probabilities."""
+def score_events(batches: Iterator[pa.RecordBatch], model: Backoff, parts: int) -> Iterator[pa.RecordBatch]:
+    """Sums per document of one bucket's events: tokens, known tokens, and both log probabilities.
+
+    They are packed into a row for each part of the documents, for ``add_up`` to gather.
+    """
     found = events(batches)
     if not found:
         return
@@ -218,8 +221,21 @@ def score_events(batches: Iterator[pa.RecordBatch], model: Backoff) -> Iterator[
     base = np.where(in_class, 0, np.log10(seen + 0.5) - scale)
     ids, owner = np.unique(docs >> 1, return_inverse=True)
     columns = {"n_tokens": ~rare, "n_known": ~in_class & (seen > 0), "base_score": base, "score": score}
-    yield pa.RecordBatch.from_pydict({"doc_id": ids} | {
-        name: np.bincount(owner, weights=values[group]) for name, values in columns.items()})
+    found = np.column_stack([ids, *(np.bincount(owner, weights=values[group]).view(np.int64) for values in columns.values())])
+    part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    numbers, first = np.unique(part[order], return_index=True)
+    packed = [np.ascontiguousarray(rows.T).tobytes() for rows in np.split(found[order], first[1:])]
+    yield pa.RecordBatch.from_pydict({"part": numbers, "sums": pa.array(packed, pa.binary())})
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """One row per document of a part, with its sums over all buckets."""
+    found = np.concatenate([np.frombuffer(row, np.int64).reshape(5, -1) for row in table.column("sums").to_pylist()], axis=1)
+    ids, owner = np.unique(found[0], return_inverse=True)
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    return pa.table({"doc_id": ids} | {
+        name: np.bincount(owner, weights=values.view(np.float64)) for name, values in zip(names, found[1:])})
 
 
 def corpus_scores(texts: DataFrame, training: object, path: str, vocabulary_size: int = VOCABULARY) -> tuple[DataFrame, Backoff]:
@@ -239,10 +255,9 @@ def corpus_scores(texts: DataFrame, training: object, path: str, vocabulary_size
     dealt = settled(dealt.repartitionById(buckets, F.col("bucket")))
     dealt.mapInArrow(count_events, TABLE).write.parquet(path)
     model = fit_backoff(texts.sparkSession.read.schema(TABLE).parquet(path), len(vocabulary) + 2)
-    parts = dealt.mapInArrow(lambda batches: score_events(batches, model),
-                             "doc_id long, n_tokens double, n_known double, base_score double, score double")
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    return parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in names]), model
+    sums = dealt.mapInArrow(lambda batches: score_events(batches, model, 4 * buckets), "part int, sums binary")
+    return sums.groupBy("part").applyInArrow(
+        add_up, "doc_id long, n_tokens double, n_known double, base_score double, score double"), model
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
