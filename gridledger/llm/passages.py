@@ -13,11 +13,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from gridledger.llm.texts import WORDS, as_bytes, documents, sequences
+from gridledger.llm.texts import WORDS, as_bytes, documents, mix, sequences
 
 WINDOW = 13
 SEED = 4
@@ -114,8 +115,8 @@ def packed(bucket: int, settled: bool, runs: np.ndarray, docs: np.ndarray, place
 PACKED = "bucket int, settled boolean, hashes binary, docs binary, counts binary, places binary"
 
 
-def match_windows(table: pa.Table, window: int) -> pa.Table:
-    """The spans of one bucket's windows that a document with a smaller id has too."""
+def match_windows(table: pa.Table, window: int, parts: int) -> pa.Table:
+    """The spans of one bucket's windows that a document with a smaller id has too, in a row for each part of the documents."""
     hashes, docs, places, done = [], [], [], []
     for row in table.to_pylist():
         ids = np.repeat(np.cumsum(np.frombuffer(row["docs"], np.int64)), np.frombuffer(row["counts"], np.int32))
@@ -135,7 +136,24 @@ def match_windows(table: pa.Table, window: int) -> pa.Table:
         np.minimum.at(smallest, group, ids)
         later = smallest[group] < ids
         done.append(per_document(ids[later], at[later], window))
-    return pa.Table.from_batches(done)
+    found = pa.Table.from_batches(done)
+    part = (mix(found.column("doc_id").to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    numbers, first = np.unique(part[order], return_index=True)
+    offsets = pa.array(np.append(first, len(part)), pa.int32())
+    docs, spans = (pa.concat_arrays(found.column(name).chunks).take(pa.array(order)) for name in ("doc_id", "spans"))
+    return pa.table({"part": numbers, "docs": pa.ListArray.from_arrays(offsets, docs), "spans": pa.ListArray.from_arrays(offsets, spans)})
+
+
+def gather_spans(table: pa.Table) -> pa.Table:
+    """One row per document of a part, with its spans from all buckets."""
+    docs, spans = (pa.concat_arrays([chunk.flatten() for chunk in table.column(name).chunks]) for name in ("docs", "spans"))
+    order = np.argsort(docs.to_numpy(), kind="stable")
+    spans = spans.take(pa.array(order))
+    ends = np.append(0, np.cumsum(pc.list_value_length(spans).to_numpy(zero_copy_only=False)))
+    owners, first = np.unique(docs.to_numpy()[order], return_index=True)
+    offsets = pa.array(ends[np.append(first, len(docs))], pa.int32())
+    return pa.table({"doc_id": owners, "spans": pa.ListArray.from_arrays(offsets, spans.flatten())})
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -144,8 +162,9 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
     dealt = known.mapInArrow(lambda batches: deal_windows(batches, buckets, window), PACKED)
-    spans = dealt.groupBy("bucket").applyInArrow(lambda table: match_windows(table, window), "doc_id long, spans array<int>")
-    return spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = dealt.groupBy("bucket").applyInArrow(
+        lambda table: match_windows(table, window, buckets), "part int, docs array<long>, spans array<array<int>>")
+    return spans.groupBy("part").applyInArrow(gather_spans, "doc_id long, spans array<int>")
 
 
 def keep_words(text: bytes, spans: list[int] | None) -> tuple[int, int, bytes]:
