@@ -28,6 +28,7 @@ from gridledger.session import new_run_dir
 VOCABULARY = 65_000
 DISCOUNTED = 5
 BUCKET_BYTES = 16_000_000
+CHUNK_BYTES = 5_000_000
 RARE = np.uint64(1 << 63)
 SHIFT = np.uint64(20)
 MASK = np.uint64((1 << 20) - 1)
@@ -51,7 +52,7 @@ def frequent_words(texts: DataFrame, size: int) -> np.ndarray:
 def deal_events(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """The events of all texts (ids are doubled, odd for training texts), packed by bucket in the order of their keys."""
     size = len(vocabulary)
-    for ids, texts in chunks(batches):
+    for ids, texts in chunks(batches, CHUNK_BYTES):
         words = [text.lower().split() for text in texts]
         sizes = np.array([len(found) + 1 for found in words])
         hashes = np.zeros(sizes.sum(), np.uint64)
