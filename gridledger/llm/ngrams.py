@@ -32,6 +32,8 @@ CHUNK_BYTES = 5_000_000
 RARE = np.uint64(1 << 63)
 SHIFT = np.uint64(20)
 MASK = np.uint64((1 << 20) - 1)
+UNIT = 2.0 ** -28  # log probabilities are added up in whole units, which pack better than floating point
+SUMS = {"n_tokens": 1.0, "n_known": 1.0, "base_score": -UNIT, "score": -UNIT}  # what is added up per document, and its unit
 TABLE = "bucket int, histories array<int>, words array<int>, counts array<long>, rare_types long, rare_tokens long"
 
 
@@ -76,10 +78,12 @@ def deal_events(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, bucke
         edges = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
         for number in np.flatnonzero(np.diff(edges)):
             some = order[edges[number]:edges[number + 1]]
+            present, owned = np.unique(owners[some], return_inverse=True)
             yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array([number], pa.int32()), "docs": pa.array([ids.tobytes()], pa.binary()),
+                "bucket": pa.array([number], pa.int32()),
+                "docs": pa.array([planes(np.diff(ids[present], prepend=0))], pa.binary()),
                 "keys": pa.array([planes(np.diff(keys[some], prepend=np.uint64(0)))], pa.binary()),
-                "owners": pa.array([planes(owners[some])], pa.binary())})
+                "owners": pa.array([planes(owned.astype(np.int32))], pa.binary())})
 
 
 def events(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
@@ -89,7 +93,7 @@ def events(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarr
         for row in batch.to_pylist():
             number = row["bucket"]
             keys.append(np.cumsum(from_planes(row["keys"], np.uint64), dtype=np.uint64))
-            docs.append(np.frombuffer(row["docs"], np.int64)[from_planes(row["owners"], np.int32)])
+            docs.append(np.cumsum(from_planes(row["docs"], np.int64))[from_planes(row["owners"], np.int32)])
     if not keys:
         return None
     docs = np.concatenate(docs)
@@ -204,6 +208,18 @@ def sums(found: dict[int, np.ndarray]) -> pa.RecordBatch:
         "total": pa.array(np.concatenate([found[kind][at] for kind, at in places.items()]), pa.float64())})
 
 
+def pack(rows: np.ndarray) -> bytes:
+    """The columns of a table of integers one after another, the first one as steps."""
+    return planes(np.concatenate([np.diff(rows[:, 0], prepend=0), rows[:, 1:].T.ravel()]))
+
+
+def unpack(data: bytes, columns: int) -> np.ndarray:
+    """What ``pack`` packed, with a row for each column."""
+    found = from_planes(data, np.int64).reshape(columns, -1)
+    found[0] = np.cumsum(found[0])
+    return found
+
+
 def score_events(batches: Iterator[pa.RecordBatch], model: Backoff, parts: int) -> Iterator[pa.RecordBatch]:
     """Sums per document of one bucket's events: tokens, known tokens, and both log probabilities.
 
@@ -221,22 +237,21 @@ def score_events(batches: Iterator[pa.RecordBatch], model: Backoff, parts: int)
     scale = np.log10(model.words.sum() + 0.5 * (model.types + 1))
     base = np.where(in_class, 0, np.log10(seen + 0.5) - scale)
     ids, owner = np.unique(docs >> 1, return_inverse=True)
-    columns = {"n_tokens": ~rare, "n_known": ~in_class & (seen > 0), "base_score": base, "score": score}
-    found = np.column_stack([ids, *(np.bincount(owner, weights=values[group]).view(np.int64) for values in columns.values())])
+    columns = [~rare, ~in_class & (seen > 0), base / -UNIT, score / -UNIT]  # as in SUMS
+    found = np.column_stack([ids, *(np.rint(np.bincount(owner, weights=values[group])).astype(np.int64) for values in columns)])
     part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     numbers, first = np.unique(part[order], return_index=True)
-    packed = [np.ascontiguousarray(rows.T).tobytes() for rows in np.split(found[order], first[1:])]
+    packed = [pack(rows) for rows in np.split(found[order], first[1:])]
     yield pa.RecordBatch.from_pydict({"part": numbers, "sums": pa.array(packed, pa.binary())})
 
 
 def add_up(table: pa.Table) -> pa.Table:
     """One row per document of a part, with its sums over all buckets."""
-    found = np.concatenate([np.frombuffer(row, np.int64).reshape(5, -1) for row in table.column("sums").to_pylist()], axis=1)
+    found = np.concatenate([unpack(row, 1 + len(SUMS)) for row in table.column("sums").to_pylist()], axis=1)
     ids, owner = np.unique(found[0], return_inverse=True)
-    names = ["n_tokens", "n_known", "base_score", "score"]
     return pa.table({"doc_id": ids} | {
-        name: np.bincount(owner, weights=values.view(np.float64)) for name, values in zip(names, found[1:])})
+        name: np.bincount(owner, weights=values) * unit for (name, unit), values in zip(SUMS.items(), found[1:])})
 
 
 def corpus_scores(texts: DataFrame, training: object, path: str, vocabulary_size: int = VOCABULARY) -> tuple[DataFrame, Backoff]:
