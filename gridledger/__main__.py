@@ -18,7 +18,7 @@ from gridledger.plans import cleaning, dashboard, ingest
 from gridledger.session import build_session
 from gridledger.sources.tables import read_table
 from gridledger.sources.warehouse import Warehouse
-from gridledger.streaming.payload_stream import stream_daily_runs
+from gridledger.streaming.payload_stream import current_series, stream_daily_runs
 from gridledger.streaming.snapshot_stream import incremental_ingest
 
 
@@ -84,6 +84,7 @@ def main(argv: list[str] | None = None) -> None:
         checkpoint = f"{warehouse.root}/_checkpoint_{args.kind}"
         if args.kind == "pages":
             stream_daily_runs(warehouse, args.landing, checkpoint)
+            current_series(warehouse).write.mode("overwrite").partitionBy("series").parquet(f"{warehouse.root}/current_series")
         else:
             incremental_ingest(warehouse, args.landing, checkpoint)
     elif args.job == "clean":

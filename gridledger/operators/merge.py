@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rank of rows without a version (adopted from an unversioned table).
-_OLDEST = "0001-01-01"
+OLDEST = "0001-01-01"
 
 
 def merge_versions(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -25,7 +25,7 @@ def merge_versions(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     tagged = (stored.select(key, "period", "value", "version", F.lit(0).alias("_from_batch"))
               .unionByName(batch.select(key, "period", "value", "version", F.lit(1).alias("_from_batch"))))
-    rank = F.struct(F.coalesce(F.col("version"), F.lit(_OLDEST).cast("date")), F.col("_from_batch"))
+    rank = F.struct(F.coalesce(F.col("version"), F.lit(OLDEST).cast("date")), F.col("_from_batch"))
     best = F.max_by(F.struct("value", "version"), rank)
     return (tagged.groupBy(key, "period")
             .agg(best.alias("_best"))

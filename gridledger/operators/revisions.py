@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from gridledger.operators.observations import CONFIRMED_DEMAND
 from gridledger.schemas import OBSERVATION_KEY
 
+COPIES = 65_536  # rows made from one array
+
 
 def line_counts(rows: DataFrame) -> DataFrame:
     """Distinct (snapshot_date, key, value) lines with how often each occurs.
@@ -74,8 +76,13 @@ def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def expand_pairs(changed: DataFrame) -> DataFrame:
-    """One row per revision pair, in the published revision-log layout."""
-    return (changed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("pairs").cast("int"))))
+    """One row per revision pair, in the published revision-log layout.
+
+    Copies are made in blocks, so that no row ever holds an array as long as a large multiplicity.
+    """
+    left = F.col("pairs") - F.col("_block") * COPIES
+    return (changed.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("pairs") - 1) / COPIES))))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(left, F.lit(COPIES)).cast("int"))))
             .select("revision_date", *OBSERVATION_KEY, "value_old", "value_new"))
 
 

@@ -15,7 +15,7 @@ from gridledger.session import new_run_dir
 from gridledger.sources.listing import glob_names
 from gridledger.sources.tables import read_table, table_path
 from gridledger.sources.warehouse import Warehouse
-from gridledger.streaming.payload_stream import stream_daily_runs
+from gridledger.streaming.payload_stream import current_series, quarantined_pages, stream_daily_runs
 from gridledger.streaming.snapshot_stream import incremental_ingest as ingest_snapshot_files
 from gridledger.streaming.snapshot_stream import revision_log_stream
 
@@ -54,7 +54,16 @@ def stream_daily_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
                                respondent_base=read_table(spark, tables_dir, "respondent_series"))
     source, pattern = landed_files(spark, tables_dir, "api_payloads")
     stream_daily_runs(warehouse, source, f"{root}/_checkpoint", file_glob=pattern)
-    return warehouse.series_long()
+    return current_series(warehouse)
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages without a valid landing after streaming the landings of a time with many outages."""
+    root = new_run_dir(spark, "quarantine-stream")
+    warehouse = Warehouse.open(spark, root)
+    source, pattern = landed_files(spark, tables_dir, "outage_payloads")
+    stream_daily_runs(warehouse, source, f"{root}/_checkpoint", file_glob=pattern)
+    return quarantined_pages(warehouse)
 
 
 # ---------------------------------------------------------------- result SQL
@@ -114,3 +123,9 @@ UNION ALL
 SELECT series, key, period, value FROM stored s
 WHERE NOT EXISTS (SELECT 1 FROM totals t WHERE t.series = s.series AND t.key = s.key AND t.period = s.period)
 """
+
+STREAM_QUARANTINE_SQL = PAYLOAD_CTES.replace("api_payloads", "outage_payloads") + """
+SELECT run_date, request_start, request_end, request_offset, count(*) AS landings,
+       max(landed_at) AS last_landed_at, arg_max(reason, (landed_at, payload_id)) AS reason
+FROM checked GROUP BY ALL HAVING count(*) = count(reason)
+"""

@@ -27,7 +27,9 @@ from gridledger.sources.listing import date_partitions, remove_own_folder
 def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -79,6 +81,16 @@ class SnapshotStore:
             empty = self.spark.createDataFrame([], self.schema).select(*columns)
             empty.write.mode("overwrite").parquet(f"{self.path}/snapshot_date={day.isoformat()}")
 
+    def restore(self, days: list[dt.date]) -> None:
+        """Give ``days`` back their adopted snapshots; a day without one is left empty."""
+        base = self.base if self.base is not None else self.spark.createDataFrame([], self.schema)
+        self.write(base.where(F.col("snapshot_date").isin(days)), days)
+
+    def base_dates(self) -> list[dt.date]:
+        """Dates of the adopted snapshots."""
+        base = self._base_dates()
+        return sorted(r[0] for r in base.distinct().collect()) if base is not None else []
+
     def _base_dates(self, before: dt.date | None = None) -> DataFrame | None:
         if self.base is None:
             return None
@@ -87,11 +99,7 @@ class SnapshotStore:
 
     def dates(self) -> list[dt.date]:
         """All snapshot dates held: own ones from the folder names, adopted ones by one aggregate."""
-        found = set(self.written_dates())
-        base = self._base_dates()
-        if base is not None:
-            found.update(r[0] for r in base.distinct().collect())
-        return sorted(found)
+        return sorted({*self.written_dates(), *self.base_dates()})
 
     def latest_before(self, as_of: dt.date) -> dt.date | None:
         """The newest snapshot date strictly before ``as_of`` (one scalar)."""

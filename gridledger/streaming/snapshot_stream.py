@@ -24,6 +24,7 @@ after the last committed batch, reading no file twice and skipping none.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,24 +100,31 @@ def incremental_ingest(warehouse: Warehouse, source: str, checkpoint: str, file_
         whole = parts
         if landed.split_dates(changed):
             whole = parts.groupBy("series", "key", "period", "snapshot_date").agg(F.sum("value").alias("value"))
-        warehouse.upsert_totals(warehouse.stage(latest_of(whole), f"stream-totals-{batch_id}"))
-        warehouse.clear_staging()
+        try:
+            warehouse.upsert_totals(warehouse.stage(latest_of(whole), f"stream-totals-{batch_id}"))
+        finally:
+            warehouse.clear_staging()
 
     run_available(snapshot_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
 
 
 # ---------------------------------------------------------------- revision logs
 
-def neighbour_pairs(spark: SparkSession, dates: list[dt.date], changed: list[dt.date]) -> DataFrame | None:
-    """``(revision_date, previous_date)`` for the changed dates and the date after each."""
+def neighbour_pairs(spark: SparkSession, dates: list[dt.date], changed: list[dt.date]) -> DataFrame:
+    """``(revision_date, previous_date)`` for the changed dates and the date after each.
+
+    A date without an earlier one, or one that no longer has a snapshot, has a null previous date:
+    its log is empty.
+    """
     ordered = sorted(set(dates))
-    affected = set()
+    affected = set(changed)
     for day in changed:
-        i = ordered.index(day)
-        affected.update(ordered[i:i + 2])
-    pairs = [(d, ordered[ordered.index(d) - 1]) for d in sorted(affected) if ordered.index(d) > 0]
-    if not pairs:
-        return None
+        affected.update(ordered[bisect_right(ordered, day):][:1])
+    pairs = []
+    for day in sorted(affected):
+        place = bisect_left(ordered, day)
+        held = ordered[place:place + 1] == [day]
+        pairs.append((day, ordered[place - 1] if held and place else None))
     return spark.createDataFrame(pairs, "revision_date date, previous_date date")
 
 
@@ -179,9 +187,7 @@ def revision_log_stream(spark: SparkSession, source: str, root: str, checkpoint:
         if not changed:
             return
         pairs = neighbour_pairs(spark, landed.dates(), changed)
-        if pairs is None:
-            return
-        needed = sorted({d for row in pairs.collect() for d in row})
+        needed = sorted({d for row in pairs.collect() for d in row if d})
         counts = landed.read(needed)
         if landed.split_dates(needed):
             counts = (counts.groupBy("snapshot_date", *OBSERVATION_KEY, "value")

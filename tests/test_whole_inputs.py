@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from frames import compare
 from gridledger.functions.parsing import plain_number, strict_date
+from gridledger.operators import revisions
 from gridledger.plans import streams
 from gridledger.plans.ingest import backfill, ingest_day
 from gridledger.schemas import API_PAYLOADS
 from gridledger.sources.payloads import decode_records, parse_landings
 from gridledger.sources.series_files import export_series, read_series
 from gridledger.sources.warehouse import Warehouse
+from gridledger.streaming.payload_stream import current_series, quarantined_runs, stream_daily_runs
 
 DAY = dt.date(2026, 1, 5)
 
@@ -82,3 +84,39 @@ def test_keys_are_read_below_a_folder_named_like_the_series(spark, scratch):
     root = f"{scratch}/respondent/files"
     export_series(rows, root, "respondent")
     assert {(r.key, r.value) for r in read_series(spark, root, "respondent").collect()} == {("AAAAA", 1.0), ("respondent", 2.0)}
+
+
+def test_payload_stream_takes_back_what_later_landings_change(spark, scratch):
+    # Made-up landings: a run of one page and the run before it, then changes to the later run, one file each.
+    warehouse, landing = Warehouse.open(spark, f"{scratch}/warehouse"), f"{scratch}/landing"
+    before = DAY - dt.timedelta(1)
+
+    def land(*landings):
+        for rows in landings:
+            rows.coalesce(1).write.mode("append").parquet(landing)
+        log = stream_daily_runs(warehouse, landing, f"{scratch}/checkpoint")
+        values = {(r.key, r.value) for r in current_series(warehouse).where("series = 'respondent'").collect()}
+        return values, sorted((r.respondent, r.value_new) for r in log.current().collect())
+
+    def page(number, body, offset=0):
+        return (_landings(spark, [body]).withColumn("payload_id", F.lit(number).cast("long"))
+                .withColumn("landed_at", F.expr(f"landed_at + INTERVAL {number} HOURS"))
+                .withColumn("request_offset", F.lit(offset)))
+
+    earlier = _landings(spark, [_body({"AAAAA": 1}, before)], start=before - dt.timedelta(2), end=before, run=before)
+    same_day = _body({"AAAAA": 2, "BBBBB": 3}, before)
+    assert land(earlier, page(2, same_day)) == ({("AAAAA", 2), ("BBBBB", 3)}, [("AAAAA", 2)])
+    assert land(page(3, _body({"AAAAA": 4}, before))) == ({("AAAAA", 4)}, [("AAAAA", 4)])
+    assert land(page(4, "{", offset=5000)) == ({("AAAAA", 1)}, [])
+    assert [r.run_date for r in quarantined_runs(spark, warehouse).collect()] == [DAY]
+    assert land(page(5, _body({}), offset=5000)) == ({("AAAAA", 4)}, [("AAAAA", 4)])
+    assert land(page(6, _body({}))) == ({("AAAAA", 1)}, [])
+
+
+@pytest.mark.parametrize("count", [1, 3, 4, 7])
+def test_repeated_revisions_are_copied_in_blocks(spark, monkeypatch, count):
+    monkeypatch.setattr(revisions, "COPIES", 3)
+    changed = spark.createDataFrame([(DAY, DAY, "AAAAA", None, "D", 1.0, 2.0, count)],
+                                    "revision_date date, period date, respondent string, timezone string, type string, "
+                                    "value_old double, value_new double, pairs long")
+    assert revisions.expand_pairs(changed).count() == count
