@@ -51,7 +51,7 @@ class PairVerdicts(dict):
 class WordBpe:
     """A tokenizer file of the byte-level BPE kind whose words end with a suffix."""
 
-    def __init__(self, definition: bytes, remembered: int = 500_000):
+    def __init__(self, definition: bytes, remembered: int = 250_000):
         spec = json.loads(definition)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
@@ -71,8 +71,8 @@ class WordBpe:
         self.remembered = remembered
 
     def forget(self) -> None:
-        """Empty the stores of known chunks and words, but for the special tokens."""
-        self.known.clear()
+        """Start new stores of chunks and words; chunks of the last store that come again move to the new one."""
+        self.known, self.earlier = {}, self.known
         self.words = {token: np.array([number], np.int32).tobytes() for token, number in self.special.items()}
 
     def symbols(self, token: str) -> list[str]:
@@ -176,7 +176,9 @@ class WordBpe:
         chunks = (text if b"<|" in text else text.lower()).split()
         if len(self.known) > self.remembered:
             self.forget()
-        self.learn([chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known])
+        new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known]
+        self.known.update((chunk, self.earlier[chunk]) for chunk in new if chunk in self.earlier)
+        self.learn([chunk for chunk in new if chunk not in self.known])
         return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
@@ -215,7 +217,8 @@ class BpeCodec:
         @arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
             tokenizer = loaded(definition.value)
-            return pa.array((tokenizer.decode(row.as_py() or []) for row in ids), pa.string())
+            rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [] for row in ids)
+            return pa.array(map(tokenizer.decode, rows), pa.string())
 
         self._encode, self._decode = encode, decode
 
