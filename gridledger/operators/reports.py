@@ -117,13 +117,14 @@ def market_share(series: DataFrame, key: str, n: int = TOP_N, others: str = OTHE
 
 
 def pivot_by_key(series: DataFrame, key: str) -> DataFrame:
-    """Date by key matrix of daily sums; absent cells stay NULL.
+    """Date by key matrix of daily sums, ordered by date: ``period`` and ``values``, a map from key to sum.
 
-    The column list comes from the distinct keys (one small aggregate), passed
-    to ``pivot`` so Spark does not have to discover it separately.
+    Keys without a value on a day are absent from its map, and so are null keys.  However many keys
+    there are, the table keeps two columns and no key list passes through the driver.
     """
-    keys = sorted(row[0] for row in series.select(key).distinct().collect())
-    return series.groupBy("period").pivot(key, keys).agg(F.sum("value")).orderBy("period")
+    sums = series.where(F.col(key).isNotNull()).groupBy("period", key).agg(F.sum("value").alias("value"))
+    cells = F.array_sort(F.collect_list(F.struct(key, "value")))
+    return sums.groupBy("period").agg(F.map_from_entries(cells).alias("values")).orderBy("period")
 
 
 def bounds(series: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
                         *[F.col(c).alias(f"{c}_old") for c in OBSERVATION_KEY],
                         F.col("value").alias("value_old"), F.col("lines").alias("lines_old"))
     condition = [new["previous_date"] == old["previous_date"]]
-    condition += [new[c].eqNullSafe(old[f"{c}_old"]) for c in OBSERVATION_KEY]
+    condition += [new[c].eqNullSafe(old[f"{c}_old"]) if c == "timezone" else new[c] == old[f"{c}_old"]
+                  for c in OBSERVATION_KEY]
     # Both sides grow with the snapshots, so neither may be broadcast on a size estimate:
     # a sort-merge join, whose skewed partitions adaptive execution splits.
     joined = new.join(old.hint("merge"), condition, "inner").where(F.col("value_old") != F.col("value_new"))

@@ -48,6 +48,7 @@ TIMEZONE_SERIES = T.StructType([
 
 TABLES = {
     "api_payloads": API_PAYLOADS,
+    "outage_payloads": API_PAYLOADS,
     "raw_snapshots": RAW_SNAPSHOTS,
     "respondent_series": RESPONDENT_SERIES,
     "timezone_series": TIMEZONE_SERIES,

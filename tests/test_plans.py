@@ -71,6 +71,17 @@ def test_validity_filters_stay_above_the_parse(spark, data_root, query):
     assert not any("from_json" in line or "parse_json" in line.lower() for line in conditions), conditions
 
 
+@pytest.mark.parametrize("query", [ingest.typed_observations, ingest.backfill_totals, ingest.run_totals_query])
+def test_landing_queries_parse_once_and_never_shuffle_records(spark, data_root, query):
+    result = query(spark, os.path.join(data_root, "sf0.001"))
+    result.write.format("noop").mode("overwrite").save()
+    text = _formatted(result)
+    assert "from_json" not in text  # the parsed pages are read back
+    exchanges = [sec for sec in re.split(r"\n(?=\(\d+\) )", text) if re.match(r"\(\d+\) (Shuffle|Broadcast)?Exchange", sec)]
+    assert exchanges
+    assert not any("records" in sec for sec in exchanges), exchanges
+
+
 def test_staged_landings_keep_records_without_a_shuffle(spark, data_root, tmp_path):
     from gridledger.plans.ingest import history_landings, stage_parsed
     from gridledger.sources.payloads import latest_valid_landings

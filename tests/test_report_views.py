@@ -15,10 +15,7 @@ def _tables(data_root, folder="sf0.01"):
 def test_pivot_equals_long_form_sums(spark, data_root):
     tables = _tables(data_root)
     wide = dashboard.pivot_by_respondent(spark, tables)
-    keys = [c for c in wide.columns if c != "period"]
-    stacked = wide.select("period", F.inline(F.array(*[
-        F.struct(F.lit(k).alias("respondent"), F.col(f"`{k}`").alias("value")) for k in keys])))
-    long = stacked.where(F.col("value").isNotNull()).toPandas()
+    long = wide.select("period", F.explode("values").alias("respondent", "value")).toPandas()
     expected = duckdb_result(tables, """
         SELECT period, respondent, sum(value) AS value FROM respondent_series
         WHERE period BETWEEN DATE '2024-02-01' AND DATE '2025-01-31' GROUP BY ALL""")
