@@ -1,13 +1,14 @@
-"""A Katz backoff language model over words, trained on and applied to a whole corpus.
+"""A Katz backoff language model over word pairs, trained on and applied to a whole corpus.
 
-The frequent words form a vocabulary of bounded size; all others share one class, inside which each has
-its own probability.  Pairs of neighbours have Good-Turing discounted probabilities, and the mass
-taken from them goes to unseen pairs by the words' own probabilities, so every distribution sums to one
-over all known words and one unseen word.
+Every word has its own counts.  Pairs of neighbours have Good-Turing discounted probabilities, and the
+mass taken from them goes to unseen pairs by the words' own probabilities, so every distribution sums
+to one over all known words and one unseen word.
 
-Every token is an event: its pair, and its spelling if it is outside of the vocabulary.  Events
-are dealt by their key, so counts and the scores that need them meet in one place, and only sums per
-document leave it.
+Every token is an event: it and the word before it.  Frequent words are written as small numbers, whose
+totals fit into an array; all others are 64-bit codes made of their hashes.  Events are dealt by their pair, or
+by the rarer word in it, so all that follows a rare word meets in one place, and so does its total.
+Only sums per document leave it.  What is missing there, the totals of rare words after other rare
+ones, is joined for the few events that need it.
 """
 
 from __future__ import annotations
@@ -25,20 +26,25 @@ from gridledger.llm.passages import chunks
 from gridledger.llm.texts import WORDS, documents, fold, from_planes, mix, planes, settled
 from gridledger.session import new_run_dir
 
-VOCABULARY = 65_000
+FREQUENT = 65_000
 DISCOUNTED = 5
 BUCKET_BYTES = 16_000_000
 CHUNK_BYTES = 5_000_000
-RARE = np.uint64(1 << 63)
+RARE = np.uint64(1 << 63)  # set in the codes of all words that are not frequent
 SHIFT = np.uint64(20)
-MASK = np.uint64((1 << 20) - 1)
 UNIT = 2.0 ** -28  # log probabilities are added up in whole units, which pack better than floating point
 SUMS = {"n_tokens": 1.0, "n_known": 1.0, "base_score": -UNIT, "score": -UNIT}  # what is added up per document, and its unit
-TABLE = "bucket int, histories array<int>, words array<int>, counts array<long>, rare_types long, rare_tokens long"
+EVENTS = "bucket int, docs binary, histories binary, words binary, times binary, owners binary"
+PAIRS = ("histories", "words", "counts")
+UNSEEN = ("unseen_histories", "unseen_words", "unseen_docs")
+TABLE = ", ".join(["bucket int", *(f"{name} array<long>" for name in PAIRS + UNSEEN)])
 
 
 def frequent_words(texts: DataFrame, size: int) -> np.ndarray:
-    """Hashes of about the ``size`` most frequent words, from the most frequent ones of every chunk."""
+    """Hashes of about ``size`` very frequent words, from the most frequent ones of every chunk.
+
+    They only get short codes; which words are among them changes no count and no score.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in chunks(batches):
@@ -51,100 +57,144 @@ def frequent_words(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def deal_events(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The events of all texts (ids are doubled, odd for training texts), packed by bucket in the order of their keys."""
-    size = len(vocabulary)
+def new_pairs(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where another pair begins among sorted ones."""
+    return np.append(True, (histories[1:] != histories[:-1]) | (words[1:] != words[:-1]))
+
+
+def deal_events(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The events of all texts (ids are doubled, odd for training texts), packed by bucket in the order of their pairs."""
+    size = len(frequent)
     for ids, texts in chunks(batches, CHUNK_BYTES):
-        words = [text.lower().split() for text in texts]
-        sizes = np.array([len(found) + 1 for found in words])
-        hashes = np.zeros(sizes.sum(), np.uint64)
+        found = [text.lower().split() for text in texts]
+        sizes = np.array([len(words) + 1 for words in found])
+        words = np.zeros(sizes.sum(), np.uint64)
         ends = np.cumsum(sizes) - 1
-        inner = np.ones(len(hashes), bool)
+        inner = np.ones(len(words), bool)
         inner[ends] = False
-        hashes[inner] = WORDS.of(list(chain.from_iterable(words)))
-        del words
-        place = np.searchsorted(vocabulary, hashes)
-        known = vocabulary[np.minimum(place, size - 1)] == hashes if size else np.zeros(len(hashes), bool)
-        numbers = np.where(known, place, size)  # other words are one class
-        numbers[ends] = size + 1  # the end of a text, which is also what stands before the next one
-        before = np.append(size + 1, numbers[:-1]).astype(np.uint64)
-        owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-        rare = numbers == size
-        keys = np.concatenate([before << SHIFT | numbers.astype(np.uint64), hashes[rare] | RARE])
-        owners = np.concatenate([owner, owner[rare]])
-        order = np.argsort(keys, kind="stable")
-        bucket = (mix(keys[order]) % np.uint64(buckets)).astype(np.int16)
-        order = order[np.argsort(bucket, kind="stable")]
+        words[inner] = WORDS.of(list(chain.from_iterable(found)))
+        del found
+        if size:
+            place = np.searchsorted(frequent, words)
+            words = np.where(frequent[np.minimum(place, size - 1)] == words, place.astype(np.uint64), words | RARE)
+        else:
+            words |= RARE
+        words[ends] = size  # the end of a text, which is also what stands before the next one
+        before = np.concatenate([np.array([size], np.uint64), words[:-1]])
+        owners = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        met = np.where(before >= RARE, before, np.where(words >= RARE, words, before << SHIFT | words))
+        bucket = (mix(met) % np.uint64(buckets)).astype(np.int16)
+        order = np.lexsort((words, before, bucket))
         edges = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
         for number in np.flatnonzero(np.diff(edges)):
             some = order[edges[number]:edges[number + 1]]
+            first = np.flatnonzero(new_pairs(before[some], words[some]))
             present, owned = np.unique(owners[some], return_inverse=True)
             yield pa.RecordBatch.from_pydict({
                 "bucket": pa.array([number], pa.int32()),
                 "docs": pa.array([planes(np.diff(ids[present], prepend=0))], pa.binary()),
-                "keys": pa.array([planes(np.diff(keys[some], prepend=np.uint64(0)))], pa.binary()),
+                "histories": pa.array([planes(np.diff(before[some[first]], prepend=np.uint64(0)))], pa.binary()),
+                "words": pa.array([planes(words[some[first]])], pa.binary()),
+                "times": pa.array([planes(np.diff(np.append(first, len(some))).astype(np.int32))], pa.binary()),
                 "owners": pa.array([planes(owned.astype(np.int32))], pa.binary())})
 
 
-def events(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-    """One bucket's number, its distinct keys, their counts in training texts, and each event's key and document."""
-    keys, docs, number = [], [], 0
+@dataclass
+class Events:
+    """One bucket's distinct pairs in order, and the pair and document of each event."""
+
+    bucket: int
+    histories: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray  # in training texts
+    pair: np.ndarray
+    docs: np.ndarray
+
+
+def events(batches: Iterator[pa.RecordBatch]) -> Events | None:
+    histories, words, times, docs, number = [], [], [], [], 0
     for batch in batches:
         for row in batch.to_pylist():
             number = row["bucket"]
-            keys.append(np.cumsum(from_planes(row["keys"], np.uint64), dtype=np.uint64))
+            histories.append(np.cumsum(from_planes(row["histories"], np.uint64), dtype=np.uint64))
+            words.append(from_planes(row["words"], np.uint64))
+            times.append(from_planes(row["times"], np.int32))
             docs.append(np.cumsum(from_planes(row["docs"], np.int64))[from_planes(row["owners"], np.int32)])
-    if not keys:
+    if not docs:
         return None
-    docs = np.concatenate(docs)
-    distinct, group = np.unique(np.concatenate(keys), return_inverse=True)
-    return number, distinct, np.bincount(group, weights=docs & 1).astype(np.int64), group, docs
+    histories, words, docs = np.concatenate(histories), np.concatenate(words), np.concatenate(docs)
+    order = np.lexsort((words, histories))
+    histories, words = histories[order], words[order]
+    new = new_pairs(histories, words)
+    pair = np.empty(len(order), np.int32)
+    pair[order] = np.cumsum(new) - 1
+    pair = np.repeat(pair, np.concatenate(times))
+    return Events(number, histories[new], words[new], np.bincount(pair, weights=docs & 1).astype(np.int64), pair, docs)
 
 
 def count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of the count table for each bucket: its pairs seen in training, and the size of the rare class there."""
+    """One row for each bucket: its pairs seen in training, and its events where an unseen word follows a rare one."""
     found = events(batches)
     if found:
-        number, keys, counts, _, _ = found
-        rare = counts[keys >= RARE]
-        seen = (counts > 0) & (keys < RARE)
-        yield pa.RecordBatch.from_pydict({
-            "bucket": pa.array([number], pa.int32()),
-            "histories": pa.array([(keys[seen] >> SHIFT).astype(np.int32)], pa.list_(pa.int32())),
-            "words": pa.array([(keys[seen] & MASK).astype(np.int32)], pa.list_(pa.int32())),
-            "counts": pa.array([counts[seen]], pa.list_(pa.int64())),
-            "rare_types": [int((rare > 0).sum())], "rare_tokens": [int(rare.sum())]})
+        seen = found.counts > 0
+        unseen = np.flatnonzero((~seen & (found.histories >= RARE))[found.pair])
+        pair = found.pair[unseen]
+        columns = [found.histories[seen], found.words[seen], found.counts[seen],
+                   found.histories[pair], found.words[pair], found.docs[unseen] >> 1]
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array([found.bucket], pa.int32())} | {
+            name: pa.array([values.view(np.int64)], pa.list_(pa.int64())) for name, values in zip(PAIRS + UNSEEN, columns)})
+
+
+class RareTotals:
+    """How often each rare word of a bucket occurs in training, which is how often something follows it."""
+
+    def __init__(self, histories: np.ndarray, counts: np.ndarray):
+        self.rare = histories >= RARE
+        self.words, self.place = np.unique(histories[self.rare], return_inverse=True)
+        self.totals = self.summed(counts).astype(np.int64)
+
+    def summed(self, values: np.ndarray) -> np.ndarray:
+        """The sum over all pairs of each rare history."""
+        return np.bincount(self.place, values[self.rare], minlength=len(self.words))
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """Totals of some words; zero for those without any here."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, self.totals[place], 0)
 
 
 @dataclass
 class Backoff:
-    """What scoring needs beside the counts of pairs; all arrays are as long as the vocabulary."""
+    """What all buckets share; the arrays are as long as the list of frequent words, and one for the end."""
 
-    words: np.ndarray  # counts of the words (then the rare class, then the end)
-    histories: np.ndarray  # counts of what stands before a word
+    totals: np.ndarray  # counts of the words
+    types: int
+    tokens: int
     discounts: np.ndarray  # factor for a pair's count, by count; the last one holds for all larger ones
     weights: np.ndarray  # factor for the word's own probability after each history
     spare: np.ndarray  # one where no pair of a history is discounted: a count kept for unseen words
-    rare_types: int
-    rare_tokens: int
 
-    @property
-    def types(self) -> int:
-        return int((np.delete(self.words, -2) > 0).sum()) + self.rare_types
+    def own(self, counts: object) -> object:
+        """The own probability of words with these counts (an array or a column)."""
+        return (counts + 0.5) / (self.tokens + 0.5 * (self.types + 1))
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """What is left of the counts of pairs."""
+        return self.discounts[np.minimum(counts, len(self.discounts) - 1)] * counts
 
-    def own(self) -> np.ndarray:
-        """Each word's own probability."""
-        return (self.words + 0.5) / (self.words.sum() + 0.5 * len(self.words))
+    def total(self, words: np.ndarray, rare: RareTotals) -> np.ndarray:
+        """The counts of words, where the rare ones belong to this bucket."""
+        known = words < RARE
+        return np.where(known, self.totals[np.where(known, words, 0).astype(np.int64)], rare.of(words))
 
-    def pair(self, histories: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Probability of words after histories: discounted if the pair was seen, else backed off to the word's own."""
-        share = counts / np.maximum(1, self.histories[histories] + self.spare[histories])
-        discount = np.where(self.weights[histories] > 0, self.discounts[np.minimum(counts, len(self.discounts) - 1)], 1)
-        return np.where(counts > 0, discount * share, self.weights[histories] * self.own()[words])
 
-    def rare(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of a word within the rare class."""
-        return (counts + 0.5) / (self.rare_tokens + 0.5 * (self.rare_types + 1))
+def left_over(totals: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each history that goes to unseen words, and the count added to the history for it."""
+    left = 1 - kept / np.maximum(1, totals)
+    spare = (left < 1e-9).astype(np.int64)
+    return np.where(spare > 0, 1 / (totals + 1), left), spare
 
 
 def good_turing(of_counts: np.ndarray) -> np.ndarray:
@@ -162,12 +212,14 @@ def good_turing(of_counts: np.ndarray) -> np.ndarray:
 
 
 def fit_backoff(table: DataFrame, size: int) -> Backoff:
-    """Discounts and backoff weights from the stored counts of pairs; what reaches the driver is as long as the vocabulary."""
+    """Discounts and backoff weights from the stored counts; what reaches the driver is as long as the list of frequent words."""
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories, words, counts in pairs(batches):
+        for histories, _, counts in arrays(batches, PAIRS):
+            known, rare = histories < RARE, RareTotals(histories, counts)
             small = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-            yield sums({0: np.bincount(histories, counts), 1: np.bincount(words, counts), 2: small})
+            yield sums({0: np.bincount(histories[known].astype(np.int64), counts[known]), 1: small,
+                        2: np.array([len(rare.words), rare.totals.sum()])})
 
     def summed(run: object) -> dict[int, np.ndarray]:
         found = {kind: np.zeros(max(size, DISCOUNTED + 3)) for kind in range(3)}
@@ -176,28 +228,30 @@ def fit_backoff(table: DataFrame, size: int) -> Backoff:
             found[row.kind][row.place] = row.total
         return found
 
-    rare = table.agg(F.sum("rare_types"), F.sum("rare_tokens")).first()
     first = summed(totals)
-    model = Backoff(first[1][:size], first[0][:size], good_turing(first[2]), np.ones(size), np.zeros(size), rare[0] or 0, rare[1] or 0)
-    own = model.own()
+    known = first[0][:size].astype(np.int64)
+    types, tokens = int((known > 0).sum() + first[2][0]), int(known.sum() + first[2][1])
+    model = Backoff(known, types, tokens, good_turing(first[1]), np.ones(size), np.zeros(size, np.int64))
 
     def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories, words, counts in pairs(batches):
-            yield sums({0: np.bincount(histories, model.pair(histories, words, counts)), 1: np.bincount(histories, own[words])})
+        for histories, words, counts in arrays(batches, PAIRS):
+            known, rare = histories < RARE, RareTotals(histories, counts)
+            places = histories[known].astype(np.int64)
+            yield sums({0: np.bincount(places, model.kept(counts[known])),
+                        1: np.bincount(places, model.own(model.total(words[known], rare)))})
 
     second = summed(masses)
-    left, unseen = 1 - second[0][:size], 1 - second[1][:size]
-    model.spare = ((left < 1e-9) & (unseen > 1e-9)).astype(float)
-    left = np.where(model.spare > 0, 1 / (model.histories + 1), left)
-    # A history that every word has followed keeps its plain shares and needs no backoff.
-    model.weights = np.where(model.histories == 0, 1.0, np.where(unseen > 1e-9, left / np.maximum(unseen, 1e-9), 0.0))
+    left, model.spare = left_over(known, second[0][:size])
+    model.weights = np.where(known > 0, left / (1 - np.where(known > 0, second[1][:size], 0)), 1.0)
     return model
 
 
-def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def arrays(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[list[np.ndarray]]:
+    """The named columns of each stored row; words are codes, the others numbers."""
     for batch in batches:
         for k in range(batch.num_rows):
-            yield tuple(batch.column(name)[k].values.to_numpy() for name in ("histories", "words", "counts"))
+            found = [batch.column(name)[k].values.to_numpy() for name in names]
+            yield [values.view(np.uint64) if name.endswith(("histories", "words")) else values for name, values in zip(names, found)]
 
 
 def sums(found: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -223,29 +277,74 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
 def score_events(batches: Iterator[pa.RecordBatch], model: Backoff, parts: int) -> Iterator[pa.RecordBatch]:
     """Sums per document of one bucket's events: tokens, known tokens, and both log probabilities.
 
-    They are packed into a row for each part of the documents, for ``add_up`` to gather.
+    Each token's own probability is counted where it is the history, since its total is known there.
+    Unseen words after rare ones are left to ``unseen_scores``.  The sums are packed into a row for each
+    part of the documents, for ``add_up`` to gather.
     """
     found = events(batches)
     if not found:
         return
-    _, keys, counts, group, docs = found
-    rare = keys >= RARE
-    histories, words = np.where(rare, 0, keys >> SHIFT).astype(np.int64), np.where(rare, 0, keys & MASK).astype(np.int64)
-    in_class = ~rare & (words == len(model.words) - 2)  # such a token has a second event for its spelling
-    score = np.log10(np.where(rare, model.rare(counts), model.pair(histories, words, counts)))
-    seen = np.where(rare, counts, model.words[words])
-    scale = np.log10(model.words.sum() + 0.5 * (model.types + 1))
-    base = np.where(in_class, 0, np.log10(seen + 0.5) - scale)
-    ids, owner = np.unique(docs >> 1, return_inverse=True)
-    columns = [~rare, ~in_class & (seen > 0), base / -UNIT, score / -UNIT]  # as in SUMS
-    found = np.column_stack([ids, *(np.rint(np.bincount(owner, weights=values[group])).astype(np.int64) for values in columns)])
+    histories, counts = found.histories, found.counts
+    rare = RareTotals(histories, counts)
+    totals, known = model.total(histories, rare), histories < RARE
+    places = np.where(known, histories, 0).astype(np.int64)
+    spare = model.spare[places]
+    spare[~known] = left_over(rare.totals, rare.summed(model.kept(counts)))[1][rare.place]
+    seen = model.kept(counts) / np.maximum(1, totals + spare)
+    backed_off = np.where(known, model.weights[places] * model.own(model.total(found.words, rare)), 1)
+    score = np.log10(np.where(counts > 0, seen, backed_off))
+    ids, owner = np.unique(found.docs >> 1, return_inverse=True)
+    columns = [np.ones(len(counts)), totals > 0, np.log10(model.own(totals)) / -UNIT, score / -UNIT]  # as in SUMS
+    rows = np.column_stack([ids, *(np.rint(np.bincount(owner, weights=values[found.pair])).astype(np.int64) for values in columns)])
     part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     numbers, first = np.unique(part[order], return_index=True)
-    packed = [pack(rows) for rows in np.split(found[order], first[1:])]
+    packed = [pack(some) for some in np.split(rows[order], first[1:])]
     yield pa.RecordBatch.from_pydict({"part": numbers, "sums": pa.array(packed, pa.binary())})
 
 
+def unseen_scores(table: DataFrame, model: Backoff) -> DataFrame:
+    """``doc_id`` and ``unseen``, the log probabilities of words that never followed the rare word before them.
+
+    Rare words are joined by their codes, and no code is frequent; where nothing is to be looked up, a
+    row carries the code of its history instead.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for histories, _, counts in arrays(batches, PAIRS):
+            rare = RareTotals(histories, counts)
+            yield pa.RecordBatch.from_pydict({"word": rare.words.view(np.int64), "n": rare.totals})
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for histories, words, counts, wanted in arrays(batches, (*PAIRS, UNSEEN[0])):
+            some = np.isin(histories, wanted)
+            histories, words, counts = histories[some], words[some], counts[some]
+            rare, known = RareTotals(histories, counts), words < RARE
+            own = np.where(known, model.own(model.totals[np.where(known, words, 0).astype(np.int64)]), 0)
+            left, _ = left_over(rare.totals, rare.summed(model.kept(counts)))
+            yield pa.RecordBatch.from_pydict({
+                "history": np.concatenate([rare.words, histories[~known]]).view(np.int64),
+                "word": np.concatenate([rare.words, words[~known]]).view(np.int64),
+                "left": np.concatenate([left, np.zeros((~known).sum())]),
+                "mass": pa.array(np.concatenate([rare.summed(own), np.full((~known).sum(), np.nan)]), from_pandas=True)})
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for histories, words, docs in arrays(batches, UNSEEN):
+            known = words < RARE
+            own = np.log10(model.own(model.totals[np.where(known, words, 0).astype(np.int64)]))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": docs, "history": histories.view(np.int64), "word": np.where(known, histories, words).view(np.int64),
+                "own": pa.array(np.where(known, own, np.nan), from_pandas=True)})
+
+    counts = table.mapInArrow(count, "word long, n long")
+    own = model.own(F.coalesce("n", F.lit(0)))
+    masses = table.mapInArrow(follow, "history long, word long, left double, mass double").join(counts, "word", "left")
+    weights = masses.groupBy("history").agg((F.sum("left") / (1 - F.sum(F.coalesce("mass", own)))).alias("weight"))
+    events = table.mapInArrow(wanted, "doc_id long, history long, word long, own double").join(counts, "word", "left")
+    score = F.coalesce("own", F.log10(own)) + F.log10(F.coalesce("weight", F.lit(1.0)))
+    return events.join(weights, "history", "left").groupBy("doc_id").agg(F.sum(score).alias("unseen"))
+
+
 def add_up(table: pa.Table) -> pa.Table:
     """One row per document of a part, with its sums over all buckets."""
     found = np.concatenate([unpack(row, 1 + len(SUMS)) for row in table.column("sums").to_pylist()], axis=1)
@@ -254,26 +353,28 @@ def add_up(table: pa.Table) -> pa.Table:
         name: np.bincount(owner, weights=values) * unit for (name, unit), values in zip(SUMS.items(), found[1:])})
 
 
-def corpus_scores(texts: DataFrame, training: object, path: str, vocabulary_size: int = VOCABULARY) -> tuple[DataFrame, Backoff]:
+def corpus_scores(texts: DataFrame, training: object, path: str, frequent: int = FREQUENT) -> tuple[DataFrame, Backoff]:
     """Log probabilities (base 10) of all texts under a model learned from the rows where ``training`` holds.
 
     The counts of pairs are written to ``path``, one row per bucket.  The scores have a row for each
     doc_id: ``n_tokens`` with the end, ``n_known``, ``base_score`` of the words by themselves with half a
     count added, and ``score``.  Null texts count as empty; rows without a doc_id are left out, and rows
-    that share one are scored as one.
+    that share one are scored as one.  ``frequent`` words have short codes, which changes no result.
     """
     named = texts.filter("doc_id IS NOT NULL")
-    vocabulary = frequent_words(named.filter(training), vocabulary_size)
+    short = frequent_words(named.filter(training), frequent)
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
     marked = named.select((F.col("doc_id") * 2 + training.cast("long")).alias("doc_id"), "text")
-    dealt = marked.mapInArrow(lambda batches: deal_events(batches, vocabulary, buckets), "bucket int, docs binary, keys binary, owners binary")
+    dealt = marked.mapInArrow(lambda batches: deal_events(batches, short, buckets), EVENTS)
     dealt = settled(dealt.repartitionById(buckets, F.col("bucket")))
     dealt.mapInArrow(count_events, TABLE).write.parquet(path)
-    model = fit_backoff(texts.sparkSession.read.schema(TABLE).parquet(path), len(vocabulary) + 2)
+    table = texts.sparkSession.read.schema(TABLE).parquet(path)
+    model = fit_backoff(table, len(short) + 1)
     sums = dealt.mapInArrow(lambda batches: score_events(batches, model, 4 * buckets), "part int, sums binary")
-    return sums.groupBy("part").applyInArrow(
-        add_up, "doc_id long, n_tokens double, n_known double, base_score double, score double"), model
+    scores = sums.groupBy("part").applyInArrow(add_up, "doc_id long, n_tokens double, n_known double, base_score double, score double")
+    return scores.join(unseen_scores(table, model), "doc_id", "left").select(
+        "doc_id", "n_tokens", "n_known", "base_score", (F.col("score") + F.coalesce("unseen", F.lit(0.0))).alias("score")), model
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,4 +384,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores, model = corpus_scores(texts, ~held_out, new_run_dir(spark, "ngrams"))
     return scores.select(
         "doc_id", held_out.alias("held_out"), F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
-        F.lit(int(model.words.sum())).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridledger.llm import ngrams
@@ -28,19 +29,50 @@ def test_base_scores_match_plain_counts(spark, data_root):
     assert sum(r.score for r in found if r.held_out) > sum(r.base_score for r in found if r.held_out)
 
 
-def test_probabilities_sum_to_one(spark, tmp_path):
-    # Made-up texts over few words, with a vocabulary smaller than they need.
-    rows = [(k, " ".join(f"w{(k * n * n + n) % 13}" for n in range(40))) for k in range(30)] + [(90, None), (91, ""), (None, "w1")]
+def plain_model(texts):
+    """Katz backoff over word pairs by plain counting: a function from history and word to a probability."""
+    tokens = [[None, *(text or "").lower().split(), None] for text in texts]
+    words = Counter(word for found in tokens for word in found[1:])
+    pairs = Counter(pair for found in tokens for pair in zip(found, found[1:]))
+    discounts = ngrams.good_turing(np.bincount(np.minimum(list(pairs.values()), 7), minlength=8))
+    after = {history: {w: n for (h, w), n in pairs.items() if h == history} for history in words}
+
+    def own(word):
+        return (words[word] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+
+    def chance(history, word):
+        seen = after.get(history, {})
+        if not seen:
+            return own(word)
+        kept = {w: n * discounts[min(n, 6)] for w, n in seen.items()}
+        total = words[history] + (sum(kept.values()) > words[history] - 1e-9)
+        if word in kept:
+            return kept[word] / total
+        return (1 - sum(kept.values()) / total) / (1 - sum(map(own, seen))) * own(word)
+
+    return words, chance
+
+
+@pytest.mark.parametrize("frequent", [0, 8, 1000])
+def test_every_word_has_its_own_pairs(spark, tmp_path, monkeypatch, frequent):
+    # Made-up texts: a few common words, and many that occur once or twice.
+    monkeypatch.setattr(ngrams, "BUCKET_BYTES", 2000)
+    rows = [(k, " ".join(f"w{(k * n * n + n) % 13}" if n % 3 else f"r{k * n % 97} r{n * n % 89}" for n in range(40))) for k in range(60)]
+    rows += [(90, None), (91, ""), (None, "w1"), (95, "new r1 new r2 other w1 w2 r5")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    scores, model = ngrams.corpus_scores(table, F.lit(True), f"{tmp_path}/pairs", vocabulary_size=8)
-    stored = spark.read.parquet(f"{tmp_path}/pairs").collect()
-    size = len(model.words)
-    counts = np.zeros((size, size), np.int64)
-    for row in stored:
-        counts[row.histories, row.words] = row.counts
-    for history in range(size):
-        chances = model.pair(np.full(size, history), np.arange(size), counts[history])
-        assert math.isclose(chances.sum(), 1, rel_tol=1e-9)
-    assert {r.doc_id: r.n_tokens for r in scores.collect()} == {k: len((t or "").split()) + 1 for k, t in rows if k is not None}
-    none, _ = ngrams.corpus_scores(table.limit(0), F.lit(True), f"{tmp_path}/none")
-    assert none.collect() == []
+    scores, _ = ngrams.corpus_scores(table, F.col("doc_id") % 5 != 0, f"{tmp_path}/pairs", frequent)
+    found = {row.doc_id: row for row in scores.collect()}
+    words, chance = plain_model([text for k, text in rows if k is not None and k % 5])
+    for history in [*words, "new"]:
+        assert math.isclose(sum(chance(history, word) for word in [*words, "new"]), 1, rel_tol=1e-9)
+    assert found.keys() == {k for k, _ in rows if k is not None}
+    for k, text in rows:
+        if k is not None:
+            tokens = [None, *(text or "").split(), None]
+            assert found[k].n_tokens == len(tokens) - 1
+            assert math.isclose(found[k].score, sum(math.log10(chance(*pair)) for pair in zip(tokens, tokens[1:])), rel_tol=1e-6)
+
+
+def test_no_texts(spark, tmp_path):
+    table = spark.createDataFrame([], "doc_id long, text string")
+    assert ngrams.corpus_scores(table, F.lit(True), f"{tmp_path}/none")[0].collect() == []
