@@ -23,6 +23,10 @@ SHINGLE = 5
 SIMILAR = 0.8
 PERMUTATIONS = 128
 BANDS = 16
+# Larger buckets are compared in pairs of parts of about this many documents.
+PART = 2048
+# How far the likeness of two fingerprints may fall below that of their texts.
+SLACK = 0.25
 SHIFT = np.uint64(32)
 # One odd multiplier and one offset for each permutation.
 FACTORS, OFFSETS = np.random.default_rng(7).integers(1, 1 << 63, (2, PERMUTATIONS), np.uint64) | np.uint64(1)
@@ -50,52 +54,116 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([signature(text).tobytes() for text in as_bytes(texts)], pa.binary())
 
 
+@arrow_udf(BinaryType())
+def shingle_set(texts: pa.Array) -> pa.Array:
+    """The distinct shingles of every text, eight bytes each."""
+    return pa.array([shingles(text).tobytes() for text in as_bytes(texts)], pa.binary())
+
+
 @arrow_udf(DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The exact share of common shingles; 1 for two texts without words."""
+    """The exact share of common shingles of two shingle sets; 1 for two texts without words."""
     shares = []
-    for one, other in zip(as_bytes(left), as_bytes(right)):
-        one, other = shingles(one), shingles(other)
+    for one, other in zip(left.to_pylist(), right.to_pylist()):
+        one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
         common = len(np.intersect1d(one, other, assume_unique=True))
         total = len(one) + len(other) - common
         shares.append(common / total if total else 1.0)
     return pa.array(shares, pa.float64())
 
 
+@arrow_udf(BinaryType())
+def sketch(prints: pa.Array) -> pa.Array:
+    """One byte of every entry of a fingerprint: equal entries stay equal."""
+    return pa.array([value[::4] for value in prints.to_pylist()], pa.binary())
+
+
+def likely_pairs(batches: Iterator[pa.RecordBatch], least: float, every: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs within each bucket with at least that share of equal sketch entries and different roots; rows arrive sorted by bucket.
+
+    Without ``every``, only documents unlike all such ones before them are paired, with whatever is like
+    them; so everyone who is like another is in some pair.
+    """
+    waiting: list[pa.RecordBatch] = []
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        buckets, docs, roots = (rows.column(name).to_numpy() for name in ("bucket", "doc_id", "root"))
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(docs), PERMUTATIONS)
+        starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        heads, others = [docs[:0]], [docs[:0]]
+        for first, last in zip(starts, np.append(starts[1:], len(docs))):
+            members = first + np.argsort(docs[first:last], kind="stable")
+            own, free = sketches[members], np.ones(len(members), bool)
+            for k, head in enumerate(members):
+                if every or free[k]:
+                    start = k + 1 if every else 0
+                    like = start + np.flatnonzero(np.count_nonzero(own[start:] == own[k], axis=1) >= least * PERMUTATIONS)
+                    free[like] = False
+                    found = members[like[roots[members[like]] != roots[head]]]
+                    heads.append(np.full(len(found), docs[head]))
+                    others.append(docs[found])
+        left, right = np.concatenate(heads), np.concatenate(others)
+        return pa.RecordBatch.from_pydict({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        buckets = batch.column(0).to_numpy()
+        whole = int(np.searchsorted(buckets, buckets[-1]))  # the last bucket may go on
+        if waiting and (whole or waiting[-1].column(0)[-1].as_py() != buckets[0]):
+            yield pairs(pa.Table.from_batches([*waiting, batch.slice(0, whole)]))
+            waiting = []
+        elif whole:
+            yield pairs(pa.Table.from_batches([batch.slice(0, whole)]))
+        waiting.append(batch.slice(whole))
+    if waiting:
+        yield pairs(pa.Table.from_batches(waiting))
+
+
 def near_duplicates(texts: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id`` and ``component_id`` of every document, the smallest id of its group of near-duplicates.
 
     Equal texts are represented by the smallest of their ids (rows without an id are left out).
-    Representatives meet where a band of their fingerprints is equal.  Every one is compared with the
-    first of each bucket, those left without a link are compared with the first of the rest, and so
-    on until all buckets are used up, so a large group never gives all of its pairs.
+    Representatives meet where a band of their fingerprints is equal; large buckets are split, and every
+    pair of parts meets in a group of its own.  First a few unlike ones of each bucket are compared with
+    those like them, then all that are still in different groups are compared with each other, so a large group never
+    gives all of its pairs.  Fingerprints far less alike than ``similar`` are not compared exactly: two
+    texts that similar have such fingerprints less than once in a million times.
     """
     named = texts.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    owners = named.select("doc_id", F.sha2("text", 256).alias("digest"))
-    firsts = owners.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    distinct = named.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    distinct = distinct.dropDuplicates(["doc_id"])
+    prints = settled(named.select("doc_id", F.sha2("text", 256).alias("digest"), fingerprint(F.col("text")).alias("print")))
+    firsts = prints.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    signed = prints.join(firsts, "digest").filter("doc_id = first").select("doc_id", "print").distinct()
     width = 4 * PERMUTATIONS // BANDS
-    signed = distinct.select("doc_id", fingerprint(F.col("text")).alias("print"))
     bands = [F.xxhash64(F.lit(k), F.substring("print", k * width + 1, width)) for k in range(BANDS)]
-    waiting = settled(signed.select("doc_id", F.explode(F.array(*bands)).alias("bucket")))
-    links = None
-    while True:
-        heads = waiting.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).filter("size > 1")
-        met = settled(waiting.join(heads, "bucket").filter("doc_id <> head").select("doc_id", "head", "bucket"))
-        if met.isEmpty():
-            break
-        pairs = met.select("doc_id", "head").distinct()
-        sides = pairs.join(distinct, "doc_id").join(
-            distinct.select(F.col("doc_id").alias("head"), F.col("text").alias("other")), "head")
-        close = settled(sides.filter(jaccard(F.col("text"), F.col("other")) >= similar).select("doc_id", "head"))
-        links = close if links is None else links.union(close)
-        waiting = met.join(close, ["doc_id", "head"], "left_anti").select("doc_id", "bucket")
-    grouped = owners.join(firsts, "digest").select("doc_id", "first")
-    if links is None:
-        return grouped.select("doc_id", F.col("first").alias("component_id"))
-    roots = connected(links.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
-    return grouped.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
+    signed = settled(signed.select("doc_id", F.array(*bands).alias("bands"), sketch(F.col("print")).alias("sketch")))
+    rows = signed.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = rows.groupBy("bucket").count().filter("count > 1").withColumn("parts", F.ceil(F.col("count") / PART))
+    met = rows.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = settled(met.select("doc_id", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("bucket")))
+
+    def likely(members: DataFrame, every: bool) -> DataFrame:
+        ordered = members.join(signed.select("doc_id", "sketch"), "doc_id").select("bucket", "doc_id", "root", "sketch")
+        ordered = ordered.repartition("bucket").sortWithinPartitions("bucket")
+        return settled(ordered.mapInArrow(lambda batches: likely_pairs(batches, similar - SLACK, every), "a long, b long").distinct())
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        sides = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a").join(
+            sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
+        return settled(sides.filter(jaccard(F.col("one"), F.col("other")) >= similar).select("a", "b"))
+
+    # Whoever is like another in a bucket is in one of the first pairs, so these are all the texts needed.
+    pairs = likely(met.withColumn("root", F.col("doc_id")), False)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = settled(named.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_set(F.col("text")).alias("shingles")))
+    links = verified(pairs)
+    roots = connected(links).withColumnRenamed("node", "doc_id")
+    grouped = settled(met.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
+    links = links.union(verified(likely(grouped.join(mixed.select("bucket"), "bucket", "left_semi"), True)))
+    roots = connected(links).withColumnRenamed("node", "first")
+    return prints.select("doc_id", "digest").join(firsts, "digest").join(roots, "first", "left").select(
         "doc_id", F.coalesce("root", "first").alias("component_id"))
 
 

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 
+import pytest
+
 from gridledger.llm import minhash
 
 
@@ -37,3 +39,27 @@ def test_groups_of_near_duplicates(spark):
     found = {row.doc_id: row.component_id for row in minhash.near_duplicates(table).collect()}
     assert found == {4: 2, 7: 2, 2: 2, 3: 3, 5: 5, 6: 5, 8: 8}
     assert minhash.near_duplicates(table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("part", [2048, 2])
+def test_every_pair_that_shares_a_band_is_compared(spark, monkeypatch, part):
+    # Made-up words: every text changes some more words of the one before, so only neighbours are near-duplicates.
+    monkeypatch.setattr(minhash, "PART", part)
+    monkeypatch.setattr(minhash, "BANDS", 16)
+    rows, expected = [], {}
+    for chain in range(150):
+        words = [f"c{chain}w{k}" for k in range(400)]
+        texts = []
+        for step in range(3):
+            words[step * 60:step * 60 + 36] = [f"c{chain}s{step}n{k}" for k in range(36)]
+            texts.append(" ".join(words))
+        prints = [minhash.signature(text.encode()).reshape(16, -1) for text in texts]
+        sets = [set(minhash.shingles(text.encode()).tolist()) for text in texts]
+        roots = [0, 1, 2]
+        for a, b in [(0, 1), (1, 2), (0, 2)]:
+            if (prints[a] == prints[b]).all(axis=1).any() and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                roots = [min(roots[a], roots[b]) if root in (roots[a], roots[b]) else root for root in roots]
+        rows += [(chain * 10 + k, text) for k, text in enumerate(texts)]
+        expected |= {chain * 10 + k: chain * 10 + root for k, root in enumerate(roots)}
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in minhash.near_duplicates(table).collect()} == expected
