@@ -22,7 +22,7 @@ from gridledger.llm.texts import WORDS, as_bytes, documents, sequences, settled,
 SHINGLE = 5
 SIMILAR = 0.8
 PERMUTATIONS = 128
-BANDS = 16
+BANDS = 32  # of four entries each: texts as alike as SIMILAR share one in all but a few of a hundred million cases
 # Larger buckets are compared in pairs of parts of about this many documents.
 PART = 2048
 # How far the likeness of two fingerprints may fall below that of their texts.

@@ -63,3 +63,13 @@ def test_every_pair_that_shares_a_band_is_compared(spark, monkeypatch, part):
         expected |= {chain * 10 + k: chain * 10 + root for k, root in enumerate(roots)}
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert {row.doc_id: row.component_id for row in minhash.near_duplicates(table).collect()} == expected
+
+
+def test_barely_similar_texts_meet(spark):
+    # Made-up words: pairs of texts that have 82% of their shingles in common.
+    rows = []
+    for pair in range(200):
+        words = [f"p{pair}w{k}" for k in range(400)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:361] + [f"n{k}" for k in range(39)]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in minhash.near_duplicates(table).collect()} == {k: k // 2 * 2 for k, _ in rows}
