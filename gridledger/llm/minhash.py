@@ -217,14 +217,18 @@ COMPARED = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint every document beside a half-replaced copy of it and the next document.
+    """Fingerprint every document beside a half-replaced copy of it and the next document, and find its near-duplicates.
 
     The likeness to the edited text shows how fingerprints follow an edit, that to the next document
-    how far apart unrelated texts are.
+    how far apart unrelated texts are.  ``component_id`` is the smallest id of the document's group of
+    near-duplicates, null for rows without an id.
     """
-    rows = with_next_text(documents(spark, tables_dir))
+    texts = documents(spark, tables_dir)
+    rows = with_next_text(texts)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionById(ranges, F.col("part")).sortWithinPartitions("part", "closing", "doc_id", "text")
-    return ordered.select("doc_id", "text", "part", "closing").mapInArrow(
+    compared = ordered.select("doc_id", "text", "part", "closing").mapInArrow(
         compare_edits, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                        "edited_fingerprint string, near_edited double, near_next double")
+    groups = near_duplicates(texts).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return compared.join(groups, "doc_id", "left")

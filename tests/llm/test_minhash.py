@@ -14,6 +14,9 @@ def test_every_document_meets_its_successor(spark, data_root):
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
     found = {row.doc_id: row for row in minhash.document_fingerprints(spark, folder).collect()}
     assert len(found) == len(rows)
+    groups = minhash.near_duplicates(spark.createDataFrame(rows)).collect()
+    assert {row.doc_id: row.component_id for row in groups} == {number: row.component_id for number, row in found.items()}
+    assert any(row.component_id != row.doc_id for row in groups)
     for k, row in enumerate(rows):
         after = rows[(k + 1) % len(rows)].text
         half = len(row.text) // 2
