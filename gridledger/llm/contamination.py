@@ -131,21 +131,18 @@ def item_slices(items: DataFrame) -> Iterator[Passages]:
 def benchmark_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id`` and ``found`` for every document (columns ``doc_id``, ``text``) against items (``item_id``, ``text``).
 
-    A null or empty text has no words and no hits.  With several slices of items, the hits of the rows
-    that share a doc_id are put together.
+    A null or empty text has no words and no hits.  Every row is searched for all slices of the items, so
+    rows without a doc_id, or with a repeated one, keep their own results.
     """
     parts = []
     for passages in item_slices(items):
         passages.order_by(count_words(texts, passages))
-        parts.append(texts.select("doc_id", passage_search(texts.sparkSession, passages)(F.col("text")).alias("found")))
-    if len(parts) == 1:
-        return parts[0]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.union(part)
-    joined = [F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in ("starts", "ends", "items")]
-    merged = union.groupBy("doc_id").agg(F.max("found.n_words").alias("n_words"), *joined)
-    return merged.select("doc_id", F.struct("n_words", "starts", "ends", F.array_sort(F.array_distinct("items")).alias("items")).alias("found"))
+        parts.append(passage_search(texts.sparkSession, passages)(F.col("text")).alias(f"found_{len(parts)}"))
+    found = texts.select("doc_id", *parts)
+    starts, ends, names = (F.concat(*(f"found_{k}.{name}" for k in range(len(parts)))) for name in ("starts", "ends", "items"))
+    return found.select("doc_id", F.struct(
+        F.col("found_0.n_words").alias("n_words"), starts.alias("starts"), ends.alias("ends"),
+        F.array_sort(F.array_distinct(names)).alias("items")).alias("found"))
 
 
 def without_passages(texts: DataFrame, items: DataFrame) -> DataFrame:

@@ -57,3 +57,13 @@ def test_no_items(spark):
     table = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination.benchmark_hits(table, none).first().found["items"] == []
+
+
+@pytest.mark.parametrize("slice_bytes", [4_000_000, 5])
+def test_rows_keep_their_own_hits(spark, monkeypatch, slice_bytes):
+    # Made-up rows without an id and with a repeated one.
+    monkeypatch.setattr(contamination, "SLICE_BYTES", slice_bytes)
+    table = spark.createDataFrame([(None, "one"), (None, "x two"), (7, "one two y"), (7, "z")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "item_id long, text string")
+    rows = [(r.doc_id, r.found.n_words, r.found["items"]) for r in contamination.benchmark_hits(table, items).collect()]
+    assert sorted(rows, key=str) == sorted([(None, 1, ["1"]), (None, 2, ["2"]), (7, 3, ["1", "2"]), (7, 1, [])], key=str)
