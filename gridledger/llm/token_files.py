@@ -29,6 +29,8 @@ from gridledger.session import new_run_dir
 END = 1
 DICTIONARY_ROWS = 3_000
 DICTIONARY_BYTES = 112_640
+SAMPLE_BYTES = 1 << 17
+PIECE_BYTES = 1 << 12
 SHARD_BYTES = 4_000_000
 SHARDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("dictionary", pa.string()), ("n_tokens", pa.int64()),
                     ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -69,6 +71,14 @@ def loaded(definition: str) -> ChunkIds:
     return ChunkIds(definition)
 
 
+def spread(ids: bytes) -> bytes:
+    """Pieces of an id array from its whole length, SAMPLE_BYTES together; a shorter one as it is."""
+    if len(ids) <= SAMPLE_BYTES:
+        return ids
+    starts = np.linspace(0, (len(ids) - PIECE_BYTES) // 4, SAMPLE_BYTES // PIECE_BYTES).astype(np.int64) * 4
+    return b"".join(ids[start:start + PIECE_BYTES] for start in starts.tolist())
+
+
 def train_dictionary(encoded: list[bytes]) -> bytes:
     """A Zstandard dictionary for id arrays; empty where there are too few to train one."""
     try:
@@ -80,7 +90,8 @@ def train_dictionary(encoded: list[bytes]) -> bytes:
 def write_tokens(texts: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
     """Encode ``doc_id``, ``text`` rows and write shards and their dictionary below ``path``.
 
-    Null and empty texts become the end id alone.  Rows without a doc_id come first, and rows that
+    The dictionary is trained on about DICTIONARY_ROWS documents, of which long ones give pieces from their
+    whole length, SAMPLE_BYTES of ids at most.  Null and empty texts become the end id alone.  Rows without a doc_id come first, and rows that
     repeat one stand side by side.
     """
     spark = texts.sparkSession
@@ -88,7 +99,7 @@ def write_tokens(texts: DataFrame, path: str, tokenizer_file: str | None = None)
         definition = spark.sparkContext.broadcast(file.read())
     sample = labelled_sample(texts, texts.select("doc_id", F.lit(1).alias("label")), DICTIONARY_ROWS)
     content = fit_in_task(sample, lambda pairs: train_dictionary(
-        [loaded(definition.value).encode((text or "").encode())[:1 << 17] for text, _ in pairs]))
+        [spread(loaded(definition.value).encode((text or "").encode())) for text, _ in pairs]))
     name = hashlib.sha256(content).hexdigest()
     spark.createDataFrame([(name, content)], "dictionary string, content binary").write.parquet(f"{path}/dictionaries")
     dictionary = spark.sparkContext.broadcast(content)

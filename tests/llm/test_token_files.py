@@ -32,3 +32,11 @@ def test_one_document_and_odd_rows(spark, tmp_path, monkeypatch):
     assert one == [row for row in everything if row.doc_id == 33] and len(one) == 1
     token_files.write_tokens(table.limit(0), f"{tmp_path}/none")
     assert token_files.read_tokens(spark, f"{tmp_path}/none").collect() == []
+
+
+def test_dictionary_samples_reach_the_end_of_long_documents():
+    ids = np.arange(100_003, dtype="<u4")
+    sample = np.frombuffer(token_files.spread(ids.tobytes()), "<u4")
+    assert len(sample) == token_files.SAMPLE_BYTES // 4 and (sample[0], sample[-1]) == (0, 100_002)
+    assert np.diff(sample.astype(np.int64)).max() < 4_000
+    assert token_files.spread(ids[:9].tobytes()) == ids[:9].tobytes()
