@@ -54,11 +54,11 @@ def gram(matrix: BlockMatrix, tasks: int) -> np.ndarray:
     return BlockMatrix(product, turned.rowsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
 
-def projected(matrix: BlockMatrix, axes: np.ndarray) -> BlockMatrix:
+def projected(spark: SparkSession, matrix: BlockMatrix, axes: np.ndarray) -> BlockMatrix:
     """The matrix's rows, projected on the columns of ``axes``."""
     height, width = axes.shape
     block = ((0, 0), Matrices.dense(height, width, axes.ravel(order="F")))
-    small = BlockMatrix(matrix.blocks.context.parallelize([block], 1), height, width, height, width)
+    small = BlockMatrix(spark.sparkContext.parallelize([block], 1), height, width, height, width)
     return matrix.multiply(small)
 
 
@@ -97,10 +97,10 @@ def whitened(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     if not len(order):
         return spark.createDataFrame([], layout)
     scaled = axes[:, order] / np.sqrt(variances[order])
-    error = float(np.abs(gram(projected(fitted, scaled), tasks) / count - np.eye(len(order))).max())
+    error = float(np.abs(gram(projected(spark, fitted, scaled), tasks) / count - np.eye(len(order))).max())
     shares = [float(share) for share in variances[order] / np.trace(scatter)]
 
-    white = projected(matrix(rows, rows.count()), scaled).toIndexedRowMatrix()
+    white = projected(spark, matrix(rows, rows.count()), scaled).toIndexedRowMatrix()
     # As a DataFrame; the matrix's own ``rows`` would pass every row through Python.
     values = MLUtils.convertVectorColumnsToML(callMLlibFunc("getIndexedRows", white._java_matrix_wrapper._java_model), "vector")
     values = values.select(F.col("index").alias("place"), vector_to_array("vector").alias("values"))
