@@ -62,7 +62,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "quarantine-stream")
     warehouse = Warehouse.open(spark, root)
     source, pattern = landed_files(spark, tables_dir, "outage_payloads")
-    stream_daily_runs(warehouse, source, f"{root}/_checkpoint", file_glob=pattern)
+    stream_daily_runs(warehouse, source, f"{root}/_checkpoint", file_glob=pattern, one_day_pages=True)
     return quarantined_pages(warehouse)
 
 

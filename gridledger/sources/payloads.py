@@ -51,13 +51,19 @@ BAD_PERIOD = "bad_period"
 def _parsed(body: Column, layout: T.DataType) -> Column:
     """The one document a body holds, in the given layout; NULL if it does not fit or is no JSON.
 
-    Parsing the body as the only element of an array rejects text after the document, a second
-    document and an empty body, which the parser lets pass at the end of a plain document.
+    The parser stops at the end of the first document, so text behind it would pass.  As the only
+    element of an array, a document can be followed by nothing but a closing bracket; as the value of
+    an object, by nothing but a closing brace.  What fits both places has nothing behind it.  The
+    second pass builds no values.
     """
-    wrapped = T.StructType([T.StructField("documents", T.ArrayType(layout)), T.StructField("_unparsed", T.StringType())])
-    found = F.from_json(F.concat(F.lit('{"documents":['), body, F.lit("]}")), wrapped, {
-        "columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(found["_unparsed"].isNull() & (F.size(found["documents"]) == 1), found["documents"][0])
+    options = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    unparsed = T.StructField("_unparsed", T.StringType())
+    found = F.from_json(F.concat(F.lit('{"documents":['), body, F.lit("]}")),
+                        T.StructType([T.StructField("documents", T.ArrayType(layout)), unparsed]), options)
+    alone = F.from_json(F.concat(F.lit('{"document":'), body, F.lit("}")),
+                        T.StructType([T.StructField("_nothing", T.BooleanType()), unparsed]), options)
+    return F.when(found["_unparsed"].isNull() & (F.size(found["documents"]) == 1) & alone["_unparsed"].isNull(),
+                  found["documents"][0])
 
 
 def _any_data(body: Column) -> Column:

@@ -64,15 +64,19 @@ RUN_TOTALS = T.StructType(PARTIAL_TOTALS.fields + [T.StructField("batch_id", T.L
 
 
 def daily_page_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages of daily runs (multi-day requests) as a stream."""
+                      max_files_per_trigger: int | None = None, one_day_pages: bool = False) -> DataFrame:
+    """Landed pages of daily runs as a stream: requests of several days, and those of one day if asked for."""
     pages = file_stream(spark, API_PAYLOADS, source, file_glob, max_files_per_trigger)
-    return pages.where(F.col("request_start") < F.col("request_end"))
+    return pages if one_day_pages else pages.where(F.col("request_start") < F.col("request_end"))
 
 
 def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> StreamedRevisionLog:
-    """Run the daily ingest over every page landed in folder ``source`` since the last run."""
+                      max_files_per_trigger: int | None = None, one_day_pages: bool = False) -> StreamedRevisionLog:
+    """Run the daily ingest over every page landed in folder ``source`` since the last run.
+
+    One-day requests usually belong to a history load and are left out.  Where a source uses them to
+    complete its daily runs, ``one_day_pages`` makes them pages of their run date like any other.
+    """
     spark = warehouse.spark
     landed = LandingTable(spark, f"{warehouse.root}/landed_pages", PARSED_LANDINGS, "run_date")
     log = StreamedRevisionLog(spark, f"{warehouse.root}/stream_revisions")
@@ -112,7 +116,7 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
             both = warehouse.snapshots.read().where(F.col("snapshot_date").isin(needed))
             log.write(revisions_between(both, pairs), pairs, batch_id)
 
-    run_available(daily_page_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
+    run_available(daily_page_stream(spark, source, file_glob, max_files_per_trigger, one_day_pages), handle, checkpoint)
     return log
 
 

@@ -17,7 +17,7 @@ from gridledger.schemas import API_PAYLOADS
 from gridledger.sources.payloads import decode_records, parse_landings
 from gridledger.sources.series_files import export_series, read_series
 from gridledger.sources.warehouse import Warehouse
-from gridledger.streaming.payload_stream import current_series, quarantined_runs, stream_daily_runs
+from gridledger.streaming.payload_stream import current_series, quarantined_pages, quarantined_runs, stream_daily_runs
 
 DAY = dt.date(2026, 1, 5)
 
@@ -48,7 +48,8 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, scratch, query)
 
 def test_only_one_json_document_is_a_valid_body(spark):
     good = _body({"AAAAA": 1})
-    broken = [good + " x", good + good, good + "," + good, good.replace('"', "'"), good.replace("1}", "NaN}"), "", "  ", good[:-4]]
+    broken = [good + " x", good + good, good + "," + good, good.replace('"', "'"), good.replace("1}", "NaN}"), "", "  ", good[:-4],
+              good + "]}", good + "]} x", good + "}", good + '],"more":[1', good + ',"more":1', good + '}, "documents":[1']
     reasons = [r.reason for r in parse_landings(_landings(spark, [good, *broken])).orderBy("payload_id").collect()]
     assert reasons == [None] + ["invalid_json"] * len(broken)
     assert [r.payload_id for r in decode_records(_landings(spark, [good, *broken])).collect()] == [1]
@@ -113,6 +114,16 @@ def test_payload_stream_takes_back_what_later_landings_change(spark, scratch):
     assert land(page(6, _body({}))) == ({("AAAAA", 1)}, [])
 
 
+def test_one_day_pages_keep_a_run_in_quarantine_when_asked_for(spark, scratch):
+    # Made-up landings: a broken one-day page beside a good page of the same run.
+    pages = _landings(spark, [_body({"AAAAA": 1})]).union(_landings(spark, ["{"], start=DAY))
+    pages.write.parquet(f"{scratch}/landing")
+    for one_day, expected in ((True, [(DAY, "invalid_json")]), (False, [])):
+        warehouse = Warehouse.open(spark, f"{scratch}/warehouse-{one_day}")
+        stream_daily_runs(warehouse, f"{scratch}/landing", f"{scratch}/checkpoint-{one_day}", one_day_pages=one_day)
+        assert [(r.request_start, r.reason) for r in quarantined_pages(warehouse).collect()] == expected
+
+
 @pytest.mark.parametrize("count", [1, 3, 4, 7])
 def test_repeated_revisions_are_copied_in_blocks(spark, monkeypatch, count):
     monkeypatch.setattr(revisions, "COPIES", 3)
