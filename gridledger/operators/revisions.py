@@ -7,10 +7,10 @@ differ are revisions.  Keys present on one side only are additions or
 removals, not revisions.  Repeated lines multiply, so a key repeated twice on
 both sides with different values gives four revisions.
 
-To keep the join cheap and skew-proof, each side is first reduced to
-distinct (key, value) lines with a count.  A hot key with many repeated lines
-then costs one joined row per distinct value pair; the requested number of
-output rows is produced only at the end, by a generator.
+The lines are shuffled once, by observation.  All snapshots of an observation then lie side by side,
+so counting repeated lines, finding the snapshot before and pairing the values happen where they are,
+without a join.  Repeated lines count as one value with a multiplicity; the requested number of output
+rows is produced only at the end, by a generator.
 """
 
 from __future__ import annotations
@@ -55,25 +55,30 @@ def changed_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     observation key, ``value_old``, ``value_new`` and ``pairs`` (lines on the
     old side times lines on the new side).
     """
-    return changed_pairs_of_counts(line_counts(snapshots), pairs)
+    return changed_pairs_of_counts(
+        snapshots.select("snapshot_date", *OBSERVATION_KEY, "value", F.lit(1).cast("long").alias("lines")), pairs)
 
 
 def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """:func:`changed_pairs` from already counted lines (``line_counts`` layout)."""
-    new = (counts.join(F.broadcast(pairs), counts["snapshot_date"] == pairs["revision_date"])
-           .select("revision_date", "previous_date", *OBSERVATION_KEY,
-                   F.col("value").alias("value_new"), F.col("lines").alias("lines_new")))
-    old = counts.select(F.col("snapshot_date").alias("previous_date"),
-                        *[F.col(c).alias(f"{c}_old") for c in OBSERVATION_KEY],
-                        F.col("value").alias("value_old"), F.col("lines").alias("lines_old"))
-    condition = [new["previous_date"] == old["previous_date"]]
-    condition += [new[c].eqNullSafe(old[f"{c}_old"]) if c == "timezone" else new[c] == old[f"{c}_old"]
-                  for c in OBSERVATION_KEY]
-    # Both sides grow with the snapshots, so neither may be broadcast on a size estimate:
-    # a sort-merge join, whose skewed partitions adaptive execution splits.
-    joined = new.join(old.hint("merge"), condition, "inner").where(F.col("value_old") != F.col("value_new"))
-    return joined.select("revision_date", *[new[c] for c in OBSERVATION_KEY], "value_old", "value_new",
-                         (F.col("lines_old") * F.col("lines_new")).alias("pairs"))
+    """:func:`changed_pairs` from counted lines (``line_counts`` layout), also of parts of snapshots.
+
+    Everything after the one repartitioning keeps to its partitions.  A window holds one row per snapshot
+    of an observation, with an entry for each different value that the snapshot gives for it.
+    """
+    together = counts.repartition(*OBSERVATION_KEY)
+    values = (together.groupBy("snapshot_date", *OBSERVATION_KEY, "value").agg(F.sum("lines").alias("lines"))
+              .groupBy("snapshot_date", *OBSERVATION_KEY)
+              .agg(F.collect_list(F.struct("value", "lines")).alias("_new")))
+    by_date = Window.partitionBy(*OBSERVATION_KEY).orderBy("snapshot_date")
+    consecutive = (values.withColumn("_date", F.lag("snapshot_date").over(by_date))
+                   .withColumn("_old", F.lag("_new").over(by_date))
+                   .join(F.broadcast(pairs), (F.col("snapshot_date") == F.col("revision_date"))
+                         & (F.col("_date") == F.col("previous_date"))))
+    return (consecutive.select("revision_date", *OBSERVATION_KEY, "_old", F.explode("_new").alias("new"))
+            .select("revision_date", *OBSERVATION_KEY, "new", F.explode("_old").alias("old"))
+            .where(F.col("old.value") != F.col("new.value"))
+            .select("revision_date", *OBSERVATION_KEY, F.col("old.value").alias("value_old"),
+                    F.col("new.value").alias("value_new"), (F.col("old.lines") * F.col("new.lines")).alias("pairs")))
 
 
 def expand_pairs(changed: DataFrame) -> DataFrame:

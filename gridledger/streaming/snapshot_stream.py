@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from gridledger.operators.revisions import changed_pairs_of_counts, expand_pairs, line_counts
 from gridledger.operators.totals import latest_of, snapshot_totals_long
-from gridledger.schemas import OBSERVATION_KEY, RAW_SNAPSHOTS, REVISIONS
+from gridledger.schemas import RAW_SNAPSHOTS, REVISIONS
 from gridledger.sources.listing import glob_names
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.landing import LandingTable
@@ -188,11 +188,7 @@ def revision_log_stream(spark: SparkSession, source: str, root: str, checkpoint:
             return
         pairs = neighbour_pairs(spark, landed.dates(), changed)
         needed = sorted({d for row in pairs.collect() for d in row if d})
-        counts = landed.read(needed)
-        if landed.split_dates(needed):
-            counts = (counts.groupBy("snapshot_date", *OBSERVATION_KEY, "value")
-                      .agg(F.sum("lines").alias("lines")))
-        log.write(expand_pairs(changed_pairs_of_counts(counts, pairs)), pairs, batch_id)
+        log.write(expand_pairs(changed_pairs_of_counts(landed.read(needed), pairs)), pairs, batch_id)
 
     run_available(snapshot_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
     return log

@@ -57,9 +57,12 @@ def test_top_n_is_a_bounded_sort(spark, data_root):
     assert "TakeOrderedAndProject" in text
 
 
-def test_revision_join_never_broadcasts_snapshot_lines(spark, data_root):
+def test_revision_lines_shuffle_once(spark, data_root):
     text = _formatted(history.revision_history_frame(spark, os.path.join(data_root, "sf0.001")))
-    assert "SortMergeJoin" in text
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning") and "period" in line]
+    assert len(exchanges) == 1, exchanges
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+    # Only the list of snapshot dates is broadcast.
     broadcasts = [line for line in text.splitlines() if line.startswith("Arguments: HashedRelationBroadcastMode")]
     assert len(broadcasts) == 1, broadcasts
 
