@@ -34,10 +34,14 @@ def kpis(series: DataFrame) -> DataFrame:
     ``peak_date`` is its day, the earliest on a tie.  ``avg_daily`` averages
     the per-day totals over days that have rows.
     """
-    daily = series.groupBy("period").agg(
+    return kpis_of_days(series.groupBy("period").agg(
         F.sum("value").alias("day_total"),
         F.max("value").alias("day_peak"),
-    )
+    ))
+
+
+def kpis_of_days(daily: DataFrame) -> DataFrame:
+    """:func:`kpis` from one row per day: ``period, day_total, day_peak``."""
     peak_rank = F.struct(F.col("day_peak"), F.datediff(F.lit("9999-12-31").cast("date"), F.col("period")))
     return daily.agg(
         F.coalesce(F.sum("day_total"), F.lit(0.0)).alias("total"),
@@ -58,7 +62,12 @@ def top_keys(series: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
     Returns ``key, total, rank``.  The window only numbers the n rows left
     after the limit.
     """
-    top = totals_by_key(series, key).orderBy(F.col("total").desc(), F.col(key).asc()).limit(n)
+    return top_totals(totals_by_key(series, key), key, n)
+
+
+def top_totals(totals: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
+    """:func:`top_keys` from ``key, total``."""
+    top = totals.orderBy(F.col("total").desc(), F.col(key).asc()).limit(n)
     ranked = Window.orderBy(F.col("total").desc(), F.col(key).asc())
     return top.withColumn("rank", F.row_number().over(ranked))
 
@@ -78,15 +87,28 @@ def contribution(series: DataFrame, key: str, n: int = TOP_N, others: str = OTHE
     One aggregate, one shuffle.
     """
     guarded = _guard_label(series, key, others)
-    top = F.broadcast(top_keys(guarded, key, n).select(key, F.lit(True).alias("_top")))
-    labelled = guarded.join(top, key, "left")
-    is_top = F.col("_top").isNotNull()
-    parts = F.when(is_top, F.array(
-        F.struct(F.col(key).alias("label"), F.col("value").alias("value")),
-        F.struct(F.lit(others).alias("label"), F.lit(0.0).alias("value")),
-    )).otherwise(F.array(F.struct(F.lit(others).alias("label"), F.col("value").alias("value"))))
-    return (labelled.select("period", F.inline(parts))
-            .groupBy("period", "label").agg(F.sum("value").alias("value")))
+    return label_days(guarded, top_keys(guarded, key, n), key, others).drop("peak")
+
+
+def label_days(series: DataFrame, top: DataFrame, key: str, others: str = OTHERS) -> DataFrame:
+    """:func:`contribution` for given ``top`` keys, with the largest single value behind each sum as ``peak``."""
+    top = F.broadcast(top.select(key, F.lit(True).alias("_top")))
+    own = F.struct(F.when(F.col("_top"), F.col(key)).otherwise(F.lit(others)).alias("label"), "value",
+                   F.col("value").alias("peak"))
+    rest = F.struct(F.lit(others).alias("label"), F.lit(0.0).alias("value"), F.lit(None).cast("double").alias("peak"))
+    parts = F.when(F.col("_top"), F.array(own, rest)).otherwise(F.array(own))
+    return (series.join(top, key, "left").select("period", F.inline(parts))
+            .groupBy("period", "label").agg(F.sum("value").alias("value"), F.max("peak").alias("peak")))
+
+
+def days_by_key(series: DataFrame, key: str, others: str = OTHERS) -> DataFrame:
+    """One row per key: its ``total`` and its ``days``, an array of ``period, value`` as long as the range at most.
+
+    All views of a report follow from it, so the series is read once; those that need only totals never
+    read the days.  Fails if a key is named like the remainder.
+    """
+    return _guard_label(series, key, others).groupBy(key).agg(
+        F.sum("value").alias("total"), F.collect_list(F.struct("period", "value")).alias("days"))
 
 
 def contribution_wide(series: DataFrame, key: str, n: int = TOP_N, others: str = OTHERS) -> DataFrame:
@@ -105,9 +127,12 @@ def market_share(series: DataFrame, key: str, n: int = TOP_N, others: str = OTHE
     Returns ``label, total, share`` with unrounded percentages; at most n + 1
     rows reach the final window.
     """
-    guarded = _guard_label(series, key, others)
-    totals = totals_by_key(guarded, key)
-    top = top_keys(guarded, key, n).select(key, "total")
+    return shares_of_totals(totals_by_key(_guard_label(series, key, others), key), key, n, others)
+
+
+def shares_of_totals(totals: DataFrame, key: str, n: int = TOP_N, others: str = OTHERS) -> DataFrame:
+    """:func:`market_share` from ``key, total``."""
+    top = top_totals(totals, key, n).select(key, "total")
     rest = (totals.join(F.broadcast(top.select(key)), key, "left_anti")
             .agg(F.sum("total").alias("total"))
             .where(F.col("total") > 0)

@@ -19,6 +19,7 @@ from gridledger.functions.calendar import BUCKET_COLUMNS, normalise_grain
 from gridledger.operators import reports
 from gridledger.operators.observations import date_range, members
 from gridledger.operators.totals import to_long
+from gridledger.session import new_run_dir
 from gridledger.sources.tables import read_table
 
 
@@ -57,15 +58,30 @@ def timezone_view(series: DataFrame, filters: ReportFilters) -> DataFrame:
 
 def build_report(respondent_series: DataFrame, timezone_series: DataFrame,
                  filters: ReportFilters) -> dict[str, DataFrame]:
-    """Every dashboard view as a named DataFrame over shared filtered inputs."""
-    resp = respondent_view(respondent_series, filters)
-    tz = timezone_view(timezone_series, filters)
+    """Every dashboard view as a named DataFrame under one set of filters.
+
+    Each series is scanned once.  The selected operators' days are kept by operator in the shared folder,
+    and from them one small table of sums per day for the top operators and the rest; both stay there,
+    since the views read them.
+    """
+    spark, n, others = respondent_series.sparkSession, filters.top_n, filters.others_label
+    folder = new_run_dir(spark, "report")
+
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    selected = kept(reports.days_by_key(respondent_view(respondent_series, filters), "respondent", others), "respondents")
+    totals = selected.select("respondent", "total")
+    days = selected.select("respondent", F.inline("days"))
+    daily = kept(reports.label_days(days, reports.top_totals(totals, "respondent", n), "respondent", others), "days")
     return {
-        "trend": reports.trend(resp, filters.grain),
-        "kpis": reports.kpis(resp),
-        "regions": reports.totals_by_key(tz, "timezone"),
-        "contribution": reports.contribution(resp, "respondent", filters.top_n, filters.others_label),
-        "market_share": reports.market_share(resp, "respondent", filters.top_n, filters.others_label),
+        "trend": reports.trend(daily, filters.grain),
+        "kpis": reports.kpis_of_days(daily.groupBy("period").agg(F.sum("value").alias("day_total"),
+                                                                 F.max("peak").alias("day_peak"))),
+        "regions": reports.totals_by_key(timezone_view(timezone_series, filters), "timezone"),
+        "contribution": daily.select("period", "label", "value"),
+        "market_share": reports.shares_of_totals(totals, "respondent", n, others),
     }
 
 

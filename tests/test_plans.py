@@ -57,6 +57,17 @@ def test_top_n_is_a_bounded_sort(spark, data_root):
     assert "TakeOrderedAndProject" in text
 
 
+def test_report_scans_each_series_once(spark, data_root, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    written = []
+    monkeypatch.setattr(dashboard.reports, "days_by_key", lambda *args, made=dashboard.reports.days_by_key: written.append(
+        made(*args)) or written[-1])
+    texts = [_formatted(dashboard.demand_report(spark, tables)), *map(_formatted, written)]
+    for name in ("respondent_series", "timezone_series"):
+        scans = [line for text in texts for line in text.splitlines() if line.startswith("Location") and name in line]
+        assert len(scans) == 1, (name, scans)
+
+
 def test_revision_lines_shuffle_once(spark, data_root):
     text = _formatted(history.revision_history_frame(spark, os.path.join(data_root, "sf0.001")))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning") and "period" in line]
