@@ -10,7 +10,7 @@ from gridledger.sources.tables import read_table
 
 
 def export_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export both stored series as per-key CSV folders and read them back."""
+    """Export both stored series as one flat CSV file per key and read them back."""
     root = f"{new_run_dir(spark, 'series-files')}/series"
     export_series(read_table(spark, tables_dir, "respondent_series"), root, "respondent")
     export_series(read_table(spark, tables_dir, "timezone_series"), root, "timezone")

@@ -25,6 +25,23 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found if status.isDirectory()]
 
 
+def file_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files matching a Hadoop glob."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or [] if status.isFile()]
+
+
+def move_own_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file the caller wrote earlier in the same run; fails if the target exists."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise FileExistsError(f"could not move a file to {target}")
+
+
 def date_partitions(spark: SparkSession, folder: str, column: str, prefix: str = "") -> list[dt.date]:
     """Dates ``d`` of the ``column=d`` folders under ``folder/prefix``."""
     pattern = re.compile(rf"/{column}=(\d{{4}}-\d{{2}}-\d{{2}})$")

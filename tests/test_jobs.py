@@ -168,21 +168,20 @@ def test_payload_stream_quarantines_until_a_page_lands_validly(spark, data_root,
 
 def test_series_files_round_trip_keeps_exact_keys(spark, scratch):
     # Made-up keys with spaces, non-ASCII letters and characters that need escaping.
-    keys = ["New York", "Zürich Süd", "A/B", "x=y", "50%", "a+b", "PJM"]
+    stems = {"New York": "New York", "Zürich Süd": "Zürich Süd", "A/B": "A%2FB", "A%2FB": "A%252FB", "x=y": "x=y", "50%": "50%25",
+             "a+b": "a+b", "PJM": "PJM", "a:b": "a%3Ab", "_hidden": "%5Fhidden", ".": "%2E", "": "%", "what? [*]": "what? [*]"}
+    keys = list(stems)
     rows = [(k, D(2026, 1, 1) + dt.timedelta(days=i), float(i)) for k in keys for i in range(3)]
     series = spark.createDataFrame(rows, "respondent string, period date, value double")
     export_series(series, scratch, "respondent")
+    files = {name for name in os.listdir(f"{scratch}/respondent") if not name.startswith(".")}
+    assert files == {f"{stem}.csv" for stem in stems.values()}
+    with open(f"{scratch}/respondent/New York.csv") as lines:
+        assert lines.read() == "period,value\n2026-01-01,0.0\n2026-01-02,1.0\n2026-01-03,2.0\n"
     back = read_all_series(spark, scratch, kinds=("respondent",))
     expected = series.select(F.lit("respondent").alias("series"), F.col("respondent").alias("key"), "period",
                              "value")
     _same(back, expected)
-    folders = [d for d in os.listdir(f"{scratch}/respondent") if not d.startswith(("_", "."))]
-    assert len(folders) == len(keys)
-    for folder in folders:
-        files = [f for f in os.listdir(f"{scratch}/respondent/{folder}") if f.endswith(".csv")]
-        assert len(files) == 1
-        lines = open(f"{scratch}/respondent/{folder}/{files[0]}").read().splitlines()
-        assert lines[0] == "period,value" and lines[1:] == sorted(lines[1:])
 
 
 def test_reader_accepts_flat_files_and_plain_folders(spark, scratch):
