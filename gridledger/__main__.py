@@ -18,7 +18,7 @@ from gridledger.plans import cleaning, dashboard, ingest
 from gridledger.session import build_session
 from gridledger.sources.tables import read_table
 from gridledger.sources.warehouse import Warehouse
-from gridledger.streaming.payload_stream import current_series, stream_daily_runs
+from gridledger.streaming.payload_stream import compact_landed_pages, current_series, stream_daily_runs
 from gridledger.streaming.snapshot_stream import incremental_ingest
 
 
@@ -60,6 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--warehouse", required=True)
     stream.add_argument("--tables")
 
+    compact = jobs.add_parser("compact", help="compact what the stream of pages has landed")
+    compact.add_argument("--warehouse", required=True)
+
     clean = jobs.add_parser("clean", help="clean the stored operator series")
     clean.add_argument("--tables", required=True)
     clean.add_argument("--output", required=True)
@@ -87,6 +90,8 @@ def main(argv: list[str] | None = None) -> None:
             current_series(warehouse).write.mode("overwrite").partitionBy("series").parquet(f"{warehouse.root}/current_series")
         else:
             incremental_ingest(warehouse, args.landing, checkpoint)
+    elif args.job == "compact":
+        compact_landed_pages(Warehouse.open(spark, args.warehouse))
     elif args.job == "clean":
         series = read_table(spark, args.tables, "respondent_series")
         cleaning.clean_and_save(series, "respondent", args.output)

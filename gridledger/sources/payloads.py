@@ -144,6 +144,21 @@ def latest_valid_landings(parsed: DataFrame, materialized: bool = False) -> Data
             .drop("_rank"))
 
 
+def current_landings(parsed: DataFrame, every_failure: bool = False) -> DataFrame:
+    """``payload_id`` of the landings that still matter: of each page its latest valid one, however late broken ones came.
+
+    A page without a valid landing keeps its latest one, or with ``every_failure`` all of them.  Only the
+    narrow landing columns are moved.
+    """
+    valid = F.col("reason").isNull()
+    page = Window.partitionBy(*PAGE_KEY)
+    best_first = page.orderBy(valid.desc(), F.col("landed_at").desc(), F.col("payload_id").desc())
+    ranked = (parsed.select(*PAGE_KEY, "landed_at", "payload_id", "reason")
+              .withColumn("_rank", F.row_number().over(best_first))
+              .withColumn("_delivered", F.bool_or(valid).over(page)))
+    return ranked.where((F.col("_rank") == 1) | (F.lit(every_failure) & ~F.col("_delivered"))).select("payload_id")
+
+
 def page_status(parsed: DataFrame) -> DataFrame:
     """One row per page: whether it has a valid landing, and how many landings."""
     return parsed.groupBy(*PAGE_KEY).agg(

@@ -1,8 +1,9 @@
 """Stored tables the jobs maintain: snapshots, revision logs and daily series.
 
-All are Parquet folders partitioned by a date column, written with dynamic
-partition overwrite so a job replaces exactly the partitions it produces and
-leaves the rest alone.  A store may sit on top of a read-only *base* table
+Snapshots and logs are Parquet folders partitioned by a date column, written with
+dynamic partition overwrite so a job replaces exactly the partitions it produces and
+leaves the rest alone.  Series are published in versions, so an update of many months
+shows as a whole.  A store may sit on top of a read-only *base* table
 (for instance snapshots or series kept elsewhere before this store existed):
 reads see the base except where the store has rewritten a partition, so
 adopting an existing table costs nothing until a partition is touched.
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 
 from gridledger.operators.merge import merge_versions
 from gridledger.schemas import RAW_SNAPSHOTS, REVISIONS, SNAPSHOT_COLUMNS
-from gridledger.sources.listing import date_partitions, remove_own_folder
+from gridledger.sources.listing import date_partitions
+from gridledger.sources.versions import Versions
 
 
 def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
@@ -158,25 +160,23 @@ def _months_predicate(months: list[dt.date]) -> Column:
 
 
 class SeriesStore:
-    """A daily series (``key, period, value, version``) partitioned by month.
+    """A daily series (``key, period, value, version``), stored by month.
 
-    Upserts rewrite only the months a batch touches: the merged months are
-    staged in the shared folder first and then swapped in with dynamic
-    partition overwrite, so the table is never read and overwritten by the
-    same job and a failed run leaves it intact.
+    An upsert rewrites the months its batch touches into a new folder.  Which folder holds each month is
+    part of the published version, which several series can share to change together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, staging_dir: str,
-                 base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str, versions: Versions, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self.key = key
-        self.staging_dir = staging_dir
+        self.versions = versions
         self.schema = T.StructType([
             T.StructField(key, T.StringType()),
             T.StructField("period", T.DateType()),
             T.StructField("value", T.DoubleType()),
             T.StructField("version", T.DateType()),
+            T.StructField("update", T.StringType()),
             T.StructField("month", T.DateType()),
         ])
         self.base = None
@@ -184,43 +184,48 @@ class SeriesStore:
             self.base = base.select(key, "period", "value",
                                     F.lit(None).cast("date").alias("version"), _month().alias("month"))
 
-    def _own(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.schema, self.path)
+    def _held(self, state: dict) -> dict[dt.date, str]:
+        return {dt.date.fromisoformat(month): update for month, update in state.get(self.key, {}).items()}
 
     def written_months(self) -> list[dt.date]:
-        return date_partitions(self.spark, self.path, "month")
+        return sorted(self._held(self.versions.read()[1]))
 
-    def _rows(self, months: list[dt.date] | None) -> DataFrame:
-        written = self.written_months()
-        own = self._own() if written else None
+    def _rows(self, months: list[dt.date] | None, state: dict) -> DataFrame:
+        held = self._held(state)
+        wanted = [f"{self.path}/update={update}/month={month}" for month, update in held.items()
+                  if months is None or month in months]
         parts = []
-        if own is not None:
-            parts.append(own if months is None else own.where(F.col("month").isin(months)))
+        if wanted:
+            parts.append(self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*wanted))
         if self.base is not None:
             base = self.base if months is None else self.base.where(_months_predicate(months))
-            if written:
-                base = base.where(~F.col("month").isin(written))
+            if held:
+                base = base.where(~F.col("month").isin(list(held)))
             parts.append(base)
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return reduce(DataFrame.unionByName, [p.select(*self.schema.fieldNames()) for p in parts])
+            parts.append(self.spark.createDataFrame([], self.schema))
+        return reduce(DataFrame.unionByName, [p.select(self.key, "period", "value", "version") for p in parts])
 
-    def read(self) -> DataFrame:
-        """Current rows: ``key, period, value, version``."""
-        return self._rows(None).drop("month")
+    def read(self, state: dict | None = None) -> DataFrame:
+        """Current rows: ``key, period, value, version``, or those of the version ``state`` that was read before."""
+        return self._rows(None, self.versions.read()[1] if state is None else state)
 
-    def upsert(self, batch: DataFrame) -> list[dt.date]:
-        """Merge ``batch`` (``key, period, value, version``); returns the touched months."""
+    def stage(self, batch: DataFrame, state: dict) -> dict[str, str]:
+        """Merge ``batch`` (``key, period, value, version``) into new month folders that no reader sees yet.
+
+        Returns the folders of all months, for the document to publish.
+        """
         batch = batch.select(self.key, "period", "value", F.col("version").cast("date"))
         months = sorted(r[0] for r in batch.select(_month().alias("m")).distinct().collect())
         if not months:
-            return []
-        current = self._rows(months).drop("month")
-        merged = merge_versions(current, batch, self.key).withColumn("month", _month())
-        staged_path = f"{self.staging_dir}/{self.key}-{uuid.uuid4().hex[:12]}"
+            return state.get(self.key, {})
+        merged = merge_versions(self._rows(months, state), batch, self.key).withColumn("month", _month())
+        update = uuid.uuid4().hex[:12]
         (merged.hint("rebalance", "month").sortWithinPartitions("month", self.key, "period")
-         .write.partitionBy("month").parquet(staged_path))
-        staged = self.spark.read.schema(self.schema).parquet(staged_path)
-        _overwrite_partitions(staged.select(*self.schema.fieldNames()), self.path, "month")
-        remove_own_folder(self.spark, staged_path)
-        return months
+         .write.partitionBy("month").parquet(f"{self.path}/update={update}"))
+        return state.get(self.key, {}) | {month.isoformat(): update for month in months}
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge ``batch`` and publish the result."""
+        number, state = self.versions.read()
+        self.versions.publish(number, state | {self.key: self.stage(batch, state)})

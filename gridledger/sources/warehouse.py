@@ -9,8 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.operators.totals import SERIES_KEYS, to_long
 from gridledger.sources.listing import remove_own_folder
 from gridledger.sources.stores import RevisionLog, SeriesStore, SnapshotStore
+from gridledger.sources.versions import Versions
 
 
 @dataclass
@@ -34,14 +36,14 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str, snapshot_base: DataFrame | None = None,
              timezone_base: DataFrame | None = None, respondent_base: DataFrame | None = None) -> "Warehouse":
         root = root.rstrip("/")
-        staging = f"{root}/_staging"
+        versions = Versions(spark, f"{root}/series/_versions")
         return cls(
             spark=spark,
             root=root,
             snapshots=SnapshotStore(spark, f"{root}/snapshots", snapshot_base),
             revisions=RevisionLog(spark, f"{root}/revisions"),
-            timezone_series=SeriesStore(spark, f"{root}/series/timezone", "timezone", staging, timezone_base),
-            respondent_series=SeriesStore(spark, f"{root}/series/respondent", "respondent", staging,
+            timezone_series=SeriesStore(spark, f"{root}/series/timezone", "timezone", versions, timezone_base),
+            respondent_series=SeriesStore(spark, f"{root}/series/respondent", "respondent", versions,
                                           respondent_base),
         )
 
@@ -70,23 +72,25 @@ class Warehouse:
             remove_own_folder(self.spark, self.staged.pop())
 
     def upsert_totals(self, totals: DataFrame) -> None:
-        """Upsert long-form totals (``series, key, period, value, version``) into both series.
+        """Upsert long-form totals (``series, key, period, value, version``) into both series at once.
 
-        The two upserts touch different tables, so their jobs are submitted
-        together and share the executors instead of running one after the other.
+        The merges write different folders, so their jobs are submitted together and share the executors
+        instead of running one after the other.  Both series are published in one step: a reader gets all
+        months of both as they were or as they are now, and after a failure it is enough to run again.
         """
-        def upsert(kind: str) -> None:
+        number, state = self.timezone_series.versions.read()
+
+        def stage(kind: str) -> dict[str, str]:
             batch = totals.where(F.col("series") == kind).select(F.col("key").alias(kind), "period", "value",
                                                                   "version")
-            self.series(kind).upsert(batch)
+            return self.series(kind).stage(batch, state)
 
         with ThreadPoolExecutor(max_workers=2) as pool:
-            list(pool.map(upsert, ("timezone", "respondent")))
+            staged = dict(zip(SERIES_KEYS, pool.map(stage, SERIES_KEYS)))
+        if state | staged != state:
+            self.timezone_series.versions.publish(number, state | staged)
 
     def series_long(self) -> DataFrame:
-        """Both series as ``series, key, period, value``."""
-        tz = self.timezone_series.read().select(F.lit("timezone").alias("series"), F.col("timezone").alias("key"),
-                                                "period", "value")
-        resp = self.respondent_series.read().select(F.lit("respondent").alias("series"),
-                                                    F.col("respondent").alias("key"), "period", "value")
-        return tz.unionByName(resp)
+        """Both series of one version as ``series, key, period, value``."""
+        state = self.timezone_series.versions.read()[1]
+        return to_long(self.timezone_series.read(state), self.respondent_series.read(state))

@@ -33,6 +33,7 @@ from gridledger.sources.listing import glob_names
 from gridledger.sources.payloads import (
     PAGE_KEY,
     RECORD_SCHEMA,
+    current_landings,
     latest_valid_landings,
     page_status,
     parse_landings,
@@ -78,7 +79,7 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
     complete its daily runs, ``one_day_pages`` makes them pages of their run date like any other.
     """
     spark = warehouse.spark
-    landed = LandingTable(spark, f"{warehouse.root}/landed_pages", PARSED_LANDINGS, "run_date")
+    landed = landed_pages(warehouse)
     log = StreamedRevisionLog(spark, f"{warehouse.root}/stream_revisions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -120,6 +121,29 @@ def stream_daily_runs(warehouse: Warehouse, source: str, checkpoint: str, file_g
     return log
 
 
+def landed_pages(warehouse: Warehouse) -> LandingTable:
+    """Every landing the stream has read, parsed."""
+    return LandingTable(warehouse.spark, f"{warehouse.root}/landed_pages", PARSED_LANDINGS, "run_date")
+
+
+def compact_landed_pages(warehouse: Warehouse) -> bool:
+    """Compact the stream's landings: of each page its valid one, or all failed ones while there is none.
+
+    Runs, totals and the quarantine list come out the same afterwards.
+    """
+    return landed_pages(warehouse).compact(
+        lambda rows: rows.join(current_landings(rows, every_failure=True), "payload_id", "left_semi"))
+
+
+def compact_landings(landings: LandingTable) -> bool:
+    """Compact a table of raw landings to one per page; bodies are parsed once to judge them."""
+    def combine(rows: DataFrame) -> DataFrame:
+        judged = parse_landings(rows).select(*PAGE_KEY, "landed_at", "payload_id", "reason")
+        return rows.join(current_landings(judged), "payload_id", "left_semi")
+
+    return landings.compact(combine)
+
+
 def latest_checks(warehouse: Warehouse) -> DataFrame:
     """The latest evaluation of every run: ``run_date, pages_without_valid_landing, batch_id``."""
     spark, path = warehouse.spark, f"{warehouse.root}/quarantine"
@@ -138,8 +162,7 @@ def quarantined_runs(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def quarantined_pages(warehouse: Warehouse) -> DataFrame:
     """The pages that keep runs in quarantine, with why their latest landing is not valid."""
-    landed = LandingTable(warehouse.spark, f"{warehouse.root}/landed_pages", PARSED_LANDINGS, "run_date").read()
-    return (landed.groupBy(*PAGE_KEY)
+    return (landed_pages(warehouse).read().groupBy(*PAGE_KEY)
             .agg(F.count("*").alias("landings"), F.max("landed_at").alias("last_landed_at"),
                  F.max_by("reason", F.struct("landed_at", "payload_id")).alias("reason"),
                  F.bool_or(F.col("reason").isNull()).alias("_valid"))
