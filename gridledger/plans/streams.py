@@ -16,6 +16,7 @@ from gridledger.sources.listing import glob_names
 from gridledger.sources.tables import read_table, table_path
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.payload_stream import current_series, quarantined_pages, stream_daily_runs
+from gridledger.streaming.rollups import refresh_rollups, rollups
 from gridledger.streaming.snapshot_stream import incremental_ingest as ingest_snapshot_files
 from gridledger.streaming.snapshot_stream import revision_log_stream
 
@@ -26,15 +27,25 @@ def landed_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str,
     return (path, None) if glob_names(spark, path) else (tables_dir, f"{name}.parquet")
 
 
-def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both series after streaming every landed snapshot file into them."""
-    root = new_run_dir(spark, "incremental-ingest")
+def _ingested(spark: SparkSession, tables_dir: str, job: str, **options) -> Warehouse:
+    """A fresh warehouse over the stored series after streaming every landed snapshot file into it."""
+    root = new_run_dir(spark, job)
     warehouse = Warehouse.open(spark, root,
                                timezone_base=read_table(spark, tables_dir, "timezone_series"),
                                respondent_base=read_table(spark, tables_dir, "respondent_series"))
     source, pattern = landed_files(spark, tables_dir, "raw_snapshots")
-    ingest_snapshot_files(warehouse, source, f"{root}/_checkpoint", file_glob=pattern)
-    return warehouse.series_long()
+    ingest_snapshot_files(warehouse, source, f"{root}/_checkpoint", file_glob=pattern, **options)
+    return warehouse
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both series after streaming every landed snapshot file into them."""
+    return _ingested(spark, tables_dir, "incremental-ingest").series_long()
+
+
+def stream_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly, monthly and yearly totals of both series, kept current while snapshots stream in."""
+    return rollups(_ingested(spark, tables_dir, "rollup-stream", after_update=refresh_rollups))
 
 
 def streaming_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +102,11 @@ SELECT series, key, period, value FROM stored s
 WHERE NOT EXISTS (SELECT 1 FROM totals t WHERE t.series = s.series AND t.key = s.key AND t.period = s.period)
 """
 
+STREAM_ROLLUPS_SQL = f"""
+SELECT series, key, grain, CAST(date_trunc(grain, period) AS DATE) AS start, sum(value) AS value, count(value) AS days
+FROM ({INCREMENTAL_INGEST_SQL}), (SELECT unnest(['week', 'month', 'year']) AS grain) GROUP BY ALL
+"""
+
 STREAMING_REVISION_LOG_SQL = REVISION_HISTORY_SQL
 
 STREAM_DAILY_PAYLOADS_SQL = PAYLOAD_CTES + """

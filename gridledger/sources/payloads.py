@@ -179,14 +179,14 @@ def require_valid_pages(parsed: DataFrame, what: str) -> None:
         raise ValueError(f"{what}: page(s) without a valid landing: {pages}")
 
 
-def typed_records(chosen: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def typed_records(chosen: DataFrame, keep: list[str] | None = None, keep_missing: bool = False) -> DataFrame:
     """Explode chosen landings into typed observations.
 
     ``period`` becomes a date (the landing is valid, so every period parses);
     ``value`` becomes a double when it is a plain decimal number and the
-    record is dropped otherwise.  Zero and negative values stay.  ``keep``
-    names landing columns to carry along (``payload_id`` and ``run_date`` by
-    default).
+    record is dropped otherwise, or its value null with ``keep_missing``.
+    Zero and negative values stay.  ``keep`` names landing columns to carry
+    along (``payload_id`` and ``run_date`` by default).
     """
     keep = keep or ["payload_id", "run_date"]
     exploded = chosen.select(*keep, F.explode("records").alias("r"))
@@ -199,4 +199,4 @@ def typed_records(chosen: DataFrame, keep: list[str] | None = None) -> DataFrame
             field = plain_number(field)
         columns.append(field.alias(dst))
     typed = exploded.select(*keep, *columns)
-    return typed.where(F.col("value").isNotNull()).select(*keep, *OBSERVATION_COLUMNS)
+    return typed.where(F.col("value").isNotNull() | F.lit(keep_missing)).select(*keep, *OBSERVATION_COLUMNS)

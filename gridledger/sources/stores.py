@@ -187,8 +187,8 @@ class SeriesStore:
     def _held(self, state: dict) -> dict[dt.date, str]:
         return {dt.date.fromisoformat(month): update for month, update in state.get(self.key, {}).items()}
 
-    def written_months(self) -> list[dt.date]:
-        return sorted(self._held(self.versions.read()[1]))
+    def written_months(self, state: dict | None = None) -> list[dt.date]:
+        return sorted(self._held(self.versions.read()[1] if state is None else state))
 
     def _rows(self, months: list[dt.date] | None, state: dict) -> DataFrame:
         held = self._held(state)
@@ -206,9 +206,9 @@ class SeriesStore:
             parts.append(self.spark.createDataFrame([], self.schema))
         return reduce(DataFrame.unionByName, [p.select(self.key, "period", "value", "version") for p in parts])
 
-    def read(self, state: dict | None = None) -> DataFrame:
-        """Current rows: ``key, period, value, version``, or those of the version ``state`` that was read before."""
-        return self._rows(None, self.versions.read()[1] if state is None else state)
+    def read(self, state: dict | None = None, months: list[dt.date] | None = None) -> DataFrame:
+        """``key, period, value, version`` of all or the given months, now or in the version ``state`` that was read before."""
+        return self._rows(months, self.versions.read()[1] if state is None else state)
 
     def stage(self, batch: DataFrame, state: dict) -> dict[str, str]:
         """Merge ``batch`` (``key, period, value, version``) into new month folders that no reader sees yet.

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,12 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 # ---------------------------------------------------------------- series
 
 def incremental_ingest(warehouse: Warehouse, source: str, checkpoint: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Process all snapshot files landed in folder ``source`` since the last run."""
+                       max_files_per_trigger: int | None = None,
+                       after_update: Callable[[Warehouse], None] | None = None) -> None:
+    """Process all snapshot files landed in folder ``source`` since the last run.
+
+    ``after_update`` is called whenever the series changed, and once at the end.
+    """
     spark = warehouse.spark
     landed = LandingTable(spark, f"{warehouse.root}/landed_totals", PARTIAL_TOTALS, "snapshot_date")
 
@@ -104,8 +109,12 @@ def incremental_ingest(warehouse: Warehouse, source: str, checkpoint: str, file_
             warehouse.upsert_totals(warehouse.stage(latest_of(whole), f"stream-totals-{batch_id}"))
         finally:
             warehouse.clear_staging()
+        if after_update:
+            after_update(warehouse)
 
     run_available(snapshot_stream(spark, source, file_glob, max_files_per_trigger), handle, checkpoint)
+    if after_update:  # the last run may have stopped just before it
+        after_update(warehouse)
 
 
 # ---------------------------------------------------------------- revision logs

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["api_payloads", "outage_payloads", "raw_snapshots", "respondent_series", "timezone_series"]
@@ -20,6 +21,8 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _cell(value):
+    if isinstance(value, (list, np.ndarray)):
+        return tuple(map(_cell, value))
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
