@@ -22,8 +22,9 @@ from gridledger.llm.texts import WORDS, as_bytes, documents, mix, sequences
 
 WINDOW = 13
 SEED = 4
-# Texts handled at once in a task, and text whose windows meet in one bucket, in bytes.
+# Texts read at once in a task, texts whose windows are dealt at once, and text whose windows meet in one bucket, in bytes.
 CHUNK_BYTES = 12_000_000
+DEALT_BYTES = 5_000_000
 BUCKET_BYTES = 8_000_000
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -79,7 +80,7 @@ def deal_windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -
     often a passage occurs, a bucket meets it once per chunk.
     """
     seed = min(SEED, window)
-    for turn, (ids, texts) in enumerate(chunks(batches)):
+    for turn, (ids, texts) in enumerate(chunks(batches, DEALT_BYTES)):
         words = [text.split() for text in texts]
         sizes = np.array([len(found) for found in words])
         hashes = WORDS.of(list(chain.from_iterable(words)))
