@@ -181,12 +181,13 @@ def keep_words(text: bytes, spans: list[int] | None) -> tuple[int, int, bytes]:
     return len(words), len(words) - len(kept), b" ".join(kept)
 
 
-def without_repeats(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """All rows and columns of ``texts`` with ``passage_result``: ``n_words``, ``n_removed`` and the ``kept`` text.
+def without_repeats(texts: DataFrame, window: int = WINDOW, result: str = "passage_result") -> DataFrame:
+    """All rows and columns of ``texts`` with a column ``result``: ``n_words``, ``n_removed`` and the ``kept`` text.
 
     Words are separated by ASCII white space.  A word goes if it lies in ``window`` consecutive words that
     also stand in a document with a smaller doc_id.  A null text has no words; rows without a doc_id
     keep all of theirs and count for no other row; rows that share a doc_id are taken for the same text.
+    A column of ``texts`` that has the name of the result is replaced; other names never clash.
     """
 
     @arrow_udf("n_words long, n_removed long, kept string")
@@ -196,9 +197,11 @@ def without_repeats(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             [pa.array([row[0] for row in found], pa.int64()), pa.array([row[1] for row in found], pa.int64()),
              pa.array([row[2].decode() for row in found], pa.string())], names=["n_words", "n_removed", "kept"])
 
-    spans = repeated_spans(texts, window).select(F.col("doc_id").alias("passage_doc"), F.col("spans").alias("passage_spans"))
-    joined = texts.join(spans, texts["doc_id"] == spans["passage_doc"], "left")
-    return joined.withColumn("passage_result", remove(texts["text"], F.col("passage_spans"))).drop("passage_doc", "passage_spans")
+    # The row travels as one column, so none of its names meets those of the spans.
+    spans = repeated_spans(texts, window).select(F.col("doc_id").alias("passage_doc"), "spans")
+    joined = texts.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("passage_doc"), "left")
+    changed = remove(F.col("row.text"), F.col("spans")).alias(result)
+    return joined.select(*[F.col("row")[name].alias(name) for name in texts.columns if name != result], changed)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

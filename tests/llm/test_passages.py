@@ -55,3 +55,12 @@ def test_overlapping_passages(spark, monkeypatch, size):
     assert found.pop(None)[1] == 0
     assert found == plain(rows)
     assert passages.without_repeats(table.limit(0)).collect() == []
+
+
+def test_names_of_other_columns_never_clash(spark):
+    # Made-up texts of repeated words.
+    words = " ".join(f"w{k}" for k in range(20))
+    table = spark.createDataFrame([(1, words, 7, "a", "b"), (2, words, 8, "c", "d")],
+                                  "doc_id long, text string, spans long, row string, passage_doc string")
+    found = {r.doc_id: (r.spans, r.row, r.passage_doc, r.passage_result.n_removed) for r in passages.without_repeats(table).collect()}
+    assert found == {1: (7, "a", "b", 0), 2: (8, "c", "d", 20)}

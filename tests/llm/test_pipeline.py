@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -10,7 +11,7 @@ import corpus_pipeline
 def test_stages_keep_columns_and_handle_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for extra in ("score", "spans", "found", "print", "label"):  # names that operators use themselves
+    for extra in ("score", "spans", "found", "print", "label", "passages", "passage_doc", "row"):  # names that operators use themselves
         docs = docs.withColumn(extra, F.lit(1))
     docs = docs.union(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))).cache()
     before = docs.count()
@@ -24,6 +25,13 @@ def test_stages_keep_columns_and_handle_odd_rows(spark, data_root):
     assert docs.filter("n_chars <> length(text)").count() == 0
 
 
+def test_documents_without_labels_are_an_error(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    unlabelled = spark.createDataFrame([(-1, "Made-up text for this test.")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="no labelled documents"):
+        corpus_pipeline.keep_good(spark, unlabelled, folder)
+
+
 def test_run_gives_token_ids(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     found = corpus_pipeline.run(spark, folder)
