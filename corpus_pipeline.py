@@ -21,9 +21,16 @@ from gridledger.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
+    """Drop documents that the quality classifier, trained on the labelled ones, rejects.
+
+    Null and empty texts are judged like any other.  Without a single labelled document nothing can be
+    learned, and every document would be dropped, so this is an error.
+    """
     ship_package(spark)
-    score = quality_score(spark, fit_quality(docs, read_table(spark, tables_dir, "labels")))
+    weights = fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    if not weights.any() and not docs.isEmpty():
+        raise ValueError(f"{tables_dir}: no labelled documents to learn their quality from")
+    score = quality_score(spark, weights)
     return docs.filter(score(F.col("text")) >= ACCEPTED)
 
 
@@ -43,13 +50,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A document that consists of such passages keeps its row, with an empty text.
     """
     ship_package(spark)
-    cut = F.col("passage_result.n_removed") > 0
-    result = without_repeats(docs)
-    changed = {"text": F.when(cut, F.col("passage_result.kept")).otherwise(docs["text"])}
+    name = "passages"
+    while name in docs.columns:
+        name += "_"
+    result = without_repeats(docs, result=name)
+    found = result[name]
+    changed = {"text": F.when(found["n_removed"] > 0, found["kept"]).otherwise(result["text"])}
     if "n_chars" in docs.columns:
-        length = F.length("passage_result.kept").cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(cut, length).otherwise(docs["n_chars"])
-    return result.select(*[changed.get(name, docs[name]).alias(name) for name in docs.columns])
+        length = F.length(found["kept"]).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(found["n_removed"] > 0, length).otherwise(result["n_chars"])
+    return result.select(*[changed.get(column, result[column]).alias(column) for column in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
