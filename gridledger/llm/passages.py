@@ -1,9 +1,9 @@
-"""Removal of passages that an earlier document has already, by seeds and their extension.
+"""Removal of passages that an earlier document has already, found by seeds.
 
 Every run of thirteen words has one seed in it, a short word sequence chosen by its hash, so equal runs
-have equal seeds wherever they stand.  Documents meet on their seeds; each match is extended over
-all runs of words around the seed, to both sides, and runs that follow each other make up the longest
-common passage.  Only words of such passages are removed.
+have equal seeds wherever they stand.  All runs are dealt to buckets by their seeds and compared there by
+hash; equal runs that follow each other make up the longest common passage.  Only words of such passages
+are removed.
 """
 
 from __future__ import annotations
