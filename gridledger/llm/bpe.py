@@ -2,7 +2,8 @@
 
 The longest vocabulary entries are proposed from left to right.  A proposal is what merging would
 give exactly when every two neighbouring tokens, taken by themselves, merge into just these two, so
-one lookup per pair verifies most words.  Only words with a failing pair are merged step by step.
+one lookup per pair verifies most words.  Only words with a failing pair are merged step by step, all of a
+batch together.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ import heapq
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,14 @@ from pyspark.sql.functions import arrow_udf
 from gridledger.llm.texts import as_bytes, documents, word_and_stop
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+TOGETHER = 4_000_000
+# Words are merged in groups of at most these lengths, in bytes; longer ones than LONG by themselves.
+WIDTHS = (6, 9, 12, 16, 24, 40)
+LONG = 80
+# Bytes are the symbols 0 to 255.
+WORD_END = 256
+SYMBOLS = 257
+NEVER = np.int32(2**31 - 1)
 
 
 def byte_letters() -> dict[int, str]:
@@ -33,119 +43,216 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in plain} | {byte: chr(256 + k) for k, byte in enumerate(others)}
 
 
-class PairVerdicts(dict):
-    """Whether two tokens stay as they are when their joined text is merged, found once per pair."""
-
-    def __init__(self, tokenizer: WordBpe):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, pair: int) -> bool:
-        own = self.tokenizer
-        tokens = [own.tokens[token] for token in divmod(pair, own.end + 1) if token != own.end]
-        verdict = own.merge([symbol for token in tokens for symbol in own.symbols(token)]) == tokens
-        self[pair] = verdict
-        return verdict
+def cut(ids: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+    """The ids of each word as the bytes of 32-bit integers."""
+    data, ends = ids.astype(np.int32).tobytes(), (np.cumsum(sizes) * 4).tolist()
+    return (data[start:end] for start, end in zip([0, *ends], ends))
 
 
 class WordBpe:
-    """A tokenizer file of the byte-level BPE kind whose words end with a suffix."""
+    """A tokenizer file of the byte-level BPE kind whose words end with a suffix.
+
+    Words are handled many at a time, as arrays of bytes or token ids that stand one behind the other.
+    """
 
     def __init__(self, definition: bytes, remembered: int = 250_000):
         spec = json.loads(definition)
         model = spec["model"]
-        self.suffix = model["end_of_word_suffix"]
-        self.ids = model["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        suffix, ids, letters = model["end_of_word_suffix"], model["vocab"], byte_letters()
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.tokens = {number: token for token, number in (self.ids | self.special).items()}
-        self.end = max(self.tokens) + 1  # stands behind the last token of a word
-        self.longest = max(map(len, self.ids))
-        self.letters = byte_letters()
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.tokens = {number: token for token, number in (ids | self.special).items()}
+        self.size = max(self.tokens) + 1
+        # The token of every byte inside a word, and at its end.
+        self.inner = np.array([ids[letters[byte]] for byte in range(256)], np.int32)
+        self.last = np.array([ids[letters[byte] + suffix] for byte in range(256)], np.int32)
+        merges = [(ids[left] * self.size + ids[right], ids[left + right]) for left, right in model["merges"]]
+        self.ranks = {pair: rank for rank, (pair, _) in enumerate(merges)}
+        self.merged = np.array([token for _, token in merges], np.int32)
+        self.pairs = np.array(sorted(self.ranks), np.int64)
+        self.pair_ranks = np.array([self.ranks[pair] for pair in self.pairs.tolist()], np.int32)
+        self.spell_tokens({number: (byte,) for byte, number in enumerate(self.inner.tolist())}
+                          | {number: (byte, WORD_END) for byte, number in enumerate(self.last.tolist())}, merges)
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.verdicts = PairVerdicts(self)
         self.known: dict[bytes, bytes] = {}
         self.forget()
         self.remembered = remembered
 
+    def spell_tokens(self, spelling: dict[int, tuple[int, ...]], merges: list[tuple[int, int]]) -> None:
+        """Find the bytes of every token, and build the tree in which the longest one at a place is looked up."""
+        for pair, token in merges:
+            left, right = divmod(pair, self.size)
+            spelling[token] = spelling[left] + spelling[right]
+        branches: dict[int, int] = {}
+        token_at = [-1]
+        for token, symbols in spelling.items():
+            node = 0
+            for symbol in symbols:
+                node = branches.setdefault(node * SYMBOLS + symbol, len(token_at))
+                if node == len(token_at):
+                    token_at.append(-1)
+            token_at[node] = token
+        self.branches = np.array(sorted(branches), np.int64)
+        self.nodes = np.array([branches[branch] for branch in self.branches.tolist()], np.int32)
+        self.token_at = np.array(token_at, np.int32)
+        # The letters of every token as tokens, one behind the other.
+        lettered = [[*self.inner[[*symbols[:-2]]], self.last[symbols[-2]]] if symbols[-1] == WORD_END else self.inner[[*symbols]]
+                    for symbols in (spelling.get(token, (0,)) for token in range(self.size))]
+        self.letter_counts = np.array([len(found) for found in lettered])
+        self.letter_starts = np.cumsum(self.letter_counts) - self.letter_counts
+        self.letters = np.concatenate(lettered).astype(np.int32)
+        merged, counts = self.merge(self.letters, self.letter_counts)
+        self.whole = (counts == 1) & (merged[np.cumsum(counts) - counts] == np.arange(self.size))
+
     def forget(self) -> None:
-        """Start new stores of chunks and words; chunks of the last store that come again move to the new one."""
+        """Start new stores of chunks, words and pairs; chunks of the last store that come again move to the new one."""
         self.known, self.earlier = {}, self.known
         self.words = {token: np.array([number], np.int32).tobytes() for token, number in self.special.items()}
-
-    def symbols(self, token: str) -> list[str]:
-        """The single-letter symbols of a token; the word end belongs to the last letter."""
-        if token.endswith(self.suffix) and token != self.suffix:
-            letters = list(token.removesuffix(self.suffix))
-            return [*letters[:-1], letters[-1] + self.suffix]
-        return list(token)
-
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Merge the best-ranked pair, the leftmost first, until no pair can be merged."""
-        if len(symbols) > 50:
-            return self.merge_long(symbols)
-        parts, none = list(symbols), len(self.ranks)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, none) for pair in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == none:
-                break
-            at = ranks.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def merge_long(self, symbols: list[str]) -> list[str]:
-        """The same with a queue of pairs, whose time does not grow with the square of the length."""
-        parts: list[str | None] = list(symbols)
+        self.verdicts: dict[int, bool] = {}
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of token pairs; NEVER where a pair does not merge."""
+        pairs = left.astype(np.int64) * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], NEVER)
+
+    def merge(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the best-ranked pair of every word, the leftmost first, until none can be merged.
+
+        ``sizes`` counts the tokens of each word.  All words of about one length take each step together.
+        """
+        tokens, left, starts = tokens.copy(), sizes.copy(), np.cumsum(sizes) - sizes
+        lowest = 1
+        for width in (*WIDTHS, LONG):
+            rows = np.flatnonzero((sizes > lowest) & (sizes <= width))
+            lowest = width
+            if not len(rows):
+                continue
+            inside = np.arange(width) < sizes[rows, None]
+            grid = np.where(inside, tokens[np.minimum(starts[rows, None] + np.arange(width), len(tokens) - 1)], 0)
+            ranks = np.full(grid.shape, NEVER, np.int32)
+            ranks[:, :-1][inside[:, 1:]] = self.rank(grid[:, :-1][inside[:, 1:]], grid[:, 1:][inside[:, 1:]])
+            while len(rows):
+                at = ranks.argmin(axis=1)
+                best = ranks[np.arange(len(rows)), at]
+                done = best == NEVER
+                if done.any():
+                    ended = np.arange(grid.shape[1]) < left[rows[done], None]
+                    tokens[(starts[rows[done], None] + np.arange(grid.shape[1]))[ended]] = grid[done][ended]
+                    rows, grid, ranks, at, best = rows[~done], grid[~done], ranks[~done], at[~done], best[~done]
+                    if not len(rows):
+                        break
+                # The right token of the pair leaves its row, and so does the rank of the pair.
+                every, keep = np.arange(len(rows)), np.ones(grid.shape, bool)
+                grid[every, at] = self.merged[best]
+                keep[every, at + 1] = False
+                grid = grid[keep].reshape(len(rows), -1)
+                keep[every, at + 1], keep[every, at] = True, False
+                ranks = ranks[keep].reshape(len(rows), -1)
+                left[rows] -= 1
+                before, after = np.flatnonzero(at > 0), np.flatnonzero(at + 1 < left[rows])
+                ranks[before, at[before] - 1] = self.rank(grid[before, at[before] - 1], grid[before, at[before]])
+                ranks[after, at[after]] = self.rank(grid[after, at[after]], grid[after, at[after] + 1])
+                ended = np.flatnonzero(at + 1 >= left[rows])
+                ranks[ended, np.minimum(at[ended], ranks.shape[1] - 1)] = NEVER
+        for row in np.flatnonzero(sizes > LONG).tolist():
+            found = self.merge_long(tokens[starts[row]:starts[row] + sizes[row]].tolist())
+            tokens[starts[row]:starts[row] + len(found)] = found
+            left[row] = len(found)
+        return tokens[np.arange(len(tokens)) - np.repeat(starts, sizes) < np.repeat(left, sizes)], left
+
+    def merge_long(self, tokens: list[int]) -> list[int]:
+        """The same for one long word with a queue of pairs, whose time does not grow with the square of the length."""
+        parts: list[int | None] = list(tokens)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue = [(self.ranks[pair], at, *pair) for at, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
+        pairs = [left * self.size + right for left, right in zip(parts, parts[1:])]
+        queue = [(self.ranks[pair], at, pair) for at, pair in enumerate(pairs) if pair in self.ranks]
         heapq.heapify(queue)
         while queue:
-            _, at, left, right = heapq.heappop(queue)
+            rank, at, pair = heapq.heappop(queue)
             second = after[at]
-            if parts[at] != left or second >= len(parts) or parts[second] != right:
+            if parts[at] is None or second >= len(parts) or parts[at] * self.size + parts[second] != pair:
                 continue
-            parts[at], parts[second] = left + right, None
+            parts[at], parts[second] = int(self.merged[rank]), None
             after[at] = after[second]
             if after[at] < len(parts):
                 before[after[at]] = at
             for first in (before[at], at):
                 if first >= 0 and after[first] < len(parts):
-                    pair = (parts[first], parts[after[first]])
+                    pair = parts[first] * self.size + parts[after[first]]
                     if pair in self.ranks:
-                        heapq.heappush(queue, (self.ranks[pair], first, *pair))
+                        heapq.heappush(queue, (self.ranks[pair], first, pair))
         return [part for part in parts if part is not None]
 
-    def propose(self, word: str) -> list[int]:
-        """Token ids by greedy longest match, closed by the end mark."""
-        found, start, size = [], 0, len(word)
-        while start < size:
-            for stop in range(min(size, start + self.longest), start, -1):
-                token = self.ids.get(word[start:stop] + self.suffix if stop == size else word[start:stop])
-                if token is not None:
-                    break
-            found.append(token)
-            start = stop
-        found.append(self.end)
-        return found
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of words given in the vocabulary's letters."""
-        if not words:
-            return []
-        proposals = [self.propose(word) for word in words]
-        ids = np.fromiter(chain.from_iterable(proposals), np.int64)
-        pairs, place = np.unique(ids[:-1] * (self.end + 1) + ids[1:], return_inverse=True)
-        inside = pairs < self.end * (self.end + 1)  # others join the end of a word to the next word
-        good = np.ones(len(pairs), bool)
-        good[inside] = [self.verdicts[pair] for pair in pairs[inside].tolist()]
-        owner = np.repeat(np.arange(len(words)), [len(proposal) for proposal in proposals])
-        encoded = [proposal[:-1] for proposal in proposals]
-        for failed in np.unique(owner[:-1][~good[place]]).tolist():
-            merged = self.merge(self.symbols(words[failed] + self.suffix))
-            encoded[failed] = [self.ids[token] for token in merged]
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words by greedy longest match, and the number of each word's tokens."""
+        sizes = np.array([len(word) + 1 for word in words])
+        ends = np.cumsum(sizes) - 1
+        symbols = np.full(sizes.sum() + 1, WORD_END, np.int64)
+        inner = np.ones(len(symbols), bool)
+        inner[ends], inner[-1] = False, False
+        symbols[inner] = np.frombuffer(b"".join(words), np.uint8)
+        found = np.full(len(symbols), -1, np.int32)
+        # Per word: where its present token starts, how far the tree was followed, and the longest token met.
+        start = ends + 1 - sizes
+        place, node, token, stop = start.copy(), np.zeros(len(words), np.int64), np.full(len(words), -1, np.int32), start.copy()
+        while len(start):
+            branch = node * SYMBOLS + symbols[place]
+            at = np.minimum(np.searchsorted(self.branches, branch), len(self.branches) - 1)
+            goes = self.branches[at] == branch
+            node = np.where(goes, self.nodes[at], 0)
+            place += goes
+            # A token that leaves only the word's end behind does not count: the end belongs to the last letter.
+            better = goes & (self.token_at[node] >= 0) & ((symbols[place] != WORD_END) | (symbols[place - 1] == WORD_END))
+            token, stop = np.where(better, self.token_at[node], token), np.where(better, place, stop)
+            stuck = np.flatnonzero(~goes | (symbols[place - 1] == WORD_END) & (place > start))
+            found[start[stuck]] = token[stuck]
+            start[stuck] = place[stuck] = stop[stuck]
+            node[stuck] = 0
+            going = np.ones(len(start), bool)
+            going[stuck] = symbols[stop[stuck] - 1] != WORD_END
+            if not going.all():
+                start, place, node, token, stop = start[going], place[going], node[going], token[going], stop[going]
+        taken = found[:-1] >= 0
+        return found[:-1][taken], np.add.reduceat(taken, ends + 1 - sizes, dtype=np.int64)
+
+    def stay(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether the two tokens of each pair are what merging their joined text gives; found once per pair."""
+        new = np.array([pair for pair in pairs.tolist() if pair not in self.verdicts], np.int64)
+        if len(new):
+            both = np.column_stack(np.divmod(new, self.size))
+            counts = self.letter_counts[both].ravel()
+            inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            letters = self.letters[np.repeat(self.letter_starts[both].ravel(), counts) + inner]
+            merged, sizes = self.merge(letters, self.letter_counts[both].sum(axis=1))
+            first = np.cumsum(sizes) - sizes
+            same = (sizes == 2) & (merged[first] == both[:, 0]) & (merged[np.minimum(first + 1, len(merged) - 1)] == both[:, 1])
+            self.verdicts.update(zip(new.tolist(), same.tolist()))
+        return np.array([self.verdicts[pair] for pair in pairs.tolist()], bool)
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words (none empty) as 32-bit integers; words over LONG bytes are merged without a proposal."""
+        encoded = [b""] * len(words)
+        short = [k for k, word in enumerate(words) if len(word) <= LONG]
+        failed = [k for k, word in enumerate(words) if len(word) > LONG]
+        if short:
+            ids, sizes = self.propose([words[k] for k in short])
+            owner = np.repeat(np.arange(len(short)), sizes)
+            inside = np.flatnonzero(owner[1:] == owner[:-1])
+            pairs, place = np.unique(ids[inside].astype(np.int64) * self.size + ids[inside + 1], return_inverse=True)
+            wrong = np.zeros(len(short), bool)
+            wrong[owner[inside[~self.stay(pairs)[place]]]] = True
+            wrong |= (sizes == 1) & ~self.whole[ids[np.cumsum(sizes) - sizes]]
+            for k, found in zip(short, cut(ids, sizes)):
+                encoded[k] = found
+            failed += [short[k] for k in np.flatnonzero(wrong).tolist()]
+        if failed:
+            sizes = np.array([len(words[k]) for k in failed])
+            data = np.frombuffer(b"".join([words[k] for k in failed]), np.uint8)
+            letters, ends = self.inner[data], np.cumsum(sizes) - 1
+            letters[ends] = self.last[data[ends]]
+            for k, found in zip(failed, cut(*self.merge(letters, sizes))):
+                encoded[k] = found
         return encoded
 
     def split(self, chunk: bytes) -> list[str]:
@@ -165,21 +272,23 @@ class WordBpe:
         """Encode chunks free of ASCII white space and remember their ids."""
         parts = [self.split(chunk) for chunk in chunks]
         new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.words]
-        spelled = [word.encode().decode("latin-1").translate(self.letters) for word in new]
-        for word, ids in zip(new, self.encode_words(spelled)):
-            self.words[word] = np.array(ids, np.int32).tobytes()
+        self.words.update(zip(new, self.encode_words([word.encode() for word in new])))
         for chunk, words in zip(chunks, parts):
             self.known[chunk] = b"".join(map(self.words.__getitem__, words))
 
-    def encode(self, text: bytes) -> np.ndarray:
-        # Words are spelled in small letters anyway; only special tokens tell capitals apart.
-        chunks = (text if b"<|" in text else text.lower()).split()
-        if len(self.known) > self.remembered:
-            self.forget()
-        new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known]
-        self.known.update((chunk, self.earlier[chunk]) for chunk in new if chunk in self.earlier)
-        self.learn([chunk for chunk in new if chunk not in self.known])
-        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text; the new words of about TOGETHER bytes of text are encoded at once."""
+        ends = np.cumsum([len(text) for text in texts])
+        for _, some in groupby(range(len(texts)), lambda k: ends[k] // TOGETHER):
+            # Words are spelled in small letters anyway; only special tokens tell capitals apart.
+            chunks = [(texts[k] if b"<|" in texts[k] else texts[k].lower()).split() for k in some]
+            if len(self.known) > self.remembered:
+                self.forget()
+            new = [chunk for chunk in dict.fromkeys(chain.from_iterable(chunks)) if chunk not in self.known]
+            self.known.update((chunk, self.earlier[chunk]) for chunk in new if chunk in self.earlier)
+            self.learn([chunk for chunk in new if chunk not in self.known])
+            for found in chunks:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -210,7 +319,7 @@ class BpeCodec:
         @arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             tokenizer = loaded(definition.value)
-            encoded = [tokenizer.encode(text) for text in as_bytes(texts)]
+            encoded = list(tokenizer.encode(as_bytes(texts)))
             offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
 

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,11 +36,13 @@ def test_odd_texts_and_all_documents_match_the_library(spark, data_root, library
 def test_proposals_failing_a_pair_are_merged_exactly(library):
     with open(tokenizer_path(), "rb") as file:
         own = WordBpe(file.read())
-    words = [first + second for first in list(own.ids)[300:1500:7] for second in ("ing", "est", "th") if "</w>" not in first]
-    wrong = [word for word in words if own.propose(word)[:-1] != own.encode_words([word])[0]]
-    assert wrong
-    plain = [word for word in words if word.isascii() and word.isalpha()]
-    assert [own.encode(word.encode()).tolist() for word in plain] == [library.encode(word, add_special_tokens=False).ids for word in plain]
+    starts = [token for token in sorted(library.get_vocab()) if token.isascii() and token.isalpha()]
+    words = [first + second for first in starts[::29] for second in ("ing", "est", "th", "th" * 50)]
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    ids, sizes = own.propose([word.encode() for word in words])
+    proposed = [found.tolist() for found in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert any(found != right for found, right in zip(proposed, expected))
+    assert [found.tolist() for found in own.encode([word.encode() for word in words])] == expected
 
 
 def test_empty_table(spark):
