@@ -49,7 +49,41 @@ def cut(ids: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
     return (data[start:end] for start, end in zip([0, *ends], ends))
 
 
-class WordBpe:
+class KnownChunks:
+    """Token ids of texts, put together from those of their chunks, the parts between ASCII white space.
+
+    Chunks are remembered, and those that come again stay so when the others are forgotten.
+    """
+
+    def __init__(self, remembered: int):
+        self.remembered = remembered
+        self.known: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start a new store; chunks of the last one that come again move to it."""
+        self.known, self.earlier = {}, self.known
+
+    def learn(self, chunks: list[bytes]) -> None:
+        """Add the ids of new chunks to the known ones, as little-endian 32-bit integers."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text; the new chunks of about TOGETHER bytes of text are encoded at once."""
+        ends = np.cumsum([len(text) for text in texts])
+        for _, some in groupby(range(len(texts)), lambda k: ends[k] // TOGETHER):
+            # Words are spelled in small letters anyway; only special tokens tell capitals apart.
+            chunks = [(texts[k] if b"<|" in texts[k] else texts[k].lower()).split() for k in some]
+            if len(self.known) > self.remembered:
+                self.forget()
+            new = [chunk for chunk in dict.fromkeys(chain.from_iterable(chunks)) if chunk not in self.known]
+            self.known.update((chunk, self.earlier[chunk]) for chunk in new if chunk in self.earlier)
+            self.learn([chunk for chunk in new if chunk not in self.known])
+            for found in chunks:
+                yield b"".join(map(self.known.__getitem__, found))
+
+
+class WordBpe(KnownChunks):
     """A tokenizer file of the byte-level BPE kind whose words end with a suffix.
 
     Words are handled many at a time, as arrays of bytes or token ids that stand one behind the other.
@@ -74,9 +108,7 @@ class WordBpe:
                           | {number: (byte, WORD_END) for byte, number in enumerate(self.last.tolist())}, merges)
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[bytes, bytes] = {}
-        self.forget()
-        self.remembered = remembered
+        super().__init__(remembered)
 
     def spell_tokens(self, spelling: dict[int, tuple[int, ...]], merges: list[tuple[int, int]]) -> None:
         """Find the bytes of every token, and build the tree in which the longest one at a place is looked up."""
@@ -105,8 +137,8 @@ class WordBpe:
         self.whole = (counts == 1) & (merged[np.cumsum(counts) - counts] == np.arange(self.size))
 
     def forget(self) -> None:
-        """Start new stores of chunks, words and pairs; chunks of the last store that come again move to the new one."""
-        self.known, self.earlier = {}, self.known
+        """Start new stores of chunks, words and pairs."""
+        super().forget()
         self.words = {token: np.array([number], np.int32).tobytes() for token, number in self.special.items()}
         self.verdicts: dict[int, bool] = {}
 
@@ -269,27 +301,12 @@ class WordBpe:
         return found
 
     def learn(self, chunks: list[bytes]) -> None:
-        """Encode chunks free of ASCII white space and remember their ids."""
         parts = [self.split(chunk) for chunk in chunks]
         new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.words]
         self.words.update(zip(new, self.encode_words([word.encode() for word in new])))
         for chunk, words in zip(chunks, parts):
             self.known[chunk] = b"".join(map(self.words.__getitem__, words))
 
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text; the new words of about TOGETHER bytes of text are encoded at once."""
-        ends = np.cumsum([len(text) for text in texts])
-        for _, some in groupby(range(len(texts)), lambda k: ends[k] // TOGETHER):
-            # Words are spelled in small letters anyway; only special tokens tell capitals apart.
-            chunks = [(texts[k] if b"<|" in texts[k] else texts[k].lower()).split() for k in some]
-            if len(self.known) > self.remembered:
-                self.forget()
-            new = [chunk for chunk in dict.fromkeys(chain.from_iterable(chunks)) if chunk not in self.known]
-            self.known.update((chunk, self.earlier[chunk]) for chunk in new if chunk in self.earlier)
-            self.learn([chunk for chunk in new if chunk not in self.known])
-            for found in chunks:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32)
-
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
 
@@ -320,8 +337,8 @@ class BpeCodec:
         def encode(texts: pa.Array) -> pa.Array:
             tokenizer = loaded(definition.value)
             encoded = list(tokenizer.encode(as_bytes(texts)))
-            offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
+            offsets = np.cumsum([0, *map(len, encoded)]) // 4
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
 
         @arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ They are rows of a Parquet table, which any store that Spark can write to can ho
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from gridledger.llm.bpe import tokenizer_path
+from gridledger.llm.bpe import KnownChunks, cut, tokenizer_path
 from gridledger.llm.texts import as_bytes, documents, with_range, word_and_stop
 from gridledger.llm.training import fit_in_task, labelled_sample
 from gridledger.session import new_run_dir
 
-END = 1
+# Id 1 closes every document.
+END = (1).to_bytes(4, "little")
+WORDS_TOGETHER = 1_000
 DICTIONARY_ROWS = 3_000
 DICTIONARY_BYTES = 112_640
 SAMPLE_BYTES = 1 << 17
@@ -37,38 +40,49 @@ SHARDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("dictionary",
                     ("token_ends", pa.list_(pa.int64())), ("frame_ends", pa.list_(pa.int64())), ("frames", pa.binary())])
 
 
-class ChunkIds:
-    """Ids by the tokenizers library; white space separates tokens, so each chunk is encoded only once."""
+class LibraryIds(KnownChunks):
+    """Ids by the tokenizers library; white space separates tokens, so each chunk is encoded by itself."""
 
     def __init__(self, definition: str, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process per core already
         from tokenizers import Tokenizer
 
+        super().__init__(remembered)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.remembered = remembered
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian 32-bit integers, closed by the end id."""
-        # The tokenizer lowers capitals itself; only its special tokens tell them apart.
-        chunks = (text if b"<|" in text else text.lower()).split()
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        unknown = {chunk: word_and_stop(chunk) for chunk in dict.fromkeys(chunks) if chunk not in self.known}
-        new = [word for word in dict.fromkeys(chain.from_iterable(unknown.values())) if word not in self.known]
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast([chunk.decode() for chunk in new], add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        for chunk, parts in unknown.items():
-            self.known[chunk] = b"".join(map(self.known.__getitem__, parts))
-        return b"".join([*map(self.known.__getitem__, chunks), END.to_bytes(4, "little")])
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def apart(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def together(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text of all of them where the tokens that end a word tell them apart."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        return list(cut(ids, np.diff(ends, prepend=0))) if len(ends) == len(words) and ends[-1] == len(ids) else self.apart(words)
+
+    def learn(self, chunks: list[bytes]) -> None:
+        parts = [word_and_stop(chunk) for chunk in chunks]
+        new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.known]
+        spelled = [word.decode() for word in new]
+        plain = [k for k, word in enumerate(spelled) if word.isalpha()]
+        for first in range(0, len(plain), WORDS_TOGETHER):
+            some = plain[first:first + WORDS_TOGETHER]
+            self.known.update(zip([new[k] for k in some], self.together([spelled[k] for k in some])))
+        others = [k for k, word in enumerate(spelled) if not word.isalpha()]
+        self.known.update(zip([new[k] for k in others], self.apart([spelled[k] for k in others])))
+        self.known.update((chunk, b"".join(map(self.known.__getitem__, words))) for chunk, words in zip(chunks, parts) if len(words) > 1)
 
 
 @lru_cache(maxsize=2)
-def loaded(definition: str) -> ChunkIds:
+def loaded(definition: str) -> LibraryIds:
     """The tokenizer, built once per Python worker."""
-    return ChunkIds(definition)
+    return LibraryIds(definition)
 
 
 def spread(ids: bytes) -> bytes:
@@ -99,7 +113,7 @@ def write_tokens(texts: DataFrame, path: str, tokenizer_file: str | None = None)
         definition = spark.sparkContext.broadcast(file.read())
     sample = labelled_sample(texts, texts.select("doc_id", F.lit(1).alias("label")), DICTIONARY_ROWS)
     content = fit_in_task(sample, lambda pairs: train_dictionary(
-        [spread(loaded(definition.value).encode((text or "").encode())) for text, _ in pairs]))
+        [spread(ids + END) for text, _ in pairs for ids in loaded(definition.value).encode([(text or "").encode()])]))
     name = hashlib.sha256(content).hexdigest()
     spark.createDataFrame([(name, content)], "dictionary string, content binary").write.parquet(f"{path}/dictionaries")
     dictionary = spark.sparkContext.broadcast(content)
@@ -109,10 +123,9 @@ def write_tokens(texts: DataFrame, path: str, tokenizer_file: str | None = None)
         tokenizer = loaded(definition.value)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary.value))
         counts, frames = [], []
-        for text in as_bytes(column):
-            ids = tokenizer.encode(text)
-            counts.append(len(ids) // 4)
-            frames.append(compressor.compress(ids))
+        for ids in tokenizer.encode(as_bytes(column)):
+            counts.append(len(ids) // 4 + 1)
+            frames.append(compressor.compress(ids + END))
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(frames, pa.binary())], names=["n_tokens", "frame"])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

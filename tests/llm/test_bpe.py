@@ -42,7 +42,7 @@ def test_proposals_failing_a_pair_are_merged_exactly(library):
     ids, sizes = own.propose([word.encode() for word in words])
     proposed = [found.tolist() for found in np.split(ids, np.cumsum(sizes)[:-1])]
     assert any(found != right for found, right in zip(proposed, expected))
-    assert [found.tolist() for found in own.encode([word.encode() for word in words])] == expected
+    assert [np.frombuffer(found, np.int32).tolist() for found in own.encode([word.encode() for word in words])] == expected
 
 
 def test_empty_table(spark):
