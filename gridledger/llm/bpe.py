@@ -18,6 +18,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,9 @@ class WordBpe(KnownChunks):
         model = spec["model"]
         suffix, ids, letters = model["end_of_word_suffix"], model["vocab"], byte_letters()
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.tokens = {number: token for token, number in (ids | self.special).items()}
-        self.size = max(self.tokens) + 1
+        tokens = {number: token for token, number in (ids | self.special).items()}
+        self.size = max(tokens) + 1
+        self.tokens = pa.array(map(tokens.get, range(self.size)), pa.string())
         # The token of every byte inside a word, and at its end.
         self.inner = np.array([ids[letters[byte]] for byte in range(256)], np.int32)
         self.last = np.array([ids[letters[byte] + suffix] for byte in range(256)], np.int32)
@@ -307,8 +309,9 @@ class WordBpe(KnownChunks):
         for chunk, words in zip(chunks, parts):
             self.known[chunk] = b"".join(map(self.words.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens of each list, joined by spaces; a null list gives the empty text."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ").fill_null("")
 
 
 @lru_cache(maxsize=2)
@@ -342,9 +345,7 @@ class BpeCodec:
 
         @arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            tokenizer = loaded(definition.value)
-            rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [] for row in ids)
-            return pa.array(map(tokenizer.decode, rows), pa.string())
+            return loaded(definition.value).decode(ids)
 
         self._encode, self._decode = encode, decode
 

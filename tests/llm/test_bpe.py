@@ -45,6 +45,12 @@ def test_proposals_failing_a_pair_are_merged_exactly(library):
     assert [np.frombuffer(found, np.int32).tolist() for found in own.encode([word.encode() for word in words])] == expected
 
 
+def test_null_and_empty_lists_decode_to_empty_texts(spark):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [320, 320])], "k int, ids array<int>")
+    found = {row.k: row.back for row in rows.repartition(1).select("k", BpeCodec(spark).decode(F.col("ids")).alias("back")).collect()}
+    assert found[1] == found[2] == "" and len(found[3].split()) == 2
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert empty.select(BpeCodec(spark).encode(F.col("text"))).collect() == []
