@@ -83,7 +83,7 @@ def deal_events(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets
         before = np.concatenate([np.array([size], np.uint64), words[:-1]])
         owners = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         met = np.where(before >= RARE, before, np.where(words >= RARE, words, before << SHIFT | words))
-        bucket = (mix(met) % np.uint64(buckets)).astype(np.int16)
+        bucket = (mix(met) % np.uint64(buckets)).astype(np.int32)
         order = np.lexsort((words, before, bucket))
         edges = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
         for number in np.flatnonzero(np.diff(edges)):

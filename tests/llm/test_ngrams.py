@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,15 @@ def test_every_word_has_its_own_pairs(spark, tmp_path, monkeypatch, frequent):
             assert math.isclose(found[k].score, sum(math.log10(chance(*pair)) for pair in zip(tokens, tokens[1:])), rel_tol=1e-6)
 
 
+def test_events_keep_their_bucket_among_very_many():
+    text = " ".join(f"w{k}" for k in range(3000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([3], pa.int64()), "text": [text]})
+    dealt = list(ngrams.deal_events(iter([batch]), np.empty(0, np.uint64), 40_000))
+    numbers = [row.column("bucket")[0].as_py() for row in dealt]
+    assert numbers == sorted(set(numbers)) and 32_768 < max(numbers) < 40_000
+    assert sum(len(ngrams.events(iter([row])).pair) for row in dealt) == 3001
+
+
 def test_no_texts(spark, tmp_path):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert ngrams.corpus_scores(table, F.lit(True), f"{tmp_path}/none")[0].collect() == []
