@@ -15,24 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from gridledger.llm.texts import WORDS, as_bytes, documents, fold, mix
+from gridledger.llm.texts import WORDS, as_bytes, documents, fold, sequences
 from gridledger.llm.training import fit_in_task, labelled_sample
 from gridledger.sources.tables import read_table
 
 BITS = 20
 TRAINING_ROWS = 20_000
 ACCEPTED = 0.7
+DOUBLED = np.uint64(0)
 # Runs of letters and digits, and runs of other signs, so that decorated words share their signs.
 TOKENS = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
 
 
 def features(text: bytes) -> np.ndarray:
-    """Feature numbers of all words and pairs of neighbours, repeats included.
+    """Feature numbers of all words and of pairs of neighbours in their order, repeats included.
 
-    A pair is hashed by exclusive or, so a word followed by itself is one feature whatever the word.
+    A word followed by itself is one feature whatever the word, so texts that stutter are known by it.
     """
     words = WORDS.of(TOKENS.findall(text))
-    grams = np.concatenate([words, mix(words[:-1] ^ words[1:])])
+    grams = np.concatenate([words, np.where(words[1:] == words[:-1], DOUBLED, sequences(words, 2))])
     return (grams >> np.uint64(64 - BITS)).astype(np.int64)
 
 
