@@ -9,8 +9,8 @@ both sides with different values gives four revisions.
 
 The lines are shuffled once, by observation.  All snapshots of an observation then lie side by side,
 so counting repeated lines, finding the snapshot before and pairing the values happen where they are,
-without a join.  Repeated lines count as one value with a multiplicity; the requested number of output
-rows is produced only at the end, by a generator.
+without a join and in one sort order.  Repeated lines count as one value with a multiplicity; the
+requested number of output rows is produced only at the end, by a generator.
 """
 
 from __future__ import annotations
@@ -62,14 +62,24 @@ def changed_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
 def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """:func:`changed_pairs` from counted lines (``line_counts`` layout), also of parts of snapshots.
 
-    Everything after the one repartitioning keeps to its partitions.  A window holds one row per snapshot
-    of an observation, with an entry for each different value that the snapshot gives for it.
+    Everything after the one repartitioning keeps to its partitions and to one sort order, so each task sorts
+    its lines once and then only passes through them.  A window holds one row per snapshot of an observation,
+    with an entry for each different value that the snapshot gives for it.
     """
     together = counts.repartition(*OBSERVATION_KEY)
-    values = (together.groupBy("snapshot_date", *OBSERVATION_KEY, "value").agg(F.sum("lines").alias("lines"))
-              .groupBy("snapshot_date", *OBSERVATION_KEY)
-              .agg(F.collect_list(F.struct("value", "lines")).alias("_new")))
-    by_date = Window.partitionBy(*OBSERVATION_KEY).orderBy("snapshot_date")
+    # Operators differ most, so sorting compares them first.
+    observation = sorted(OBSERVATION_KEY, key=lambda name: name != "respondent")
+    by_date = Window.partitionBy(*observation).orderBy("snapshot_date")
+    by_value = Window.partitionBy(*observation, "snapshot_date").orderBy("value")
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(by_value)
+    values = (together.withColumn("_first", place == F.rank().over(by_value))
+              .withColumn("lines", F.sum("lines").over(by_value.rangeBetween(Window.currentRow, Window.currentRow)))
+              .where("_first")
+              .withColumn("_place", place)
+              .withColumn("_new", F.collect_list(F.struct("value", "lines")).over(whole))
+              .where("_place = 1")
+              .select("snapshot_date", *OBSERVATION_KEY, "_new"))
     consecutive = (values.withColumn("_date", F.lag("snapshot_date").over(by_date))
                    .withColumn("_old", F.lag("_new").over(by_date))
                    .join(F.broadcast(pairs), (F.col("snapshot_date") == F.col("revision_date"))

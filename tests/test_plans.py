@@ -6,7 +6,7 @@ import re
 import pytest
 
 from gridledger.operators import cleaning
-from gridledger.plans import dashboard, history, ingest
+from gridledger.plans import audit, dashboard, history, ingest
 from gridledger.sources.tables import read_table
 
 
@@ -78,6 +78,17 @@ def test_revision_lines_shuffle_once(spark, data_root):
     assert len(broadcasts) == 1, broadcasts
 
 
+def _steps(frame, kind: str) -> list[str]:
+    """The plan's steps whose name ends with ``kind``, each with its arguments."""
+    return [step for step in re.split(r"\n(?=\(\d+\) )", _formatted(frame)) if re.match(rf"\(\d+\) \w*{kind}\b", step)]
+
+
+def test_revision_lines_are_sorted_once_and_held_by_no_aggregate(spark, data_root):
+    trail = history.revision_history_frame(spark, os.path.join(data_root, "sf0.001"))
+    assert len([step for step in _steps(trail, "Sort") if "period" in step]) == 1
+    assert not [step for step in _steps(trail, "Aggregate") if "period" in step]
+
+
 @pytest.mark.parametrize("query", [ingest.typed_observations, ingest.payload_rejects, ingest.backfill_totals])
 def test_validity_filters_stay_above_the_parse(spark, data_root, query):
     text = _formatted(query(spark, os.path.join(data_root, "sf0.001")))
