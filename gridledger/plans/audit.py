@@ -106,12 +106,13 @@ def forecast_errors(snapshots: DataFrame) -> DataFrame:
     def mean(code: str) -> Column:
         return F.avg(F.when(F.col("type") == code, F.col("value")))
 
-    published = (snapshots.where(F.col("type").isin(FORECAST, CONFIRMED_DEMAND))
-                 .groupBy("snapshot_date", *GROUP)
-                 .agg(mean(FORECAST).alias("forecast"), mean(CONFIRMED_DEMAND).alias("demand")))
-    first = F.min_by("forecast", F.when(F.col("forecast").isNotNull(), F.col("snapshot_date")))
-    latest = F.max_by("demand", F.when(F.col("demand").isNotNull(), F.col("snapshot_date")))
-    days = (published.groupBy(*GROUP).agg(first.alias("forecast"), latest.alias("demand"))
+    # All that concerns an operator's day meets in one task, which drops the other snapshots before it adds up.
+    published = (snapshots.where(F.col("type").isin(FORECAST, CONFIRMED_DEMAND) & F.col("value").isNotNull())
+                 .select("snapshot_date", *GROUP, "type", "value").repartition("respondent", "period"))
+    side = Window.partitionBy("respondent", "period", "timezone", "type")
+    counting = F.when(F.col("type") == FORECAST, F.min("snapshot_date").over(side)).otherwise(F.max("snapshot_date").over(side))
+    days = (published.withColumn("_counting", counting).where("snapshot_date = _counting")
+            .groupBy(*GROUP).agg(mean(FORECAST).alias("forecast"), mean(CONFIRMED_DEMAND).alias("demand"))
             .where("forecast IS NOT NULL AND demand IS NOT NULL")
             .groupBy("respondent", "period").agg(F.sum("forecast").alias("forecast"), F.sum("demand").alias("demand"))
             .withColumn("error", F.col("forecast") - F.col("demand")))

@@ -89,6 +89,12 @@ def test_revision_lines_are_sorted_once_and_held_by_no_aggregate(spark, data_roo
     assert not [step for step in _steps(trail, "Aggregate") if "period" in step]
 
 
+def test_forecasts_are_not_added_up_per_snapshot(spark, data_root):
+    errors = audit.forecast_accuracy(spark, os.path.join(data_root, "sf0.001"))
+    steps = _steps(errors, "Aggregate")
+    assert steps and not [step for step in steps if "snapshot_date" in step]
+
+
 @pytest.mark.parametrize("query", [ingest.typed_observations, ingest.payload_rejects, ingest.backfill_totals])
 def test_validity_filters_stay_above_the_parse(spark, data_root, query):
     text = _formatted(query(spark, os.path.join(data_root, "sf0.001")))
