@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -33,13 +34,21 @@ def file_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or [] if status.isFile()]
 
 
-def move_own_file(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file the caller wrote earlier in the same run; fails if the target exists."""
+def move_own_files(spark: SparkSession, pattern: str, target_of: Callable[[str], str]) -> None:
+    """Move the files matching a Hadoop glob, which the caller wrote earlier in the same run, each to ``target_of`` its path.
+
+    Fails if a target exists.  What all files share is looked up once, since every call to the JVM counts when there are very many.
+    """
     jvm = spark.sparkContext._jvm
-    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
-    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(new) or not fs.rename(old, new):
-        raise FileExistsError(f"could not move a file to {target}")
+    make_path = jvm.org.apache.hadoop.fs.Path
+    path = make_path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(path) or []:
+        old = status.getPath()
+        target = target_of(old.toString())
+        new = make_path(target)
+        if fs.exists(new) or not fs.rename(old, new):
+            raise FileExistsError(f"could not move a file to {target}")
 
 
 def date_partitions(spark: SparkSession, folder: str, column: str, prefix: str = "") -> list[dt.date]:

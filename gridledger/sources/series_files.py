@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridledger.sources.listing import file_names, glob_names, move_own_file, remove_own_folder
+from gridledger.sources.listing import glob_names, move_own_files, remove_own_folder
 
 FILE_SCHEMA = T.StructType([
     T.StructField("period", T.DateType()),
@@ -28,7 +28,7 @@ SERIES_KINDS = ("respondent", "timezone")
 
 # What Spark's file systems can't have in a name, besides control characters, and the escape sign itself.
 SPECIAL = "%/:"
-MOVES = 16  # files moved at a time
+MOVES = 16  # folders emptied at a time
 
 
 def file_stem(key: Column) -> Column:
@@ -51,26 +51,31 @@ def export_series(rows: DataFrame, root: str, kind: str) -> None:
 
     All rows of a key go to one task, sorted by period, so each key gets one ordered file; a key's rows
     are bounded by its calendar span.  Spark names files itself, so they are written to a folder per key
-    first and then moved, which touches names only, one for each key.  A file that is already there makes
-    the export fail; nothing is replaced.  Rows without a key belong to no file and are left out.
+    first and then moved, which touches names only, one for each key.  Each task's keys have a folder of
+    their own, so that a whole task is committed, listed and removed at once, beside the others.  A file that
+    is already there makes the export fail; nothing is replaced.  Rows without a key belong to no file and are left out.
     """
     spark, target = rows.sparkSession, f"{root.rstrip('/')}/{kind}"
     staging = f"{target}/_staging-{uuid.uuid4().hex[:12]}"
     (rows.where(F.col(kind).isNotNull())
      .select(file_stem(F.col(kind)).alias("stem"), "period", "value")
      .repartition("stem")
-     .sortWithinPartitions("stem", "period")
-     .write.partitionBy("stem")
+     .withColumn("task", F.spark_partition_id())
+     .sortWithinPartitions("task", "stem", "period")
+     .write.partitionBy("task", "stem")
      .option("header", True)
      .option("dateFormat", "yyyy-MM-dd")
      .csv(staging))
 
-    def move(path: str) -> None:
-        stem = unquote(path.rsplit("/", 2)[1].removeprefix("stem="))
-        move_own_file(spark, path, f"{target}/{stem}.csv")
+    def target_of(path: str) -> str:
+        return f"{target}/{unquote(path.rsplit('/', 2)[1].removeprefix('stem='))}.csv"
+
+    def empty(folder: str) -> None:
+        move_own_files(spark, f"{folder}/stem=*/*.csv", target_of)
+        remove_own_folder(spark, folder)
 
     with ThreadPoolExecutor(MOVES) as pool:
-        list(pool.map(move, file_names(spark, f"{staging}/stem=*/*.csv")))
+        list(pool.map(empty, glob_names(spark, f"{staging}/task=*")))
     remove_own_folder(spark, staging)
 
 

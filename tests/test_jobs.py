@@ -1,6 +1,7 @@
 """Job invariants: reruns, failures, backfill equivalence, streams and file round trips."""
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -234,3 +235,20 @@ def test_stream_equals_one_batch_refresh(spark, data_root, scratch):
     snaps = read_table(spark, tables, "raw_snapshots").where(F.col("snapshot_date").isin(SNAPSHOT_DAYS))
     refresh_series_from_snapshots(batch, snaps)
     _same(streamed.series_long(), batch.series_long())
+
+
+def test_export_lists_and_removes_the_keys_of_a_task_together(spark, scratch, monkeypatch):
+    from gridledger.sources import series_files
+    removed = []
+    monkeypatch.setattr(series_files, "remove_own_folder", lambda session, folder, remove=series_files.remove_own_folder: (
+        removed.append(folder), remove(session, folder)))
+    keys = [f"key {number}" for number in range(40)]
+    rows = spark.createDataFrame([(key, dt.date(2025, 1, day), float(day)) for key in keys for day in (2, 1)],
+                                 "respondent string, period date, value double")
+    export_series(rows, scratch, "respondent")
+    assert sorted(os.path.basename(path) for path in glob.glob(f"{scratch}/respondent/*")) == sorted(f"{key}.csv" for key in keys)
+    with open(f"{scratch}/respondent/key 7.csv") as file:
+        assert file.read().split() == ["period,value", "2025-01-01,1.0", "2025-01-02,2.0"]
+    *tasks, staging = removed
+    assert tasks and all(f"{staging}/task=" in folder for folder in tasks)
+    assert len(tasks) < len(keys)
