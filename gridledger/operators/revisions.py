@@ -24,14 +24,33 @@ from gridledger.schemas import OBSERVATION_KEY
 COPIES = 65_536  # rows made from one array
 
 
+# Operators differ most, so sorting compares them first.
+SORTED_KEY = sorted(OBSERVATION_KEY, key=lambda name: name != "respondent")
+
+
+def add_lines(rows: DataFrame) -> DataFrame:
+    """One row for each value that a snapshot gives for an observation, with the sum of its ``lines``.
+
+    The rows are sorted and passed through; a hash table would hold nearly as many entries as there are lines.
+    """
+    by_value = Window.partitionBy(*SORTED_KEY, "snapshot_date").orderBy("value")
+    equal = by_value.rangeBetween(Window.currentRow, Window.currentRow)
+    return (rows.withColumn("_first", F.row_number().over(by_value) == F.rank().over(by_value))
+            .withColumn("lines", F.sum("lines").over(equal))
+            .where("_first").drop("_first"))
+
+
+def single_lines(rows: DataFrame) -> DataFrame:
+    """Every line by itself, in the ``line_counts`` layout."""
+    return rows.select("snapshot_date", *OBSERVATION_KEY, "value", F.lit(1).cast("long").alias("lines"))
+
+
 def line_counts(rows: DataFrame) -> DataFrame:
     """Distinct (snapshot_date, key, value) lines with how often each occurs.
 
     Counts combine: the counts of parts of a snapshot add up to the whole's.
     """
-    return (rows.select("snapshot_date", *OBSERVATION_KEY, "value")
-            .groupBy("snapshot_date", *OBSERVATION_KEY, "value")
-            .agg(F.count(F.lit(1)).alias("lines")))
+    return add_lines(single_lines(rows))
 
 
 def snapshot_pairs(snapshot_dates: DataFrame) -> DataFrame:
@@ -55,8 +74,7 @@ def changed_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     observation key, ``value_old``, ``value_new`` and ``pairs`` (lines on the
     old side times lines on the new side).
     """
-    return changed_pairs_of_counts(
-        snapshots.select("snapshot_date", *OBSERVATION_KEY, "value", F.lit(1).cast("long").alias("lines")), pairs)
+    return changed_pairs_of_counts(single_lines(snapshots), pairs)
 
 
 def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -67,16 +85,11 @@ def changed_pairs_of_counts(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     with an entry for each different value that the snapshot gives for it.
     """
     together = counts.repartition(*OBSERVATION_KEY)
-    # Operators differ most, so sorting compares them first.
-    observation = sorted(OBSERVATION_KEY, key=lambda name: name != "respondent")
-    by_date = Window.partitionBy(*observation).orderBy("snapshot_date")
-    by_value = Window.partitionBy(*observation, "snapshot_date").orderBy("value")
+    by_date = Window.partitionBy(*SORTED_KEY).orderBy("snapshot_date")
+    by_value = Window.partitionBy(*SORTED_KEY, "snapshot_date").orderBy("value")
     whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.row_number().over(by_value)
-    values = (together.withColumn("_first", place == F.rank().over(by_value))
-              .withColumn("lines", F.sum("lines").over(by_value.rangeBetween(Window.currentRow, Window.currentRow)))
-              .where("_first")
-              .withColumn("_place", place)
+    values = (add_lines(together)
+              .withColumn("_place", F.row_number().over(by_value))
               .withColumn("_new", F.collect_list(F.struct("value", "lines")).over(whole))
               .where("_place = 1")
               .select("snapshot_date", *OBSERVATION_KEY, "_new"))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from gridledger.operators import cleaning
+from gridledger.operators.revisions import line_counts
 from gridledger.plans import dashboard, history, ingest
 from gridledger.sources.tables import read_table
 
@@ -89,6 +90,18 @@ def test_revision_lines_are_sorted_once_and_held_by_no_aggregate(spark, data_roo
     assert not [step for step in _steps(trail, "Aggregate") if "period" in step]
 
 
+def test_lines_to_land_are_counted_without_a_hash_table(spark):
+    rows = [(day, "2025-01-01", "A", zone, "D", value) for day in ("2025-01-02", "2025-01-03")
+            for zone, value in ((None, 1.0), (None, 1.0), (None, 2.0), ("Eastern", None), ("Eastern", None), ("Eastern", 1.0))]
+    lines = spark.createDataFrame(rows, "snapshot_date string, period string, respondent string, timezone string, type string, value double")
+    counts = line_counts(lines)
+    assert not _steps(counts, "Aggregate")
+    assert {(row.snapshot_date, row.timezone, row.value): row.lines for row in counts.collect()} == {
+        (day, zone, value): times for day in ("2025-01-02", "2025-01-03")
+        for zone, value, times in ((None, 1.0, 2), (None, 2.0, 1), ("Eastern", None, 2), ("Eastern", 1.0, 1))}
+    assert counts.count() == 8
+
+
 @pytest.mark.parametrize("query", [ingest.typed_observations, ingest.payload_rejects, ingest.backfill_totals])
 def test_validity_filters_stay_above_the_parse(spark, data_root, query):
     text = _formatted(query(spark, os.path.join(data_root, "sf0.001")))
