@@ -34,7 +34,7 @@ RARE = np.uint64(1 << 63)  # set in the codes of all words that are not frequent
 SHIFT = np.uint64(20)
 UNIT = 2.0 ** -28  # log probabilities are added up in whole units, which pack better than floating point
 SUMS = {"n_tokens": 1.0, "n_known": 1.0, "base_score": -UNIT, "score": -UNIT}  # what is added up per document, and its unit
-EVENTS = "bucket int, docs binary, histories binary, words binary, times binary, owners binary"
+EVENTS = "bucket int, docs binary, codes binary, histories binary, words binary, times binary, owners binary"
 PAIRS = ("histories", "words", "counts")
 UNSEEN = ("unseen_histories", "unseen_words", "unseen_docs")
 TABLE = ", ".join(["bucket int", *(f"{name} array<long>" for name in PAIRS + UNSEEN)])
@@ -57,13 +57,26 @@ def frequent_words(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """The numbers in few bytes, since they are both shuffled and kept."""
+    return pa.compress(planes(values), "zstd", asbytes=True)
+
+
+def from_squeezed(data: bytes, kind: type) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as stream:
+        return from_planes(stream.read(), kind)
+
+
 def new_pairs(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Where another pair begins among sorted ones."""
     return np.append(True, (histories[1:] != histories[:-1]) | (words[1:] != words[:-1]))
 
 
 def deal_events(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The events of all texts (ids are doubled, odd for training texts), packed by bucket in the order of their pairs."""
+    """The events of all texts (ids are doubled, odd for training texts), packed by bucket in the order of their pairs.
+
+    A row lists its words' codes once, and its pairs by their places in that list: a rare word is in at least two pairs.
+    """
     size = len(frequent)
     for ids, texts in chunks(batches, CHUNK_BYTES):
         found = [text.lower().split() for text in texts]
@@ -90,13 +103,13 @@ def deal_events(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, buckets
             some = order[edges[number]:edges[number + 1]]
             first = np.flatnonzero(new_pairs(before[some], words[some]))
             present, owned = np.unique(owners[some], return_inverse=True)
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array([number], pa.int32()),
-                "docs": pa.array([planes(np.diff(ids[present], prepend=0))], pa.binary()),
-                "histories": pa.array([planes(np.diff(before[some[first]], prepend=np.uint64(0)))], pa.binary()),
-                "words": pa.array([planes(words[some[first]])], pa.binary()),
-                "times": pa.array([planes(np.diff(np.append(first, len(some))).astype(np.int32))], pa.binary()),
-                "owners": pa.array([planes(owned.astype(np.int32))], pa.binary())})
+            codes, places = np.unique(np.concatenate([before[some[first]], words[some[first]]]), return_inverse=True)
+            histories, followers = np.split(places.astype(np.int32), 2)
+            columns = {"docs": np.diff(ids[present], prepend=0), "codes": np.diff(codes, prepend=np.uint64(0)),
+                       "histories": np.diff(histories, prepend=np.int32(0)), "words": followers,
+                       "times": np.diff(np.append(first, len(some))).astype(np.int32), "owners": owned.astype(np.int32)}
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([number], pa.int32())} | {
+                name: pa.array([squeezed(values)], pa.binary()) for name, values in columns.items()})
 
 
 @dataclass
@@ -116,10 +129,11 @@ def events(batches: Iterator[pa.RecordBatch]) -> Events | None:
     for batch in batches:
         for row in batch.to_pylist():
             number = row["bucket"]
-            histories.append(np.cumsum(from_planes(row["histories"], np.uint64), dtype=np.uint64))
-            words.append(from_planes(row["words"], np.uint64))
-            times.append(from_planes(row["times"], np.int32))
-            docs.append(np.cumsum(from_planes(row["docs"], np.int64))[from_planes(row["owners"], np.int32)])
+            codes = np.cumsum(from_squeezed(row["codes"], np.uint64), dtype=np.uint64)
+            histories.append(codes[np.cumsum(from_squeezed(row["histories"], np.int32))])
+            words.append(codes[from_squeezed(row["words"], np.int32)])
+            times.append(from_squeezed(row["times"], np.int32))
+            docs.append(np.cumsum(from_squeezed(row["docs"], np.int64))[from_squeezed(row["owners"], np.int32)])
     if not docs:
         return None
     histories, words, docs = np.concatenate(histories), np.concatenate(words), np.concatenate(docs)
@@ -264,12 +278,12 @@ def sums(found: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def pack(rows: np.ndarray) -> bytes:
     """The columns of a table of integers one after another, the first one as steps."""
-    return planes(np.concatenate([np.diff(rows[:, 0], prepend=0), rows[:, 1:].T.ravel()]))
+    return squeezed(np.concatenate([np.diff(rows[:, 0], prepend=0), rows[:, 1:].T.ravel()]))
 
 
 def unpack(data: bytes, columns: int) -> np.ndarray:
     """What ``pack`` packed, with a row for each column."""
-    found = from_planes(data, np.int64).reshape(columns, -1)
+    found = from_squeezed(data, np.int64).reshape(columns, -1)
     found[0] = np.cumsum(found[0])
     return found
 
@@ -368,7 +382,7 @@ def corpus_scores(texts: DataFrame, training: object, path: str, frequent: int =
     marked = named.select((F.col("doc_id") * 2 + training.cast("long")).alias("doc_id"), "text")
     dealt = marked.mapInArrow(lambda batches: deal_events(batches, short, buckets), EVENTS)
     dealt = settled(dealt.repartitionById(buckets, F.col("bucket")))
-    dealt.mapInArrow(count_events, TABLE).write.parquet(path)
+    dealt.mapInArrow(count_events, TABLE).write.option("compression", "zstd").parquet(path)
     table = texts.sparkSession.read.schema(TABLE).parquet(path)
     model = fit_backoff(table, len(short) + 1)
     sums = dealt.mapInArrow(lambda batches: score_events(batches, model, 4 * buckets), "part int, sums binary")

@@ -83,6 +83,15 @@ def test_events_keep_their_bucket_among_very_many():
     assert sum(len(ngrams.events(iter([row])).pair) for row in dealt) == 3001
 
 
+def test_events_take_little_space():
+    # Made-up texts: every word is rare, so all codes are long and random.
+    texts = [" ".join(f"w{k}x{n}" for n in range(200)) for k in range(100)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(100), pa.int64()), "text": texts})
+    rows = [row.to_pylist()[0] for row in ngrams.deal_events(iter([batch]), np.empty(0, np.uint64), 4)]
+    size = sum(len(data) for row in rows for name, data in row.items() if name != "bucket")
+    assert size < 16 * 100 * 201  # less than the two codes of each pair would take
+
+
 def test_no_texts(spark, tmp_path):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert ngrams.corpus_scores(table, F.lit(True), f"{tmp_path}/none")[0].collect() == []
