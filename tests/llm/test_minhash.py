@@ -76,3 +76,25 @@ def test_barely_similar_texts_meet(spark):
         rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:361] + [f"n{k}" for k in range(39)]))]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert {row.doc_id: row.component_id for row in minhash.near_duplicates(table).collect()} == {k: k // 2 * 2 for k, _ in rows}
+
+
+def test_copies_are_not_compared_with_each_other():
+    asked = []
+
+    def alike(k, others):
+        asked.extend(others)
+        return others
+
+    assert not minhash.grouped(2000, alike).any()
+    assert asked == list(range(1, 2000))
+
+
+def test_edited_signatures_equal_those_of_the_whole_text():
+    # Made-up texts with odd spaces, so that words at the cut merge or stay apart.
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abxÉ  \n") for _ in range(rng.choice([0, 1, 4, 30, 900]))) for _ in range(400)]
+    for text, after in zip(texts, texts[1:]):
+        half = len(text) // 2
+        head, tail = text[:len(text) - half], after[:half]
+        found = minhash.edited_signature(minhash.Shingled(text), head, minhash.Shingled(after), tail)
+        assert (found == minhash.signature((head + tail).encode())).all()
