@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gridledger.llm import suffixes
@@ -59,3 +61,25 @@ def test_overlapping_strings(spark, monkeypatch, bucket_bytes):
     assert {k: (found[k], expected[k]) for k in found if found[k] != expected[k]} == {}
     assert len(found) == len(rows)
     assert suffixes.without_repeated_strings(table.limit(0), 40).collect() == []
+
+
+def test_long_texts(spark):
+    # Made-up texts longer than what is hashed at once, with copies across the cuts.
+    text = random.Random(5).randbytes(300_000).hex()
+    rows = [(1, text), (2, text[249_000:251_000] + "-" + text[499_900:500_299]), (3, "x" + text[249_700:250_100] + "y")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
+             for r in suffixes.without_repeated_strings(table).collect()}
+    assert found == plain(rows, suffixes.WINDOW)
+
+
+def test_memory_does_not_follow_the_text():
+    # Made-up texts, 8 MB in all.
+    rng = random.Random(3)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2000)), "text": [rng.randbytes(2000).hex() for _ in range(2000)]})
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in suffixes.deal_runs(iter([batch]), 3, suffixes.WINDOW)) >= 3
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
